@@ -15,9 +15,9 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_records(spark, table_path(data_dir, "topic_records"))
 
 
-def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_messages(spark: SparkSession, data_dir: str, with_value: bool = False) -> DataFrame:
     """Messages: each record once, non-null key and value, ``ts = record_ts``."""
-    return messages(load_records(spark, data_dir))
+    return messages(load_records(spark, data_dir), with_value=with_value)
 
 
 def load_producer_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +45,4 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

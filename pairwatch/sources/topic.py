@@ -70,25 +70,29 @@ def read_messages(spark: SparkSession, fmt: str, options: dict[str, str],
     return read_topic_records(spark, path, fmt, options)
 
 
-def distinct_records(records: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """One row per record identity; copies of a record are identical, so any one is kept.
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record identity, with ``columns`` (default: all record columns).
 
-    Implemented as an aggregate, so copies collapse map-side before the shuffle.
+    Rows sharing an identity are identical copies, so a ``distinct`` over the wanted
+    columns keeps exactly one row per record.  It compiles to a hash aggregate on the
+    projected columns (no sort, no string aggregation buffers), copies collapse
+    map-side before the shuffle, and columns a report does not need never reach it.
     """
-    return records.dropDuplicates(identity or RECORD_ID)
+    return records.select(*(columns or RECORD_COLUMNS)).distinct()
 
 
-def messages(records: DataFrame) -> DataFrame:
+def messages(records: DataFrame, with_value: bool = False) -> DataFrame:
     """Records with a non-null key and value, each record once, with ``ts = record_ts``.
 
     Keys are compared byte for byte; case, white space and Unicode are kept as sent.
-    The null filter sits under the de-duplication so it is pushed into the scan.
+    The null filter sits under the de-duplication so it is pushed into the scan; the
+    value itself is carried only when ``with_value`` is set.
     """
+    cols = ["partition_id", "record_offset", "key"] + (["value"] if with_value else [])
     return (records
             .filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-            .select("partition_id", "record_offset", "key", "value",
-                    F.col("record_ts").alias("ts"))
-            .dropDuplicates(RECORD_ID))
+            .select(*cols, F.col("record_ts").alias("ts"))
+            .distinct())
 
 
 def message_order() -> list[Column]:

@@ -57,7 +57,8 @@ def assert_same(df, sql: str, data_dir: str) -> None:
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalise(s_rows), normalise(d_rows)
     if a != b:
-        only_s = [r for r in a if r not in set(b)][:5]
-        only_d = [r for r in b if r not in set(a)][:5]
+        sa, sb = set(a), set(b)
+        only_s = [r for r in a if r not in sb][:5]
+        only_d = [r for r in b if r not in sa][:5]
         raise AssertionError(f"{len(a)} spark rows vs {len(b)} duckdb rows; "
                              f"only in spark: {only_s}; only in duckdb: {only_d}")
