@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairwatch.operators.skew import HeavyGroups
 from pairwatch.operators.verdicts import ranked_messages
 
 
@@ -18,12 +19,12 @@ def first_seen_keys(msgs: DataFrame) -> DataFrame:
     return msgs.groupBy("key").agg(F.min("ts").alias("first_ts"))
 
 
-def count_changelog(msgs: DataFrame) -> DataFrame:
+def count_changelog(msgs: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """The count table's stream of updates: one row per message with the key's running count.
 
     Messages are numbered in (ts, partition, offset) order, so a pair yields 1 then 2.
     """
-    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"))
+    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"), heavy)
     return ranked.select("partition_id", "record_offset", "key", "ts", "n")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pairwatch import DEFAULT_TIMEOUT_SECONDS
 from pairwatch.functions.timecols import MICROS_PER_DAY, utc_day
+from pairwatch.operators.skew import HeavyGroups
 from pairwatch.operators.verdicts import key_facts
 
 MAX_BROADCAST_LAUNCHES = 200_000
@@ -123,8 +124,7 @@ def launch_replay_alerts(msgs: DataFrame, launches: DataFrame,
     """
     seen = launch_messages(msgs.select("partition_id", "record_offset", "key", "ts"), launches)
     facts = key_facts(seen, timeout_s, group_cols=["launch_id", "key"])
-    stops = F.broadcast(launches.select("launch_id", "stopped_at")) \
-        if launches.count() <= MAX_BROADCAST_LAUNCHES else launches.select("launch_id", "stopped_at")
+    stops = _maybe_broadcast(launches.select("launch_id", "stopped_at"), launches.count())
     return (facts.join(stops, "launch_id")
             .filter((F.col("n_due") == 1)
                     & (F.col("stopped_at").isNull() | (F.col("deadline") <= F.col("stopped_at"))))
@@ -143,9 +143,10 @@ def overlapping_launch_alerts(launch_alerts: DataFrame) -> DataFrame:
 
 
 def launch_straddle_false_alerts(launch_alerts: DataFrame, msgs: DataFrame,
-                                 timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+                                 timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                                 heavy: HeavyGroups | None = None) -> DataFrame:
     """Launch alerts for keys whose overall verdict is complete: restarts' false alarms."""
-    overall = (key_facts(msgs, timeout_s).filter(F.col("status") == "complete")
+    overall = (key_facts(msgs, timeout_s, heavy=heavy).filter(F.col("status") == "complete")
                .select("key", F.col("first_ts").alias("true_first_ts"), F.col("n_due").alias("true_n_due")))
     return (launch_alerts.join(overall, "key")
             .select("launch_id", "key", "first_ts", "true_first_ts", "true_n_due"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairwatch.functions import plan_lines as P
 from pairwatch.functions.timecols import millis_between, utc_day
+from pairwatch.operators.skew import HeavyGroups
 from pairwatch.operators.verdicts import key_facts
 
 
@@ -70,12 +71,13 @@ def undelivered_planned_keys(plans: DataFrame, msgs: DataFrame) -> DataFrame:
             .select("id", "run_id", "state", "n_plan_rows"))
 
 
-def plan_alert_reconciliation(plans: DataFrame, msgs: DataFrame) -> DataFrame:
+def plan_alert_reconciliation(plans: DataFrame, msgs: DataFrame,
+                              heavy: HeavyGroups | None = None) -> DataFrame:
     """Each planned id's intended fate against its observed verdict."""
     planned = (plans.groupBy("id")
                .agg(F.max((F.col("state") == P.LOST_STATE).cast("int")).alias("_lost"))
                .select("id", F.when(F.col("_lost") == 1, F.lit("lost")).otherwise(F.lit("paired")).alias("planned")))
-    verdicts = key_facts(msgs).select(F.col("key").alias("id"), F.col("status").alias("observed"))
+    verdicts = key_facts(msgs, heavy=heavy).select(F.col("key").alias("id"), F.col("status").alias("observed"))
     joined = planned.join(verdicts, "id", "left").withColumn(
         "observed", F.coalesce(F.col("observed"), F.lit("missing")))
     outcome = (F.when(F.col("observed") == "missing", F.lit("never_seen"))
@@ -86,10 +88,11 @@ def plan_alert_reconciliation(plans: DataFrame, msgs: DataFrame) -> DataFrame:
     return joined.select("id", "planned", "observed", outcome.alias("outcome"))
 
 
-def sender_run_summary(plans: DataFrame, msgs: DataFrame) -> DataFrame:
+def sender_run_summary(plans: DataFrame, msgs: DataFrame,
+                       heavy: HeavyGroups | None = None) -> DataFrame:
     """Per sender run: ids planned, losses intended, and the verdicts its ids got."""
     ids = planned_ids_per_run(plans)
-    verdicts = key_facts(msgs).select(F.col("key").alias("id"), "status")
+    verdicts = key_facts(msgs, heavy=heavy).select(F.col("key").alias("id"), "status")
     return (ids.join(verdicts, "id", "left").groupBy("run_id")
             .agg(F.count(F.lit(1)).alias("n_ids"),
                  F.count_if("lost").alias("n_planned_lost"),
@@ -98,12 +101,13 @@ def sender_run_summary(plans: DataFrame, msgs: DataFrame) -> DataFrame:
                  F.count_if(F.col("status").isNull()).alias("n_missing")))
 
 
-def planned_vs_observed_gap(plans: DataFrame, msgs: DataFrame) -> DataFrame:
+def planned_vs_observed_gap(plans: DataFrame, msgs: DataFrame,
+                            heavy: HeavyGroups | None = None) -> DataFrame:
     """Per paired id: planned gap (whole ms of the 2nd-message delay) against the topic's gap."""
     planned = (plans.filter(F.col("ordinal") == 2).groupBy("id")
                .agg(F.min_by("delay_ms", F.struct("run_id", "line_no")).alias("_delay"))
                .select("id", F.floor("_delay").cast("long").alias("planned_gap_ms")))
-    observed = (key_facts(msgs).filter(F.col("second_ts").isNotNull())
+    observed = (key_facts(msgs, heavy=heavy).filter(F.col("second_ts").isNotNull())
                 .select(F.col("key").alias("id"),
                         millis_between(F.col("second_ts"), F.col("first_ts")).alias("observed_gap_ms")))
     return (planned.join(observed, "id")

@@ -4,92 +4,125 @@ A topic can carry a stuck sender that repeats one key all month, so a plain
 ``Window.partitionBy("key")`` or a shuffle join on ``key`` would put that key's rows in
 a single task.  The helpers here split such *heavy* groups off:
 
-- ``heavy_groups`` picks the groups above a row threshold, at most ``max_groups`` of
-  them (the heaviest).  Its size is bounded by construction, so it is safe to broadcast.
-  A group left out by the cap is smaller than each of ``max_groups`` others, so it
-  holds at most ``1/max_groups`` of all rows.
+- ``detect_heavy_groups`` finds the groups above a row threshold, the ``max_groups``
+  heaviest at most, with one aggregation (map-side partial counts) and collects that
+  bounded list.  A group left out by the cap is smaller than each of ``max_groups``
+  others, so it holds at most ``1/max_groups`` of all rows.  Counting raw records
+  (before de-duplication) only over-counts, which is safe: a group wrongly taken as
+  heavy is still computed exactly.
 - ``attach_group_facts`` joins one-row-per-group facts onto rows: light groups through
-  a shuffle join, heavy groups through a broadcast of their facts, so heavy rows are
-  never shuffled by group.
+  an ordinary join, heavy groups through a broadcast of their (bounded) facts, so
+  heavy rows are never shuffled by group.
 - ``ordered_rank`` numbers each group's rows in order: light groups with a window,
-  heavy groups by cutting each into ordered time buckets (approximate quantiles of the
-  first order column), numbering rows within a bucket, and adding the sizes of the
-  earlier buckets.  The result is exact; only the bucket sizes are approximate.
+  heavy groups by cutting each into ordered buckets at approximate quantiles of the
+  first order column, numbering rows within a bucket and adding the sizes of the
+  earlier buckets.  The numbering is exact; only the bucket sizes are approximate,
+  and the bucket count is chosen so a bucket holds about ``min_rows`` rows.
+
+When no group is heavy, both helpers produce the plain plan.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairwatch.session import heavy_settings
 
 _HOT = "_hot_group"
+MAX_BUCKETS = 1024
+
+
+class HeavyGroups:
+    """A bounded list of heavy groups: their columns, values and row counts."""
 
+    def __init__(self, cols: Sequence[str], schema: T.StructType, rows: list[tuple], min_rows: int):
+        self.cols = list(cols)
+        self.schema = schema
+        self.rows = rows
+        self.min_rows = min_rows
 
-def heavy_groups(counts: DataFrame, group_cols: Sequence[str], count_col: str,
-                 min_rows: int, max_groups: int) -> DataFrame:
-    """Groups with more than ``min_rows`` rows, the ``max_groups`` heaviest at most."""
-    return (counts.filter(F.col(count_col) > F.lit(min_rows))
-            .orderBy(F.col(count_col).desc(), *group_cols)
-            .limit(max_groups))
+    def __bool__(self) -> bool:
+        return bool(self.rows)
 
+    def frame(self, spark) -> DataFrame:
+        """The heavy groups as a small DataFrame, flagged with ``_hot_group``."""
+        values = [tuple(r[:len(self.cols)]) for r in self.rows]
+        return spark.createDataFrame(values, self.schema).withColumn(_HOT, F.lit(True))
 
-def _settings(rows: DataFrame, min_rows: int | None, max_groups: int | None,
-              buckets: int | None = None) -> tuple[int, int, int]:
-    d_rows, d_max, d_buckets = heavy_settings(rows.sparkSession)
-    return (d_rows if min_rows is None else min_rows,
-            d_max if max_groups is None else max_groups,
-            d_buckets if buckets is None else buckets)
+    def buckets(self) -> int:
+        """Ordered buckets per heavy group so that one bucket holds about ``min_rows`` rows."""
+        largest = max(r[-1] for r in self.rows)
+        return int(min(MAX_BUCKETS, max(2, math.ceil(largest / max(1, self.min_rows)))))
+
+
+def detect_heavy_groups(rows: DataFrame, group_cols: Sequence[str], min_rows: int | None = None,
+                        max_groups: int | None = None) -> HeavyGroups:
+    """The groups of ``rows`` with more than ``min_rows`` rows, the heaviest ``max_groups`` at most."""
+    d_rows, d_max = heavy_settings(rows.sparkSession)
+    min_rows = d_rows if min_rows is None else min_rows
+    max_groups = d_max if max_groups is None else max_groups
+    group_cols = list(group_cols)
+    found = (rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") > F.lit(min_rows))
+             .orderBy(F.col("_n").desc(), *group_cols)
+             .limit(max_groups).collect())
+    schema = T.StructType([rows.schema[c] for c in group_cols])
+    return HeavyGroups(group_cols, schema, [tuple(r) for r in found], min_rows)
 
 
 def attach_group_facts(rows: DataFrame, facts: DataFrame, group_cols: Sequence[str],
-                       count_col: str, min_rows: int | None = None,
-                       max_groups: int | None = None) -> DataFrame:
-    """Inner-join ``facts`` (one row per group, with its row count) onto ``rows``."""
-    min_rows, max_groups, _ = _settings(rows, min_rows, max_groups)
+                       heavy: HeavyGroups | None = None) -> DataFrame:
+    """Inner-join ``facts`` (one row per group) onto ``rows``, heavy groups by broadcast."""
     group_cols = list(group_cols)
-    heavy = heavy_groups(facts, group_cols, count_col, min_rows, max_groups)
-    tagged = rows.join(F.broadcast(heavy.select(*group_cols, F.lit(True).alias(_HOT))),
-                       group_cols, "left")
+    if heavy is None:
+        heavy = detect_heavy_groups(rows, group_cols)
+    if not heavy:
+        return rows.join(facts, group_cols)
+    hot_ids = F.broadcast(heavy.frame(rows.sparkSession))
+    tagged = rows.join(hot_ids, group_cols, "left")
     light = tagged.filter(F.col(_HOT).isNull()).drop(_HOT).join(facts, group_cols)
-    hot = tagged.filter(F.col(_HOT)).drop(_HOT).join(F.broadcast(heavy), group_cols)
+    hot_facts = F.broadcast(facts.join(hot_ids, group_cols).drop(_HOT))
+    hot = tagged.filter(F.col(_HOT)).drop(_HOT).join(hot_facts, group_cols)
     return light.unionByName(hot)
 
 
 def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 counts: DataFrame, count_col: str = "n", rank_col: str = "n",
-                 first_col: str | None = None, min_rows: int | None = None,
-                 max_groups: int | None = None, buckets: int | None = None) -> DataFrame:
+                 rank_col: str = "n", first_col: str | None = None,
+                 heavy: HeavyGroups | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group, in ``order_cols`` order.
 
-    ``counts`` gives each group's row count.  The first order column must be
-    orderable by ``percentile_approx`` (a timestamp or number) and the full order must
-    be unique within a group.  With ``first_col``, the group's smallest value of the
+    The first order column must be a timestamp or number and the full order must be
+    unique within a group.  With ``first_col``, the group's smallest value of the
     first order column is added too.
     """
-    min_rows, max_groups, buckets = _settings(rows, min_rows, max_groups, buckets)
     group_cols, order_cols = list(group_cols), list(order_cols)
     lead = order_cols[0]
-    heavy = heavy_groups(counts, group_cols, count_col, min_rows, max_groups).select(
-        *group_cols, F.lit(True).alias(_HOT))
-    tagged = rows.join(F.broadcast(heavy), group_cols, "left")
-
+    if heavy is None:
+        heavy = detect_heavy_groups(rows, group_cols)
     by_group = Window.partitionBy(*group_cols)
-    light = tagged.filter(F.col(_HOT).isNull()).drop(_HOT).withColumn(
-        rank_col, F.row_number().over(by_group.orderBy(*order_cols)).cast("long"))
-    if first_col:
-        light = light.withColumn(first_col, F.min(lead).over(by_group))
 
+    def plain(df: DataFrame) -> DataFrame:
+        out = df.withColumn(rank_col, F.row_number().over(by_group.orderBy(*order_cols)).cast("long"))
+        return out.withColumn(first_col, F.min(lead).over(by_group)) if first_col else out
+
+    if not heavy:
+        return plain(rows)
+
+    tagged = rows.join(F.broadcast(heavy.frame(rows.sparkSession)), group_cols, "left")
+    light = plain(tagged.filter(F.col(_HOT).isNull()).drop(_HOT))
     hot = tagged.filter(F.col(_HOT)).drop(_HOT)
+    buckets = heavy.buckets()
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = hot.groupBy(*group_cols).agg(
+    bounds = F.broadcast(hot.groupBy(*group_cols).agg(
         F.percentile_approx(lead, fractions, 10 * buckets).alias("_bounds"),
-        F.min(lead).alias("_first"))
+        F.min(lead).alias("_first")))
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(lead)))
-    placed = hot.join(F.broadcast(bounds), group_cols).withColumn("_bucket", bucket).drop("_bounds")
+    placed = hot.join(bounds, group_cols).withColumn("_bucket", bucket).drop("_bounds")
     sizes = placed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -102,8 +135,3 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
         hot_ranked = hot_ranked.withColumnRenamed("_first", first_col)
     hot_ranked = hot_ranked.drop("_local", "_offset", "_bucket", "_first")
     return light.unionByName(hot_ranked)
-
-
-def order_struct(cols: Sequence[str]) -> Column:
-    """A struct of the order columns; structs compare field by field."""
-    return F.struct(*[F.col(c) for c in cols])

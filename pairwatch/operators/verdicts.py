@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pairwatch import DEFAULT_TIMEOUT_SECONDS
 from pairwatch.functions.timecols import plus_seconds, seconds_between, ts_literal
-from pairwatch.operators.skew import attach_group_facts, ordered_rank
+from pairwatch.operators.skew import HeavyGroups, attach_group_facts, detect_heavy_groups, ordered_rank
 
 AsOf = dt.datetime | str | None
 
@@ -62,7 +62,7 @@ def status_col(deadline: Column, n_due: Column, as_of: AsOf) -> Column:
 
 
 def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of: AsOf = None,
-              group_cols: Sequence[str] = ("key",)) -> DataFrame:
+              group_cols: Sequence[str] = ("key",), heavy: HeavyGroups | None = None) -> DataFrame:
     """One row per group with every fact the verdict queries need.
 
     Columns: group columns, first_ts, first_partition, first_offset, deadline,
@@ -71,7 +71,7 @@ def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of
     group_cols = list(group_cols)
     m = counted(msgs, as_of).select(*group_cols, "ts", "partition_id", "record_offset")
     first = first_messages(m, group_cols, timeout_s)
-    rows = attach_group_facts(m, first, group_cols, "n_total")
+    rows = attach_group_facts(m, first, group_cols, heavy)
     is_first = ((F.col("ts") == F.col("first_ts")) & (F.col("partition_id") == F.col("first_partition"))
                 & (F.col("record_offset") == F.col("first_offset")))
     facts = rows.groupBy(*group_cols).agg(
@@ -92,51 +92,53 @@ VERDICT_COLUMNS = ["key", "first_ts", "deadline", "n_total", "n_due", "status",
 
 
 def key_verdicts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                 as_of: AsOf = None) -> DataFrame:
+                 as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
     """Every key's verdict: key, first_ts, deadline, n_total, n_due, status, tracked."""
-    return key_facts(msgs, timeout_s, as_of).select(*VERDICT_COLUMNS)
+    return key_facts(msgs, timeout_s, as_of, heavy=heavy).select(*VERDICT_COLUMNS)
 
 
 def missing_followup_alerts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                            as_of: AsOf = None) -> DataFrame:
+                            as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
     """Keys whose first message got no second one by the deadline: key, first_ts, deadline, n_total."""
-    return (key_facts(msgs, timeout_s, as_of).filter(F.col("status") == "alert")
+    return (key_facts(msgs, timeout_s, as_of, heavy=heavy).filter(F.col("status") == "alert")
             .select("key", "first_ts", "deadline", "n_total"))
 
 
 def completed_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                   as_of: AsOf = None) -> DataFrame:
+                   as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
     """Keys whose follow-up came in time, once the deadline has passed."""
-    return (key_facts(msgs, timeout_s, as_of).filter(F.col("status") == "complete")
+    return (key_facts(msgs, timeout_s, as_of, heavy=heavy).filter(F.col("status") == "complete")
             .select("key", "first_ts", "second_ts", "deadline", "n_due"))
 
 
-def pending_deadlines(msgs: DataFrame, as_of: AsOf, timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+def pending_deadlines(msgs: DataFrame, as_of: AsOf, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                      heavy: HeavyGroups | None = None) -> DataFrame:
     """Keys still waiting for their deadline at ``as_of``: key, first_ts, deadline, n_total."""
     if as_of is None:
         raise ValueError("pending_deadlines needs an evaluation time")
-    return (key_facts(msgs, timeout_s, as_of).filter(F.col("status") == "pending")
+    return (key_facts(msgs, timeout_s, as_of, heavy=heavy).filter(F.col("status") == "pending")
             .select("key", "first_ts", "deadline", "n_total"))
 
 
 def tracked_counts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                   as_of: AsOf = None) -> DataFrame:
+                   as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
     """The processor's tracking table at ``as_of``: key, n_total, status."""
-    return (key_facts(msgs, timeout_s, as_of).filter(F.col("tracked"))
+    return (key_facts(msgs, timeout_s, as_of, heavy=heavy).filter(F.col("tracked"))
             .select("key", "n_total", "status"))
 
 
 def verdict_summary(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                    as_of: AsOf = None) -> DataFrame:
+                    as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
     """Keys, messages and tracked keys per status."""
-    return (key_facts(msgs, timeout_s, as_of).groupBy("status")
+    return (key_facts(msgs, timeout_s, as_of, heavy=heavy).groupBy("status")
             .agg(F.count(F.lit(1)).alias("n_keys"), F.sum("n_total").alias("n_messages"),
                  F.count_if("tracked").alias("n_tracked")))
 
 
-def late_followup_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+def late_followup_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                       heavy: HeavyGroups | None = None) -> DataFrame:
     """Alerted keys whose follow-up came after the deadline after all."""
-    return (key_facts(msgs, timeout_s)
+    return (key_facts(msgs, timeout_s, heavy=heavy)
             .filter((F.col("status") == "alert") & (F.col("n_late") > 0))
             .select("key", "first_ts", "deadline",
                     F.col("first_late_ts"),
@@ -144,42 +146,45 @@ def late_followup_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECON
                     F.col("n_late")))
 
 
-def revived_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+def revived_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                 heavy: HeavyGroups | None = None) -> DataFrame:
     """Complete keys that got more messages after the deadline, which never get a second verdict."""
-    return (key_facts(msgs, timeout_s)
+    return (key_facts(msgs, timeout_s, heavy=heavy)
             .filter((F.col("status") == "complete") & (F.col("n_late") > 0))
             .select("key", "first_ts", "deadline", "n_late", "last_ts"))
 
 
-def ranked_messages(msgs: DataFrame) -> DataFrame:
+def ranked_messages(msgs: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """Every message with ``n``, its 1-based position in its key by (ts, partition, offset),
     and ``first_ts``, its key's earliest time."""
-    counts = msgs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    return ordered_rank(msgs, ["key"], ["ts", "partition_id", "record_offset"], counts,
-                        count_col="n", rank_col="n", first_col="first_ts")
+    return ordered_rank(msgs, ["key"], ["ts", "partition_id", "record_offset"],
+                        rank_col="n", first_col="first_ts", heavy=heavy)
 
 
 def late_messages(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                  as_of: AsOf = None) -> DataFrame:
+                  as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
     """Messages after their key's deadline, with their position and the key's verdict."""
     m = counted(msgs, as_of).select("partition_id", "record_offset", "key", "ts")
-    ranked = ranked_messages(m)
+    heavy = heavy if heavy is not None else detect_heavy_groups(m, ["key"])
+    ranked = ranked_messages(m, heavy)
     late = ranked.filter(F.col("ts") > plus_seconds(F.col("first_ts"), timeout_s))
-    verdicts = key_facts(m, timeout_s, as_of).select("key", "deadline", "status", "n_total")
-    return (attach_group_facts(late, verdicts, ["key"], "n_total")
+    verdicts = key_facts(m, timeout_s, as_of, heavy=heavy).select("key", "deadline", "status")
+    return (attach_group_facts(late, verdicts, ["key"], heavy)
             .select("partition_id", "record_offset", "key", "ts", "deadline", "n", "status"))
 
 
-def message_roles(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+def message_roles(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                  heavy: HeavyGroups | None = None) -> DataFrame:
     """Every message labelled first, on_time or late within its key's timeline."""
-    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"))
+    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"), heavy)
     role = (F.when(F.col("n") == 1, F.lit("first"))
             .when(F.col("ts") <= plus_seconds(F.col("first_ts"), timeout_s), F.lit("on_time"))
             .otherwise(F.lit("late")))
     return ranked.select("partition_id", "record_offset", "key", "ts", "n", role.alias("role"))
 
 
-def timeout_sensitivity(msgs: DataFrame, timeouts_s: Sequence[int]) -> DataFrame:
+def timeout_sensitivity(msgs: DataFrame, timeouts_s: Sequence[int],
+                        heavy: HeavyGroups | None = None) -> DataFrame:
     """Alerts and completions per candidate timeout, over finished input.
 
     One pass: each message's distance from its key's first message is compared with
@@ -187,7 +192,7 @@ def timeout_sensitivity(msgs: DataFrame, timeouts_s: Sequence[int]) -> DataFrame
     """
     m = msgs.select("key", "ts", "partition_id", "record_offset")
     first = first_messages(m)
-    rows = attach_group_facts(m, first, ["key"], "n_total")
+    rows = attach_group_facts(m, first, ["key"], heavy)
     since_first = F.unix_micros("ts") - F.unix_micros("first_ts")
     per_key = rows.groupBy("key").agg(
         *[F.count_if(since_first <= F.lit(int(t) * 1_000_000)).alias(f"d{i}")

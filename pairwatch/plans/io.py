@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pairwatch.operators.skew import HeavyGroups, detect_heavy_groups
 from pairwatch.session import apply_conf, output_dir
 from pairwatch.sources.logs import read_launches, read_producer_log
 from pairwatch.sources.topic import messages, read_topic_records, table_path
@@ -20,6 +22,16 @@ def load_messages(spark: SparkSession, data_dir: str, with_value: bool = False)
     return messages(load_records(spark, data_dir), with_value=with_value)
 
 
+def heavy_keys(spark: SparkSession, data_dir: str) -> HeavyGroups:
+    """Keys too big for one task, counted on the raw key column (a cheap, map-side combined scan).
+
+    Copies and null values are counted too; that can only flag extra keys as heavy,
+    which changes the plan, never the result.
+    """
+    records = load_records(spark, data_dir)
+    return detect_heavy_groups(records.select("key").filter(F.col("key").isNotNull()), ["key"])
+
+
 def load_producer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
     return read_producer_log(spark, table_path(data_dir, "producer_log"))

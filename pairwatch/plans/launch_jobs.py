@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwatch.operators import launches as L
-from pairwatch.plans.io import load_launches, load_messages
+from pairwatch.plans.io import heavy_keys, load_launches, load_messages
 
 
 def launch_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +28,4 @@ def overlapping_launch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_straddle_false_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = load_messages(spark, data_dir)
     alerts = L.launch_replay_alerts(msgs, load_launches(spark, data_dir))
-    return L.launch_straddle_false_alerts(alerts, msgs)
+    return L.launch_straddle_false_alerts(alerts, msgs, heavy=heavy_keys(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwatch.operators import sender
-from pairwatch.plans.io import load_messages, load_producer_log, write_table
+from pairwatch.plans.io import heavy_keys, load_messages, load_producer_log, write_table
 
 
 def send_plan_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,17 @@ def undelivered_planned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = sender.send_plans(load_producer_log(spark, data_dir))
-    return sender.plan_alert_reconciliation(plans, load_messages(spark, data_dir))
+    return sender.plan_alert_reconciliation(plans, load_messages(spark, data_dir),
+                                            heavy=heavy_keys(spark, data_dir))
 
 
 def sender_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = sender.send_plans(load_producer_log(spark, data_dir))
-    return sender.sender_run_summary(plans, load_messages(spark, data_dir))
+    return sender.sender_run_summary(plans, load_messages(spark, data_dir),
+                                     heavy=heavy_keys(spark, data_dir))
 
 
 def planned_vs_observed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = sender.send_plans(load_producer_log(spark, data_dir))
-    return sender.planned_vs_observed_gap(plans, load_messages(spark, data_dir))
+    return sender.planned_vs_observed_gap(plans, load_messages(spark, data_dir),
+                                          heavy=heavy_keys(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairwatch.functions.timecols import to_utc_micros, utc_hour
 from pairwatch.operators import counts, verdicts
-from pairwatch.plans.io import load_messages, write_table
+from pairwatch.plans.io import heavy_keys, load_messages, write_table
 
 
 def _as_of_label(as_of: dt.datetime | str | None) -> str:
@@ -24,17 +24,19 @@ def _as_of_label(as_of: dt.datetime | str | None) -> str:
 def key_verdict_batch(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Write the per-key verdict table for ``as_of`` (replacing an earlier one) and return it."""
-    table = verdicts.key_verdicts(load_messages(spark, data_dir), as_of=as_of)
+    table = verdicts.key_verdicts(load_messages(spark, data_dir), as_of=as_of,
+                                  heavy=heavy_keys(spark, data_dir))
     return write_table(table, f"key_verdicts/as_of={_as_of_label(as_of)}")
 
 
 def missing_followup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert query over finished input; writes the alert table."""
-    return write_table(verdicts.missing_followup_alerts(load_messages(spark, data_dir)), "alerts")
+    return write_table(verdicts.missing_followup_alerts(
+        load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir)), "alerts")
 
 
 def completed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.completed_keys(load_messages(spark, data_dir))
+    return verdicts.completed_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def last_first_sighting(msgs: DataFrame) -> dt.datetime:
@@ -48,40 +50,42 @@ def pending_deadlines(spark: SparkSession, data_dir: str,
     msgs = load_messages(spark, data_dir)
     if as_of is None:
         as_of = last_first_sighting(msgs)
-    return verdicts.pending_deadlines(msgs, as_of)
+    return verdicts.pending_deadlines(msgs, as_of, heavy=heavy_keys(spark, data_dir))
 
 
 def tracked_counts(spark: SparkSession, data_dir: str,
                    as_of: dt.datetime | str | None = None) -> DataFrame:
     """The tracking table at ``as_of``, written as a table keyed by key."""
-    table = verdicts.tracked_counts(load_messages(spark, data_dir), as_of=as_of)
+    table = verdicts.tracked_counts(load_messages(spark, data_dir), as_of=as_of,
+                                    heavy=heavy_keys(spark, data_dir))
     return write_table(table, f"tracked_counts/as_of={_as_of_label(as_of)}")
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.late_messages(load_messages(spark, data_dir))
+    return verdicts.late_messages(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def verdict_summary(spark: SparkSession, data_dir: str,
                     as_of: dt.datetime | str | None = None) -> DataFrame:
-    return verdicts.verdict_summary(load_messages(spark, data_dir), as_of=as_of)
+    return verdicts.verdict_summary(load_messages(spark, data_dir), as_of=as_of,
+                                    heavy=heavy_keys(spark, data_dir))
 
 
 def late_followup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.late_followup_keys(load_messages(spark, data_dir))
+    return verdicts.late_followup_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def revived_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.revived_keys(load_messages(spark, data_dir))
+    return verdicts.revived_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def message_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.message_roles(load_messages(spark, data_dir))
+    return verdicts.message_roles(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decided keys and alerts per UTC hour of the deadline."""
-    facts = verdicts.key_facts(load_messages(spark, data_dir))
+    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
     return (facts.groupBy(utc_hour(F.col("deadline")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_decided"),
                  F.count_if(F.col("status") == "alert").alias("n_alerts"))
@@ -90,7 +94,7 @@ def alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and alerts per topic partition, a key belonging to its first message's partition."""
-    facts = verdicts.key_facts(load_messages(spark, data_dir))
+    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
     return (facts.groupBy(F.col("first_partition").alias("partition_id"))
             .agg(F.count(F.lit(1)).alias("n_keys"),
                  F.count_if(F.col("status") == "alert").alias("n_alerts")))
@@ -99,7 +103,8 @@ def alerts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeout_sensitivity(spark: SparkSession, data_dir: str,
                         timeouts_s: tuple[int, ...] = tuple(range(60, 601, 60))) -> DataFrame:
     """Alerts and completions for each candidate timeout (60 s to 600 s)."""
-    return verdicts.timeout_sensitivity(load_messages(spark, data_dir), timeouts_s)
+    return verdicts.timeout_sensitivity(load_messages(spark, data_dir), timeouts_s,
+                                        heavy=heavy_keys(spark, data_dir))
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def first_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.count_changelog(load_messages(spark, data_dir))
+    return counts.count_changelog(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def message_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ BASE_CONF = {
 OUTPUT_DIR_CONF = "pairwatch.outputDir"
 HEAVY_ROWS_CONF = "pairwatch.heavyKeyRows"
 HEAVY_MAX_CONF = "pairwatch.heavyKeyMax"
-HEAVY_BUCKETS_CONF = "pairwatch.heavyKeyBuckets"
 
 
 def build_session(app_name: str = "pairwatch", master: str | None = None,
@@ -79,9 +78,8 @@ def output_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def heavy_settings(spark: SparkSession) -> tuple[int, int, int]:
-    """(rows above which a key counts as heavy, most heavy keys handled, buckets per heavy key)."""
+def heavy_settings(spark: SparkSession) -> tuple[int, int]:
+    """(rows above which a key counts as heavy, most heavy keys handled apart)."""
     rows = int(spark.conf.get(HEAVY_ROWS_CONF, "1000000"))
     most = int(spark.conf.get(HEAVY_MAX_CONF, "10000"))
-    buckets = int(spark.conf.get(HEAVY_BUCKETS_CONF, "256"))
-    return rows, most, buckets
+    return rows, most

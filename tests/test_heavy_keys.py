@@ -8,20 +8,20 @@ import pytest
 
 from pairwatch.plans import verdict_jobs
 from pairwatch.plans.sql import reference_sql
-from pairwatch.session import HEAVY_BUCKETS_CONF, HEAVY_MAX_CONF, HEAVY_ROWS_CONF
+from pairwatch.session import HEAVY_MAX_CONF, HEAVY_ROWS_CONF
 from tests.compare import assert_same
 
 JOBS = ["count_changelog", "key_verdict_batch", "late_messages", "message_roles",
-        "completed_keys", "timeout_sensitivity", "pending_deadlines", "alerts_by_partition"]
+        "completed_keys", "timeout_sensitivity", "pending_deadlines", "alerts_by_partition",
+        "revived_keys", "late_followup_keys", "tracked_counts"]
 
 
 @pytest.fixture()
 def low_heavy_threshold(spark):
     spark.conf.set(HEAVY_ROWS_CONF, "3")
     spark.conf.set(HEAVY_MAX_CONF, "50")
-    spark.conf.set(HEAVY_BUCKETS_CONF, "7")
     yield
-    for k in (HEAVY_ROWS_CONF, HEAVY_MAX_CONF, HEAVY_BUCKETS_CONF):
+    for k in (HEAVY_ROWS_CONF, HEAVY_MAX_CONF):
         spark.conf.unset(k)
 
 
