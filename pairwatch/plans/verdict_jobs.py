@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwatch.functions.timecols import to_utc_micros, utc_hour
-from pairwatch.operators import counts, verdicts
+from pairwatch.operators import activity, counts, verdicts
 from pairwatch.plans.io import heavy_keys, load_messages, write_table
 
 
@@ -125,3 +125,12 @@ def message_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_keys_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.top_keys_by_count(load_messages(spark, data_dir))
+
+
+def processor_activity_log(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+    """The processor's console lines as a table (written), optionally also shown on the console."""
+    log = activity.processor_activity_log(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    table = write_table(log, "processor_activity_log")
+    if show:
+        table.orderBy("at", "kind", "key").show(truncate=False)
+    return table

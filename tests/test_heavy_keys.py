@@ -13,7 +13,7 @@ from tests.compare import assert_same
 
 JOBS = ["count_changelog", "key_verdict_batch", "late_messages", "message_roles",
         "completed_keys", "timeout_sensitivity", "pending_deadlines", "alerts_by_partition",
-        "revived_keys", "late_followup_keys", "tracked_counts"]
+        "revived_keys", "late_followup_keys", "tracked_counts", "processor_activity_log"]
 
 
 @pytest.fixture()
