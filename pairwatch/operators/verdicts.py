@@ -37,19 +37,22 @@ def counted(msgs: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 
 def first_messages(msgs: DataFrame, group_cols: Sequence[str] = ("key",),
-                   timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
-    """Per group: its first message by (ts, partition, offset), count, last time and deadline.
-
-    Only min/max/count aggregates, so the hot keys collapse map-side before the shuffle.
+                   timeout_s: float = DEFAULT_TIMEOUT_SECONDS, with_first_record: bool = False) -> DataFrame:
+    """Per group: first time, count, last time and deadline.
+
+    Only min/max/count aggregates, which Spark runs as hash aggregates with map-side
+    partial results, so the hot keys collapse before the shuffle and no rows are
+    sorted.  ``with_first_record`` adds the first message's identity (ties on time
+    broken by partition, then offset) as ``first_partition`` and ``first_offset``;
+    that minimum over a struct needs a sort-based aggregate, so it is opt-in.
     """
-    first = F.min(F.struct("ts", "partition_id", "record_offset"))
-    return (msgs.groupBy(*group_cols)
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("n_total"), F.max("ts").alias("last_ts"))
-            .select(*group_cols,
-                    F.col("_first.ts").alias("first_ts"),
-                    F.col("_first.partition_id").alias("first_partition"),
-                    F.col("_first.record_offset").alias("first_offset"),
-                    "n_total", "last_ts")
+    aggs = [F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_total"), F.max("ts").alias("last_ts")]
+    cols = [*group_cols, "first_ts", "n_total", "last_ts"]
+    if with_first_record:
+        aggs.append(F.min(F.struct("ts", "partition_id", "record_offset")).alias("_first"))
+        cols += [F.col("_first.partition_id").alias("first_partition"),
+                 F.col("_first.record_offset").alias("first_offset")]
+    return (msgs.groupBy(*group_cols).agg(*aggs).select(*cols)
             .withColumn("deadline", plus_seconds(F.col("first_ts"), timeout_s)))
 
 
@@ -62,27 +65,38 @@ def status_col(deadline: Column, n_due: Column, as_of: AsOf) -> Column:
 
 
 def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of: AsOf = None,
-              group_cols: Sequence[str] = ("key",), heavy: HeavyGroups | None = None) -> DataFrame:
+              group_cols: Sequence[str] = ("key",), heavy: HeavyGroups | None = None,
+              with_first_record: bool = False) -> DataFrame:
     """One row per group with every fact the verdict queries need.
 
-    Columns: group columns, first_ts, first_partition, first_offset, deadline,
-    n_total, n_due, n_late, second_ts, first_late_ts, last_ts, status, tracked.
+    Columns: group columns, first_ts, deadline, n_total, n_due, n_late, second_ts,
+    first_late_ts, last_ts, status, tracked; with ``with_first_record`` also
+    first_partition and first_offset (see ``first_messages``).
+
+    ``second_ts`` is the time of the group's second message in (ts, partition,
+    offset) order: ``first_ts`` itself when two messages share the first time, else
+    the earliest later time.  Messages are distinct records, so this needs no
+    record identity.
     """
     group_cols = list(group_cols)
     m = counted(msgs, as_of).select(*group_cols, "ts", "partition_id", "record_offset")
-    first = first_messages(m, group_cols, timeout_s)
-    rows = attach_group_facts(m, first, group_cols, heavy)
-    is_first = ((F.col("ts") == F.col("first_ts")) & (F.col("partition_id") == F.col("first_partition"))
-                & (F.col("record_offset") == F.col("first_offset")))
+    first = first_messages(m, group_cols, timeout_s, with_first_record)
+    carried = ["first_ts", "deadline", "n_total", "last_ts"]
+    if with_first_record:
+        carried += ["first_partition", "first_offset"]
+    rows = attach_group_facts(m.select(*group_cols, "ts"), first, group_cols, heavy)
     facts = rows.groupBy(*group_cols).agg(
-        *[F.any_value(c).alias(c) for c in
-          ("first_ts", "first_partition", "first_offset", "deadline", "n_total", "last_ts")],
+        *[F.any_value(c).alias(c) for c in carried],
         F.count_if(F.col("ts") <= F.col("deadline")).alias("n_due"),
-        F.min(F.when(~is_first, F.col("ts"))).alias("second_ts"),
+        F.count_if(F.col("ts") == F.col("first_ts")).alias("_n_at_first"),
+        F.min(F.when(F.col("ts") > F.col("first_ts"), F.col("ts"))).alias("_after_first"),
         F.min(F.when(F.col("ts") > F.col("deadline"), F.col("ts"))).alias("first_late_ts"),
     )
+    second = F.when(F.col("_n_at_first") >= 2, F.col("first_ts")).otherwise(F.col("_after_first"))
     status = status_col(F.col("deadline"), F.col("n_due"), as_of)
     return (facts
+            .withColumn("second_ts", second)
+            .drop("_n_at_first", "_after_first")
             .withColumn("n_late", F.col("n_total") - F.col("n_due"))
             .withColumn("status", status)
             .withColumn("tracked", ~((status == "complete") & (F.col("n_total") == F.col("n_due")))))

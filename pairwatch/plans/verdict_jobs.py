@@ -94,7 +94,8 @@ def alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and alerts per topic partition, a key belonging to its first message's partition."""
-    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir),
+                               with_first_record=True)
     return (facts.groupBy(F.col("first_partition").alias("partition_id"))
             .agg(F.count(F.lit(1)).alias("n_keys"),
                  F.count_if(F.col("status") == "alert").alias("n_alerts")))
