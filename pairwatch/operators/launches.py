@@ -89,18 +89,43 @@ def launch_coverage_daily(msgs: DataFrame, launches: DataFrame) -> DataFrame:
             .withColumn("covered_share", (F.col("n_messages") - F.col("n_uncovered")) / F.col("n_messages")))
 
 
+def _starts_by_day(launches: DataFrame, last_ts) -> DataFrame:
+    """Per UTC day from the first launch to ``last_ts``: the launches started that day
+    (``_today``, as (started_at, launch_id) structs) and the latest start on an
+    earlier day (``_carry``).
+
+    The running maximum runs over this table of days, whose size is the number of
+    days spanned, never over the messages.
+    """
+    start = F.struct("started_at", "launch_id")
+    day = _day_number(F.col("started_at"))
+    by_day = (launches.groupBy(day.alias("_day"))
+              .agg(F.collect_list(start).alias("_today"), F.max(start).alias("_last")))
+    last_day = _day_number(F.lit(last_ts).cast("timestamp")) if last_ts is not None else F.max(day)
+    days = launches.agg(F.explode(F.sequence(F.min(day), F.greatest(last_day, F.min(day)))).alias("_day"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (days.join(by_day, "_day", "left")
+            .withColumn("_carry", F.max("_last").over(earlier))
+            .drop("_last"))
+
+
 def restart_gap_records(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     """Messages no launch covered, with the launch that last started before each.
 
-    The uncovered messages are matched to the launch table (a size-checked broadcast)
-    and keep the latest start before their time.
+    Each uncovered message looks up its UTC day in a size-checked broadcast table of
+    days (``_starts_by_day``): the latest launch before it is the latest one started
+    earlier that same day, else the latest started on an earlier day.  No message is
+    paired with more than one row.
     """
     n = launches.count()
     gaps = mark_covered(msgs, launches).filter(~F.col("covered")).drop("covered")
-    starts = _maybe_broadcast(launches.select(F.col("launch_id").alias("_lid"), F.col("started_at").alias("_s")), n)
-    before = gaps.join(starts, F.col("_s") < F.col("ts"), "left")
-    return (before.groupBy("partition_id", "record_offset", "key", "ts")
-            .agg(F.max_by("_lid", "_s").alias("prev_launch_id")))
+    days = _starts_by_day(launches.select("launch_id", "started_at"), msgs.agg(F.max("ts")).scalar())
+    ts = F.col("ts")
+    earlier_today = F.array_max(F.filter(F.col("_today"), lambda st: st["started_at"] < ts))
+    prev = F.coalesce(earlier_today, F.col("_carry"))
+    return (gaps.withColumn("_day", _day_number(ts))
+            .join(_maybe_broadcast(days, n), "_day", "left")
+            .select("partition_id", "record_offset", "key", "ts", prev["launch_id"].alias("prev_launch_id")))
 
 
 def launch_messages(msgs: DataFrame, launches: DataFrame) -> DataFrame:
