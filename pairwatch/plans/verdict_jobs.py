@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwatch.functions.timecols import to_utc_micros, utc_hour
+from pairwatch.functions.timecols import to_utc_micros, utc_day, utc_hour
 from pairwatch.operators import activity, counts, verdicts
 from pairwatch.plans.io import heavy_keys, load_messages, write_table
 
@@ -83,6 +83,19 @@ def message_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.message_roles(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
+def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of a key's first message: keys, their messages, alerts, completions and alert rate.
+
+    A daily health report over finished input; each key counts on the day it first appeared.
+    """
+    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return (facts.groupBy(utc_day(F.col("first_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_keys"), F.sum("n_total").alias("n_messages"),
+                 F.count_if(F.col("status") == "alert").alias("n_alerts"),
+                 F.count_if(F.col("status") == "complete").alias("n_complete"))
+            .withColumn("alert_rate", F.col("n_alerts") / F.col("n_keys")))
+
+
 def alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decided keys and alerts per UTC hour of the deadline."""
     facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
