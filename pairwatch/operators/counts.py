@@ -19,12 +19,14 @@ def first_seen_keys(msgs: DataFrame) -> DataFrame:
     return msgs.groupBy("key").agg(F.min("ts").alias("first_ts"))
 
 
-def count_changelog(msgs: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
+def count_changelog(msgs: DataFrame, heavy: HeavyGroups | None = None,
+                    drop_copies: bool = False) -> DataFrame:
     """The count table's stream of updates: one row per message with the key's running count.
 
     Messages are numbered in (ts, partition, offset) order, so a pair yields 1 then 2.
+    With ``drop_copies``, ``msgs`` may still hold copies of a record, dropped while numbering.
     """
-    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"), heavy)
+    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"), heavy, drop_copies)
     return ranked.select("partition_id", "record_offset", "key", "ts", "n")
 
 

@@ -93,12 +93,18 @@ def attach_group_facts(rows: DataFrame, facts: DataFrame, group_cols: Sequence[s
 
 def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                  rank_col: str = "n", first_col: str | None = None,
-                 heavy: HeavyGroups | None = None) -> DataFrame:
+                 heavy: HeavyGroups | None = None, drop_copies: bool = False) -> DataFrame:
     """Add the 1-based position of each row within its group, in ``order_cols`` order.
 
     The first order column must be a timestamp or number and the full order must be
     unique within a group.  With ``first_col``, the group's smallest value of the
     first order column is added too.
+
+    With ``drop_copies``, ``rows`` may hold identical copies of a row; each is kept
+    once and positions count distinct rows.  Light groups are numbered with
+    ``dense_rank`` (copies share a number) and the copies then dropped within the
+    same partitioning, so removing copies costs no shuffle of its own; heavy groups
+    drop their copies first, in a shuffle balanced over all columns.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     lead = order_cols[0]
@@ -107,8 +113,11 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     by_group = Window.partitionBy(*group_cols)
 
     def plain(df: DataFrame) -> DataFrame:
-        out = df.withColumn(rank_col, F.row_number().over(by_group.orderBy(*order_cols)).cast("long"))
-        return out.withColumn(first_col, F.min(lead).over(by_group)) if first_col else out
+        number = F.dense_rank() if drop_copies else F.row_number()
+        out = df.withColumn(rank_col, number.over(by_group.orderBy(*order_cols)).cast("long"))
+        if first_col:
+            out = out.withColumn(first_col, F.min(lead).over(by_group))
+        return out.distinct() if drop_copies else out
 
     if not heavy:
         return plain(rows)
@@ -116,6 +125,8 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     tagged = rows.join(F.broadcast(heavy.frame(rows.sparkSession)), group_cols, "left")
     light = plain(tagged.filter(F.col(_HOT).isNull()).drop(_HOT))
     hot = tagged.filter(F.col(_HOT)).drop(_HOT)
+    if drop_copies:
+        hot = hot.distinct()
     buckets = heavy.buckets()
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = F.broadcast(hot.groupBy(*group_cols).agg(

@@ -168,11 +168,16 @@ def revived_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
             .select("key", "first_ts", "deadline", "n_late", "last_ts"))
 
 
-def ranked_messages(msgs: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
+def ranked_messages(msgs: DataFrame, heavy: HeavyGroups | None = None,
+                    drop_copies: bool = False) -> DataFrame:
     """Every message with ``n``, its 1-based position in its key by (ts, partition, offset),
-    and ``first_ts``, its key's earliest time."""
+    and ``first_ts``, its key's earliest time.
+
+    ``drop_copies``: ``msgs`` may still hold copies of a record (see
+    ``sources.topic.message_rows``); they are dropped inside the keyed numbering.
+    """
     return ordered_rank(msgs, ["key"], ["ts", "partition_id", "record_offset"],
-                        rank_col="n", first_col="first_ts", heavy=heavy)
+                        rank_col="n", first_col="first_ts", heavy=heavy, drop_copies=drop_copies)
 
 
 def late_messages(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
@@ -188,9 +193,9 @@ def late_messages(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
 
 
 def message_roles(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                  heavy: HeavyGroups | None = None) -> DataFrame:
+                  heavy: HeavyGroups | None = None, drop_copies: bool = False) -> DataFrame:
     """Every message labelled first, on_time or late within its key's timeline."""
-    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"), heavy)
+    ranked = ranked_messages(msgs.select("partition_id", "record_offset", "key", "ts"), heavy, drop_copies)
     role = (F.when(F.col("n") == 1, F.lit("first"))
             .when(F.col("ts") <= plus_seconds(F.col("first_ts"), timeout_s), F.lit("on_time"))
             .otherwise(F.lit("late")))

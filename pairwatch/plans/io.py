@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairwatch.operators.skew import HeavyGroups, detect_heavy_groups
 from pairwatch.session import apply_conf, output_dir
 from pairwatch.sources.logs import read_launches, read_producer_log
-from pairwatch.sources.topic import messages, read_topic_records, table_path
+from pairwatch.sources.topic import message_rows, messages, read_topic_records, table_path
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,11 @@ def load_messages(spark: SparkSession, data_dir: str, with_value: bool = False)
     return messages(load_records(spark, data_dir), with_value=with_value)
 
 
+def load_message_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with copies of a record still in, for jobs that drop them themselves."""
+    return message_rows(load_records(spark, data_dir))
+
+
 def heavy_keys(spark: SparkSession, data_dir: str) -> HeavyGroups:
     """Keys too big for one task, counted on the raw key column (a cheap, map-side combined scan).
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairwatch.functions.timecols import to_utc_micros, utc_day, utc_hour
 from pairwatch.operators import activity, counts, verdicts
-from pairwatch.plans.io import heavy_keys, load_messages, write_table
+from pairwatch.plans.io import heavy_keys, load_message_rows, load_messages, write_table
 
 
 def _as_of_label(as_of: dt.datetime | str | None) -> str:
@@ -80,7 +80,8 @@ def revived_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.message_roles(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return verdicts.message_roles(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir),
+                                  drop_copies=True)
 
 
 def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,8 @@ def first_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.count_changelog(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return counts.count_changelog(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir),
+                                  drop_copies=True)
 
 
 def message_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,15 @@ def messages(records: DataFrame, with_value: bool = False) -> DataFrame:
             .distinct())
 
 
+def message_rows(records: DataFrame, with_value: bool = False) -> DataFrame:
+    """``messages`` without dropping copies of a record, for operators that drop them
+    inside a shuffle they already make (``ranked_messages(..., drop_copies=True)``)."""
+    cols = ["partition_id", "record_offset", "key"] + (["value"] if with_value else [])
+    return (records
+            .filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+            .select(*cols, F.col("record_ts").alias("ts")))
+
+
 def message_order() -> list[Column]:
     """The order of a key's messages: by time, then partition, then offset."""
     return [F.col("ts"), F.col("partition_id"), F.col("record_offset")]

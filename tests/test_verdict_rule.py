@@ -182,3 +182,27 @@ def test_late_messages_match_brute_force(spark):
             if m[0] > facts[key]["deadline"]:
                 want.append((key, n))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("heavy_rows", [0, 3])
+@pytest.mark.parametrize("table", ["edge", "random"])
+def test_changelog_dropping_copies_matches_brute_force(spark, table, heavy_rows):
+    from pairwatch.operators.counts import count_changelog
+    from pairwatch.sources.topic import message_rows
+
+    rows = _edge_records() if table == "edge" else _random_records(13)
+    records = spark.createDataFrame(
+        [(p, o, ts, 0, "t", k, v) for p, o, ts, k, v in rows], TOPIC_RECORD_SCHEMA)
+    with_copies = message_rows(records)
+    heavy = detect_heavy_groups(with_copies, ["key"], min_rows=heavy_rows) if heavy_rows else None
+    got = sorted((r.partition_id, r.record_offset, r.key, r.n)
+                 for r in count_changelog(with_copies, heavy=heavy, drop_copies=True).collect())
+    seen, per_key = set(), {}
+    for p, o, ts, key, value in rows:
+        if key is None or value is None or (p, o, key, ts) in seen:
+            continue
+        seen.add((p, o, key, ts))
+        per_key.setdefault(key, []).append((ts, p, o))
+    want = sorted((p, o, key, n) for key, msgs in per_key.items()
+                  for n, (_, p, o) in enumerate(sorted(msgs), start=1))
+    assert got == want
