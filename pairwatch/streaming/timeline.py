@@ -17,6 +17,14 @@ per message comes out of this one processor as typed events:
 - ``alert`` / ``complete``: the verdict, once, at the deadline;
 - ``late``: each message after its key's deadline, with its position and the verdict;
 - ``track``: the key's row in the processor's tracking table changed (upsert or delete).
+
+By default a decided key is remembered for ever, as the original processor did:
+its next message is late, never the start of a new timeline.  With ``retention_s``
+a decided key is forgotten once the watermark passes its deadline plus the
+retention, which bounds the state of a long-running job; a message after that
+starts a new timeline with its own deadline and verdict.  Each timeline carries
+``born_us``, the time of the message that started it, so the tracking table can
+order a key's rows across timelines.
 """
 
 from __future__ import annotations
@@ -31,15 +39,15 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 EVENT_SCHEMA = (
     "kind string, key string, partition_id int, record_offset long, ts_us long, first_us long, "
     "second_us long, deadline_us long, n long, n_due long, n_total long, status string, "
-    "deleted boolean, version long"
+    "deleted boolean, version long, born_us long"
 )
 SUMMARY_SCHEMA = (
     "first_us long, second_us long, deadline_us long, n_final long, n_due long, n_seen long, "
-    "min_seen_us long, status string, version long"
+    "min_seen_us long, status string, version long, born_us long"
 )
 PENDING_SCHEMA = "ts_us long, partition_id int, record_offset long"
 _COLUMNS = ["kind", "key", "partition_id", "record_offset", "ts_us", "first_us", "second_us",
-            "deadline_us", "n", "n_due", "n_total", "status", "deleted", "version"]
+            "deadline_us", "n", "n_due", "n_total", "status", "deleted", "version", "born_us"]
 
 
 def _event(kind: str, key: str, **fields) -> dict:
@@ -53,7 +61,7 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     for c in ("partition_id",):
         out[c] = out[c].astype("Int32")
     for c in ("record_offset", "ts_us", "first_us", "second_us", "deadline_us", "n", "n_due",
-              "n_total", "version"):
+              "n_total", "version", "born_us"):
         out[c] = out[c].astype("Int64")
     out["deleted"] = out["deleted"].astype("boolean")
     return out
@@ -63,9 +71,10 @@ class KeyTimelineProcessor(StatefulProcessor):
     """Event-time verdicts per key (see module docstring).  Input columns: key, ts_us,
     partition_id, record_offset; rows of ``ignore_key`` only advance the watermark."""
 
-    def __init__(self, timeout_s: float, ignore_key: str | None = None):
+    def __init__(self, timeout_s: float, ignore_key: str | None = None, retention_s: float | None = None):
         self.timeout_us = int(round(timeout_s * 1_000_000))
         self.ignore_key = ignore_key
+        self.retention_us = None if retention_s is None else int(round(retention_s * 1_000_000))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -74,23 +83,26 @@ class KeyTimelineProcessor(StatefulProcessor):
 
     def _load(self) -> dict:
         if self.summary.exists():
-            (first, second, deadline, n_final, n_due, n_seen, min_seen, status, version) = self.summary.get()
+            (first, second, deadline, n_final, n_due, n_seen, min_seen, status, version,
+             born) = self.summary.get()
             return dict(first_us=first, second_us=second, deadline_us=deadline, n_final=n_final,
-                        n_due=n_due, n_seen=n_seen, min_seen_us=min_seen, status=status, version=version)
+                        n_due=n_due, n_seen=n_seen, min_seen_us=min_seen, status=status, version=version,
+                        born_us=born)
         return dict(first_us=None, second_us=None, deadline_us=None, n_final=0, n_due=0, n_seen=0,
-                    min_seen_us=None, status=None, version=0)
+                    min_seen_us=None, status=None, version=0, born_us=None)
 
     def _save(self, s: dict) -> None:
         self.summary.update((s["first_us"], s["second_us"], s["deadline_us"], s["n_final"], s["n_due"],
-                             s["n_seen"], s["min_seen_us"], s["status"], s["version"]))
+                             s["n_seen"], s["min_seen_us"], s["status"], s["version"], s["born_us"]))
 
-    def _track(self, key: str, s: dict) -> dict:
-        """The key's tracking-table row after a change: complete keys with nothing late leave it."""
+    def _track(self, key: str, s: dict, forget: bool = False) -> dict:
+        """The key's tracking-table row after a change: complete keys with nothing late leave
+        it, and so does every key its retention forgets."""
         s["version"] += 1
         status = s["status"] or "pending"
-        deleted = status == "complete" and s["n_seen"] == s["n_due"]
+        deleted = forget or (status == "complete" and s["n_seen"] == s["n_due"])
         return _event("track", key, n_total=s["n_seen"], status=status, deleted=deleted,
-                      version=s["version"], first_us=s["first_us"] or s["min_seen_us"])
+                      version=s["version"], first_us=s["first_us"] or s["min_seen_us"], born_us=s["born_us"])
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         key = key[0]
@@ -106,6 +118,8 @@ class KeyTimelineProcessor(StatefulProcessor):
         s["n_seen"] += len(batch)
         low = int(batch["ts_us"].min())
         s["min_seen_us"] = low if s["min_seen_us"] is None else min(s["min_seen_us"], low)
+        if s["born_us"] is None:
+            s["born_us"] = low
         events = [self._track(key, s)]
         self._save(s)
         return iter([_frame(events)])
@@ -115,6 +129,8 @@ class KeyTimelineProcessor(StatefulProcessor):
         key = key[0]
         if self.ignore_key is not None and key == self.ignore_key:
             return iter([])
+        if not self.summary.exists():
+            return iter([])
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
         s = self._load()
         events: list[dict] = []
@@ -141,6 +157,12 @@ class KeyTimelineProcessor(StatefulProcessor):
                 self.pending.put(keep)
             else:
                 self.pending.clear()
+        if (self.retention_us is not None and s["status"] is not None and not keep
+                and watermark_us > s["deadline_us"] + self.retention_us):
+            events.append(self._track(key, s, forget=True))
+            self.summary.clear()
+            self.pending.clear()
+            return iter([_frame(events)])
         self._save(s)
         return iter([_frame(events)]) if events else iter([])
 
@@ -159,6 +181,8 @@ class KeyTimelineProcessor(StatefulProcessor):
         else:
             events.append(_event("complete", key, second_us=s["second_us"], **common))
         events.append(self._track(key, s))
+        if self.retention_us is not None:
+            self.handle.registerTimer((s["deadline_us"] + self.retention_us) // 1000 + 1)
 
     def close(self) -> None:
         pass
