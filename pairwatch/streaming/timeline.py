@@ -31,7 +31,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
@@ -113,10 +112,12 @@ class KeyTimelineProcessor(StatefulProcessor):
         batch = batch.sort_values(["partition_id", "record_offset"])
         self.pending.appendList([(int(t), int(p), int(o)) for t, p, o in
                                  zip(batch["ts_us"], batch["partition_id"], batch["record_offset"])])
-        for t in np.unique(batch["ts_us"].to_numpy()):
-            self.handle.registerTimer(int(t) // 1000 + 1)
-        s["n_seen"] += len(batch)
+        # One wake-up at the batch's earliest time is enough: when it fires, every held
+        # message behind the watermark is folded in and the next wake-up is set at the
+        # earliest one still held (see handleExpiredTimer).
         low = int(batch["ts_us"].min())
+        self.handle.registerTimer(low // 1000 + 1)
+        s["n_seen"] += len(batch)
         s["min_seen_us"] = low if s["min_seen_us"] is None else min(s["min_seen_us"], low)
         if s["born_us"] is None:
             s["born_us"] = low
@@ -157,6 +158,8 @@ class KeyTimelineProcessor(StatefulProcessor):
                 self.pending.put(keep)
             else:
                 self.pending.clear()
+        if keep:
+            self.handle.registerTimer(keep[0][0] // 1000 + 1)
         if (self.retention_us is not None and s["status"] is not None and not keep
                 and watermark_us > s["deadline_us"] + self.retention_us):
             events.append(self._track(key, s, forget=True))
