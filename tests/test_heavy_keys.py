@@ -26,5 +26,5 @@ def low_heavy_threshold(spark):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_heavy_path_matches_reference(spark, odd, low_heavy_threshold, name):
+def test_heavy_path_matches_sql(spark, odd, low_heavy_threshold, name):
     assert_same(getattr(verdict_jobs, name)(spark, odd), reference_sql(name), odd)
