@@ -23,20 +23,32 @@ ALERT_LINE = "ALERT : %d Minutes passed for the log with key: %s and there are n
 ACTIVITY_COLUMNS = ["kind", "key", "n", "at", "line"]
 
 
+def activity_lines(counts: DataFrame, alerts: DataFrame,
+                   timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+    """The console lines from a count changelog and the alerts.
+
+    ``counts`` has one row per message (key, n, ts), ``alerts`` one row per alert
+    (key, deadline).  A key's deadline line is written with its count of 1, as the
+    processor starts the deadline when it first sees the key.
+    """
+    one = F.lit(1).cast("long")
+    count_lines = counts.select(
+        F.lit("count").alias("kind"), "key", F.col("n").cast("long").alias("n"), F.col("ts").alias("at"),
+        F.format_string(COUNT_LINE, F.col("key"), F.col("n")).alias("line"))
+    deadline_lines = counts.filter(F.col("n") == 1).select(
+        F.lit("deadline").alias("kind"), "key", one.alias("n"), F.col("ts").alias("at"),
+        F.format_string(DEADLINE_LINE, F.col("key")).alias("line"))
+    alert_lines = alerts.select(
+        F.lit("alert").alias("kind"), "key", one.alias("n"), F.col("deadline").alias("at"),
+        F.format_string(ALERT_LINE, F.lit(int(timeout_s // 60)), F.col("key")).alias("line"))
+    return count_lines.unionByName(deadline_lines).unionByName(alert_lines)
+
+
 def processor_activity_log(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
                            heavy: HeavyGroups | None = None) -> DataFrame:
     """kind ('count' | 'deadline' | 'alert'), key, n, at, line — one row per console line."""
     m = msgs.select("partition_id", "record_offset", "key", "ts")
     heavy = heavy if heavy is not None else detect_heavy_groups(m, ["key"])
-    counts = ranked_messages(m, heavy).select(
-        F.lit("count").alias("kind"), "key", "n", F.col("ts").alias("at"),
-        F.format_string(COUNT_LINE, F.col("key"), F.col("n")).alias("line"))
-    facts = key_facts(m, timeout_s, heavy=heavy)
-    one = F.lit(1).cast("long")
-    deadlines = facts.select(
-        F.lit("deadline").alias("kind"), "key", one.alias("n"), F.col("first_ts").alias("at"),
-        F.format_string(DEADLINE_LINE, F.col("key")).alias("line"))
-    alerts = facts.filter(F.col("status") == "alert").select(
-        F.lit("alert").alias("kind"), "key", one.alias("n"), F.col("deadline").alias("at"),
-        F.format_string(ALERT_LINE, F.lit(int(timeout_s // 60)), F.col("key")).alias("line"))
-    return counts.unionByName(deadlines).unionByName(alerts)
+    counts = ranked_messages(m, heavy).select("key", "n", "ts")
+    alerts = key_facts(m, timeout_s, heavy=heavy).filter(F.col("status") == "alert").select("key", "deadline")
+    return activity_lines(counts, alerts, timeout_s)
