@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from pairwatch import DEFAULT_TIMEOUT_SECONDS
 from pairwatch.functions.timecols import plus_seconds, to_utc_micros, utc_day
 from pairwatch.operators.skew import HeavyGroups, attach_group_facts
+from pairwatch.session import scratch_path
 
 Step = Callable[[DataFrame | None, DataFrame, dt.date], DataFrame]
 
@@ -44,10 +45,12 @@ def run_daily(spark: SparkSession, msgs: DataFrame, root: str, step: Step) -> Da
     """Merge each day of ``msgs`` into the state under ``root`` with ``step``; return the final state.
 
     ``step(state, day_msgs, day)`` returns the new state (``state`` is None before the
-    first day).  The input is first staged once, partitioned by day, so each step
-    reads only its own day; only the list of days comes to the driver.
+    first day).  The input is first staged once, partitioned by day, in a fresh
+    folder under the shared checkpoint directory, so each step reads only its own
+    day and a lost executor never recomputes the input's lineage; only the list of
+    days comes to the driver.
     """
-    staged_path = f"{root}/by_day"
+    staged_path = scratch_path(spark, "daily-input")
     msgs.withColumn("_day", utc_day(F.col("ts"))).write.mode("overwrite").partitionBy("_day").parquet(staged_path)
     schema = T.StructType([*msgs.schema.fields, T.StructField("_day", T.DateType())])
     staged = spark.read.schema(schema).parquet(staged_path)
