@@ -5,9 +5,12 @@ A launch that started at ``s`` and stopped at ``e`` reads the records with
 
 Matching messages to launch intervals is a range join.  It is done as an equi-join
 on the UTC day: each launch is expanded to the days it spans and broadcast, and the
-exact interval test runs after the join.  The launch table is a small dimension; its
-row count is checked before it is broadcast, and above ``MAX_BROADCAST_LAUNCHES``
-the join falls back to a shuffle join on the day.
+exact interval test runs after the join.  The launch table is a small dimension;
+the row count of each table derived from it is checked before it is broadcast.
+Above ``MAX_BROADCAST_LAUNCHES`` rows the join becomes a shuffle join on the day and
+a salt: each message gets one of ``DAY_JOIN_SALTS`` salts from a hash of its record
+identity and the day table is copied once per salt, so one day's messages spread
+over that many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -21,12 +24,23 @@ from pairwatch.operators.skew import HeavyGroups
 from pairwatch.operators.verdicts import key_facts
 
 MAX_BROADCAST_LAUNCHES = 200_000
+DAY_JOIN_SALTS = 256
 
 
 def _day_number(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
+def _day_join(msgs: DataFrame, day_table: DataFrame, rows: int, how: str = "inner") -> DataFrame:
+    """Join messages (with ``_day``) to a table keyed by ``_day``: broadcast when it has at
+    most ``MAX_BROADCAST_LAUNCHES`` rows, else a shuffle join on the day and a salt."""
+    if rows <= MAX_BROADCAST_LAUNCHES:
+        return msgs.join(F.broadcast(day_table), "_day", how)
+    salt = F.pmod(F.xxhash64("partition_id", "record_offset"), F.lit(DAY_JOIN_SALTS))
+    salted = day_table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(DAY_JOIN_SALTS - 1))))
+    return msgs.withColumn("_salt", salt.cast("int")).join(salted, ["_day", "_salt"], how).drop("_salt")
+
+
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_LAUNCHES else df
 
@@ -75,8 +89,7 @@ def mark_covered(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     ts = F.col("ts")
     inside = F.exists(F.col("_spans"), lambda sp: (sp["started_at"] < ts)
                       & (sp["stopped_at"].isNull() | (ts <= sp["stopped_at"])))
-    return (msgs.withColumn("_day", _day_number(ts))
-            .join(_maybe_broadcast(per_day, n), "_day", "left")
+    return (_day_join(msgs.withColumn("_day", _day_number(ts)), per_day, n, "left")
             .withColumn("covered", F.coalesce(inside, F.lit(False)))
             .drop("_day", "_spans"))
 
@@ -123,18 +136,18 @@ def restart_gap_records(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     ts = F.col("ts")
     earlier_today = F.array_max(F.filter(F.col("_today"), lambda st: st["started_at"] < ts))
     prev = F.coalesce(earlier_today, F.col("_carry"))
-    return (gaps.withColumn("_day", _day_number(ts))
-            .join(_maybe_broadcast(days, n), "_day", "left")
+    return (_day_join(gaps.withColumn("_day", _day_number(ts)), days, n, "left")
             .select("partition_id", "record_offset", "key", "ts", prev["launch_id"].alias("prev_launch_id")))
 
 
 def launch_messages(msgs: DataFrame, launches: DataFrame) -> DataFrame:
-    """One row per (launch, message the launch read), with the launch's interval."""
-    n = launches.count()
-    windows = _maybe_broadcast(_expand_days(
-        launches.select("launch_id", "started_at", "stopped_at"), msgs), n)
-    return (msgs.withColumn("_day", _day_number(F.col("ts")))
-            .join(windows, "_day")
+    """One row per (launch, message the launch read), with the launch's interval.
+
+    The broadcast side is the launches expanded to the days they span, so its own
+    row count is what is checked against the broadcast limit.
+    """
+    expanded = _expand_days(launches.select("launch_id", "started_at", "stopped_at"), msgs)
+    return (_day_join(msgs.withColumn("_day", _day_number(F.col("ts"))), expanded, expanded.count())
             .filter(_inside(F.col("ts")))
             .drop("_day"))
 

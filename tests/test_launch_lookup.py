@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pairwatch.operators import launches as L
+from pairwatch.plans import launch_jobs
+from pairwatch.plans.sql import reference_sql
 from pairwatch.sources.logs import LAUNCH_SCHEMA
+from tests.compare import assert_same
 
 D0 = dt.datetime(2026, 11, 2)
 H = dt.timedelta(hours=1)
@@ -48,7 +53,15 @@ def brute_force(times):
     return out
 
 
-def test_restart_gap_records_match_brute_force(spark):
+@pytest.fixture(params=["broadcast", "salted"])
+def day_join(request, monkeypatch):
+    """Run each test with the day tables broadcast and with the salted shuffle join."""
+    if request.param == "salted":
+        monkeypatch.setattr(L, "MAX_BROADCAST_LAUNCHES", 0)
+    return request.param
+
+
+def test_restart_gap_records_match_brute_force(spark, day_join):
     launches = spark.createDataFrame(LAUNCHES, LAUNCH_SCHEMA)
     msgs = spark.createDataFrame([(0, i, f"k{i}", ts) for i, ts in enumerate(MESSAGE_TIMES)],
                                  "partition_id int, record_offset long, key string, ts timestamp")
@@ -57,10 +70,16 @@ def test_restart_gap_records_match_brute_force(spark):
     assert None in got.values()
 
 
-def test_coverage_matches_brute_force(spark):
+def test_coverage_matches_brute_force(spark, day_join):
     launches = spark.createDataFrame(LAUNCHES, LAUNCH_SCHEMA)
     msgs = spark.createDataFrame([(0, i, f"k{i}", ts) for i, ts in enumerate(MESSAGE_TIMES)],
                                  "partition_id int, record_offset long, key string, ts timestamp")
     got = {r.ts: r.covered for r in L.mark_covered(msgs, launches).collect()}
     uncovered = brute_force(MESSAGE_TIMES)
     assert got == {ts: ts not in uncovered for ts in MESSAGE_TIMES}
+
+
+@pytest.mark.parametrize("name", ["launch_coverage_daily", "restart_gap_records", "launch_replay_alerts"])
+def test_salted_day_join_matches_sql(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(L, "MAX_BROADCAST_LAUNCHES", 0)
+    assert_same(getattr(launch_jobs, name)(spark, odd), reference_sql(name), odd)
