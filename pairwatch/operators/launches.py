@@ -79,13 +79,14 @@ def coverage_intervals(launches: DataFrame) -> DataFrame:
 def mark_covered(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     """Messages with ``covered``: true when some launch was running at their time.
 
-    The merged spans are gathered per UTC day into a small broadcast table (day ->
+    The merged spans are gathered per UTC day into a table of one row per day (day ->
     spans touching it); each message looks up its day and tests the spans with
-    ``exists``, so messages are neither shuffled nor duplicated.
+    ``exists``.  When that table is broadcast, messages are neither shuffled nor
+    duplicated; above the limit the salted join of ``_day_join`` is used.
     """
-    n = launches.count()
     per_day = (_expand_days(coverage_intervals(launches), msgs)
                .groupBy("_day").agg(F.collect_list(F.struct("started_at", "stopped_at")).alias("_spans")))
+    n = per_day.count()
     ts = F.col("ts")
     inside = F.exists(F.col("_spans"), lambda sp: (sp["started_at"] < ts)
                       & (sp["stopped_at"].isNull() | (ts <= sp["stopped_at"])))
@@ -130,9 +131,9 @@ def restart_gap_records(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     earlier that same day, else the latest started on an earlier day.  No message is
     paired with more than one row.
     """
-    n = launches.count()
     gaps = mark_covered(msgs, launches).filter(~F.col("covered")).drop("covered")
     days = _starts_by_day(launches.select("launch_id", "started_at"), msgs.agg(F.max("ts")).scalar())
+    n = days.count()
     ts = F.col("ts")
     earlier_today = F.array_max(F.filter(F.col("_today"), lambda st: st["started_at"] < ts))
     prev = F.coalesce(earlier_today, F.col("_carry"))
