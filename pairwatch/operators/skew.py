@@ -17,7 +17,9 @@ a single task.  The helpers here split such *heavy* groups off:
   heavy groups by cutting each into ordered buckets at approximate quantiles of the
   first order column, numbering rows within a bucket and adding the sizes of the
   earlier buckets.  The numbering is exact; only the bucket sizes are approximate,
-  and the bucket count is chosen so a bucket holds about ``min_rows`` rows.
+  and the bucket count is chosen so a bucket holds about ``min_rows`` rows.  The
+  per-bucket tables are broadcast when heavy groups times buckets is at most
+  ``MAX_BROADCAST_BUCKETS``, and joined by (group, bucket) otherwise.
 
 When no group is heavy, both helpers produce the plain plan.
 """
@@ -35,6 +37,9 @@ from pairwatch.session import heavy_settings
 
 _HOT = "_hot_group"
 MAX_BUCKETS = 1024
+# Most (heavy group, bucket) rows for the bucket tables of ``ordered_rank`` to be
+# broadcast; beyond it they are joined by a shuffle on (group, bucket).
+MAX_BROADCAST_BUCKETS = 200_000
 
 
 class HeavyGroups:
@@ -128,8 +133,13 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     if drop_copies:
         hot = hot.distinct()
     buckets = heavy.buckets()
+    small = len(heavy.rows) * buckets <= MAX_BROADCAST_BUCKETS
+
+    def bucket_table(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = F.broadcast(hot.groupBy(*group_cols).agg(
+    bounds = bucket_table(hot.groupBy(*group_cols).agg(
         F.percentile_approx(lead, fractions, 10 * buckets).alias("_bounds"),
         F.min(lead).alias("_first")))
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(lead)))
@@ -140,7 +150,7 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     hot_ranked = (placed.withColumn("_local", F.row_number().over(in_bucket))
-                  .join(F.broadcast(offsets), [*group_cols, "_bucket"])
+                  .join(bucket_table(offsets), [*group_cols, "_bucket"])
                   .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("long")))
     if first_col:
         hot_ranked = hot_ranked.withColumnRenamed("_first", first_col)

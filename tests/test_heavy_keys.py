@@ -28,3 +28,11 @@ def low_heavy_threshold(spark):
 @pytest.mark.parametrize("name", JOBS)
 def test_heavy_path_matches_sql(spark, odd, low_heavy_threshold, name):
     assert_same(getattr(verdict_jobs, name)(spark, odd), reference_sql(name), odd)
+
+
+@pytest.mark.parametrize("name", ["count_changelog", "message_roles", "late_messages"])
+def test_heavy_rank_with_joined_bucket_tables(spark, odd, low_heavy_threshold, monkeypatch, name):
+    from pairwatch.operators import skew
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BUCKETS", 0)
+    assert_same(getattr(verdict_jobs, name)(spark, odd), reference_sql(name), odd)
