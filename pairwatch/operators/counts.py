@@ -44,3 +44,15 @@ def top_keys_by_count(msgs: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("n").desc(), F.col("key").asc()]
     top = count_by_key(msgs).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "key", "n")
+
+
+def heavy_key_report(msgs: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of all messages, exactly: key, n, share.
+
+    The exact counterpart of the sketch-based heavy-key estimate.  The total is one
+    scalar aggregate over the per-key counts, so no row is paired with another.
+    """
+    per_key = count_by_key(msgs)
+    total = per_key.agg(F.sum("n")).first()[0] or 0
+    return (per_key.filter(F.col("n") >= F.lit(min_share * total))
+            .select("key", "n", (F.col("n") / F.lit(float(total))).alias("share")))

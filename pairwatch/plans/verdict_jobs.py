@@ -135,6 +135,11 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
                                   drop_copies=True)
 
 
+def heavy_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys holding at least one percent of all messages, with exact counts and shares."""
+    return counts.heavy_key_report(load_messages(spark, data_dir))
+
+
 def message_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.message_count_histogram(load_messages(spark, data_dir))
 
