@@ -10,7 +10,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -55,45 +55,80 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fingerprint"))
 
 
+def _blocks(max_distance: int, shared: int) -> list[int]:
+    """Masks of the bits that a pair within ``max_distance`` agrees in, one mask at least."""
+    n_blocks = max_distance + shared
+    edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    chosen = [sum(masks[i] for i in blocks) for blocks in combinations(range(n_blocks), shared)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in chosen]
+
+
+def _keyed(points: DataFrame, masks: list[int]) -> DataFrame:
+    """Every point once for each mask, with ``choice``, the mask's number, and ``bits``, what it keeps."""
+    keys = F.explode(F.array(*(F.struct(F.lit(i).alias("choice"), _kept(F.col("fingerprint"), mask).alias("bits"))
+                               for i, mask in enumerate(masks))))
+    return points.select("*", keys.alias("key")).select(*points.columns, "key.*")
+
+
+def _kept(bits: Column, mask: int) -> Column:
+    return bits.bitwiseAND(F.lit(mask).cast("long"))
+
+
+def hub_links(points: DataFrame, max_distance: int = MAX_DISTANCE, shared: int = SHARED_BLOCKS) -> DataFrame:
+    """Close pairs (a, b) in which b is the smallest node of all that agree in the same blocks.
+
+    There is at most one for each point and choice of blocks, however large a group is.
+    """
+    same = Window.partitionBy("choice", "bits")
+    hub = F.min(F.struct("node", "fingerprint")).over(same)
+    differ = F.col("fingerprint").bitwiseXOR(F.col("hub.fingerprint"))
+    return (_keyed(points.select("node", "fingerprint"), _blocks(max_distance, shared)).withColumn("hub", hub)
+            .where((F.col("node") != F.col("hub.node")) & (F.bit_count(differ) <= max_distance))
+            .select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
+
+
 def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE, shared: int = SHARED_BLOCKS) -> DataFrame:
-    """All pairs (a, b) of rows of ``points`` (node, fingerprint) that differ in few bits.
+    """All close pairs of ``points`` (node, fingerprint, label) with different labels, as pairs of labels.
 
     Fingerprints must be distinct.  With ``max_distance + shared`` blocks, close pairs agree
     in at least ``shared`` of them.  A pair is given out only for the first blocks it shares.
     """
-    n_blocks = max_distance + shared
-    edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
-    masks = [((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:], strict=False)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    choices = list(combinations(range(n_blocks), shared))
-
-    def kept(value: Column, blocks: tuple[int, ...]) -> Column:
-        return value.bitwiseAND(F.lit(sum(signed[i] for i in blocks)).cast("long"))
-
-    keys = F.explode(F.array(*(F.struct(F.lit(k).alias("choice"), kept(F.col("fingerprint"), blocks).alias("bits"))
-                               for k, blocks in enumerate(choices))))
-    keyed = points.select("node", "fingerprint", keys.alias("key")).select("node", "fingerprint", "key.*")
+    masks = _blocks(max_distance, shared)
+    keyed = _keyed(points.select("node", "fingerprint", "label"), masks)
     a, b = keyed.alias("a"), keyed.alias("b")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    first = F.coalesce(*(F.when(kept(differ, blocks) == 0, F.lit(k)) for k, blocks in enumerate(choices)))
+    first = F.coalesce(*(F.when(_kept(differ, mask) == 0, F.lit(i)) for i, mask in enumerate(masks)))
     return (a.join(b, (F.col("a.choice") == F.col("b.choice")) & (F.col("a.bits") == F.col("b.bits"))
-                   & (F.col("a.node") < F.col("b.node")) & (F.bit_count(differ) <= max_distance)
-                   & (first == F.col("a.choice")))
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+                   & (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
+                   & (F.bit_count(differ) <= max_distance) & (first == F.col("a.choice")))
+            .select(F.col("a.label").alias("a"), F.col("b.label").alias("b")))
+
+
+def _labelled(points: DataFrame, labels: DataFrame, by: str) -> DataFrame:
+    """``points`` with the ``label`` of column ``by``, or its own value where it has none."""
+    found = labels.select(F.col("node").alias("_node"), "label")
+    return (points.join(found, points[by] == found["_node"], "left").drop("_node")
+            .withColumn("label", F.coalesce("label", by)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
     ``component_id`` is the smallest doc_id that chains of close fingerprints lead to.
-    Copies are first reduced to one point per fingerprint, so a large group costs no more
-    than its different fingerprints do.  Documents without words share fingerprint 0.
+    Documents without words share fingerprint 0.
+
+    Copies are first reduced to one point per fingerprint.  Large groups of near copies are
+    then gathered around hubs, and the search for all close pairs gives out only those that
+    still join different groups, so no group costs the square of its size in pairs.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     points = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "points")
-    labels = smallest_reachable(close_pairs(points, max_distance))
-    groups = (points.join(labels, "node", "left")
-              .select("fingerprint", F.coalesce("label", "node").alias("component_id")))
+    gathered = _labelled(points, smallest_reachable(hub_links(points, max_distance)), "node")
+    gathered = stored(gathered, "gathered")
+    merged = smallest_reachable(close_pairs(gathered, max_distance))
+    groups = (_labelled(gathered.withColumnRenamed("label", "hub"), merged, "hub")
+              .select("fingerprint", F.col("label").alias("component_id")))
     return marked.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 

@@ -49,9 +49,13 @@ def test_close_pairs_finds_each_pair_once(spark, distance, shared):
         points |= {p ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 6))) for _ in range(8)}
     points = dict(enumerate(points))
     signed = [(i, p - (1 << 64) if p >> 63 else p) for i, p in points.items()]
-    found = simhash.close_pairs(spark.createDataFrame(signed, "node long, fingerprint long"), distance, shared).collect()
+    table = spark.createDataFrame(signed, "node long, fingerprint long")
     wanted = {(a, b) for a, b in combinations(points, 2) if (points[a] ^ points[b]).bit_count() <= distance}
+    found = simhash.close_pairs(table.withColumn("label", F.col("node")), distance, shared).collect()
     assert sorted((r.a, r.b) for r in found) == sorted(wanted)
+    halves = simhash.close_pairs(table.withColumn("label", F.col("node") % 2), distance, shared).collect()
+    assert sorted((r.a, r.b) for r in halves) == sorted((a % 2, b % 2) for a, b in wanted if (a - b) % 2)
+    assert {(r.b, r.a) for r in simhash.hub_links(table, distance, shared).collect()} <= wanted
 
 
 def test_repeated_rows_and_empty_tables(spark, odd_docs):
