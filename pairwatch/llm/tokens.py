@@ -2,62 +2,53 @@
 
 from __future__ import annotations
 
-import re
+import json
 
-import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pairwatch.llm.texts import text_function
 
 PIECES = "pieces array<struct<piece int, start long, length int, ids binary>>"
 END_ID = 0
 
-_MOST_WORDS = 1 << 19  # words whose ids a task remembers
-_ODD_SPACE = re.compile(r" (?:\s|\Z)")
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Tokenizer files write a byte as its Latin-1 character if that is visible, and the others, in
+# order, as the characters from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {chr(b): b for b in _VISIBLE} | {
+    chr(0x100 + i): b for i, b in enumerate(sorted(set(range(0x100)) - set(_VISIBLE)))}
 
 
-class _Words(dict):
-    """Ids of a word with the space before it, as little-endian unsigned 32-bit numbers."""
+def read_encoding(path: str) -> dict:
+    """What ``tiktoken.Encoding`` needs of a byte-level BPE in the ``tokenizers`` JSON format.
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _MOST_WORDS:
-            self.clear()
-        self[word] = ids = self.ids(" " + word)
-        return ids
+    The ids of its vocabulary must follow the order of its merges.  tiktoken then gives the
+    same ids as the tokenizers library, several times faster.
+    """
+    with open(path, encoding="utf-8") as file:
+        definition = json.load(file)
+    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    ranks = {bytes(_BYTES[c] for c in token): i for token, i in definition["model"]["vocab"].items() if token not in special}
+    return {"name": path, "pat_str": _SPLIT, "mergeable_ranks": ranks, "special_tokens": special}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document.
 
-    A document is the ids of its whole text (null: empty) and an end id.  One longer than
-    ``capacity`` is cut; all its pieces but the first are full.  The tokenizer must be a
-    byte-level BPE that never joins a space to what comes before it.  So single spaces part a
-    text into words that can be looked up; other texts are encoded in one go.  Executors
-    need the tokenizer's file, whose content is sent along.
+    A document is the ids of its whole text (null: empty) and an end id, each written as a
+    little-endian unsigned 32-bit number.  One longer than ``capacity`` is cut; all its pieces
+    but the first are full.  Only the driver reads the tokenizer's file.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
+    parts = read_encoding(tokenizer_path)
 
     def make():
-        tokenizer = Tokenizer.from_str(definition)
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        words = _Words(tokenizer)
+        encoding = tiktoken.Encoding(**parts)
 
         def cut(data: bytes):
-            text = data.decode()
-            if _ODD_SPACE.search(text) or any(special in text for special in specials):
-                ids = words.ids(text)
-            else:
-                first, *rest = text.split(" ")
-                ids = words.ids(first) + b"".join(map(words.__getitem__, rest))
+            ids = encoding.encode_to_numpy(data.decode(), allowed_special="all").astype("<u4").tobytes()
             ids += END_ID.to_bytes(4, "little")
             total = len(ids) // 4
             bounds = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
