@@ -1,9 +1,11 @@
 """Tables maintained day by day: each UTC day of messages is merged into per-key state.
 
-A run processes the days in ascending order.  After each day it writes a new version
-of the state table (``state/day=<date>``) and then records that day as finished in
-``progress``; a stopped run resumes after the last finished day, and re-running a
-finished day is skipped, so it changes nothing.  Versions are never rewritten in place.
+A run processes days in ascending order and writes a version of the state after each.  A
+version is named by a digest of all messages up to its day.  So a later run finds the last
+day whose version still holds, whatever was added or taken away since: late records make
+it start again at the earliest day that they belong to, a stopped run goes on where it
+stopped, and without new records nothing is read but the messages' days.  Versions are never
+rewritten.
 
 Merging is a full outer join on the key between the state (one row per key) and the
 day's per-key aggregates (one row per key), so it has no skew whatever the key
@@ -14,7 +16,9 @@ joined to their key's first time through the skew-aware helper.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,45 +33,60 @@ from pairwatch.session import scratch_path
 Step = Callable[[DataFrame | None, DataFrame, dt.date], DataFrame]
 
 
-def _last_finished(spark: SparkSession, root: str) -> dt.date | None:
-    try:
-        row = spark.read.parquet(f"{root}/progress").agg(F.max("day")).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
+@dataclass(frozen=True)
+class Version:
+    """The state after ``day``, kept in a folder named for all messages up to that day."""
+
+    day: dt.date
+    name: str
 
+    def path(self, root: str) -> str:
+        return f"{root}/state/version={self.name}"
 
-def _state(spark: SparkSession, root: str, day: dt.date | None) -> DataFrame | None:
-    return None if day is None else spark.read.parquet(f"{root}/state/day={day.isoformat()}")
 
+def versions(msgs: DataFrame) -> list[Version]:
+    """The versions that belong to the days of ``msgs``, in order; a day's messages decide its digest."""
+    days = (msgs.groupBy(utc_day(F.col("ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*msgs.columns)).alias("mark")).orderBy("day").collect())
+    found, so_far = [], ""
+    for row in days:
+        so_far = hashlib.sha1(f"{so_far} {row.day} {row.n} {row.mark}".encode()).hexdigest()
+        found.append(Version(row.day, so_far))
+    return found
 
-def run_daily(spark: SparkSession, msgs: DataFrame, root: str, step: Step) -> DataFrame:
-    """Merge each day of ``msgs`` into the state under ``root`` with ``step``; return the final state.
+
+def _finished(spark: SparkSession, root: str) -> set[str]:
+    try:
+        return {row.name for row in spark.read.schema("name string").parquet(f"{root}/progress").collect()}
+    except AnalysisException:
+        return set()
+
+
+def run_daily(spark: SparkSession, msgs: DataFrame, root: str, step: Step) -> tuple[DataFrame, dt.date]:
+    """Merge the days of ``msgs`` into the state under ``root``; return the final state and its day.
 
     ``step(state, day_msgs, day)`` returns the new state (``state`` is None before the
-    first day).  The input is first staged once, partitioned by day, in a fresh
-    folder under the shared checkpoint directory, so each step reads only its own
-    day and a lost executor never recomputes the input's lineage; only the list of
-    days comes to the driver.
+    first day).  Only the days to be merged are staged, partitioned by day, in a fresh
+    folder under the shared checkpoint directory, so each step reads only its own day.
     """
-    staged_path = scratch_path(spark, "daily-input")
-    msgs.withColumn("_day", utc_day(F.col("ts"))).write.mode("overwrite").partitionBy("_day").parquet(staged_path)
-    schema = T.StructType([*msgs.schema.fields, T.StructField("_day", T.DateType())])
-    staged = spark.read.schema(schema).parquet(staged_path)
-    days = [r[0] for r in staged.select("_day").distinct().orderBy("_day").collect()]
-    done = _last_finished(spark, root)
-    state = _state(spark, root, done)
-    for day in days:
-        if done is not None and day <= done:
-            continue
-        day_msgs = staged.filter(F.col("_day") == F.lit(day)).drop("_day")
-        new_state = step(state, day_msgs, day)
-        new_state.write.mode("overwrite").parquet(f"{root}/state/day={day.isoformat()}")
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{root}/progress")
-        state = _state(spark, root, day)
-    if state is None:
+    wanted = versions(msgs)
+    if not wanted:
         raise ValueError("no messages to merge")
-    return state
+    done = _finished(spark, root)
+    known = max((i + 1 for i, version in enumerate(wanted) if version.name in done), default=0)
+    state = spark.read.parquet(wanted[known - 1].path(root)) if known else None
+    if known < len(wanted):
+        day = utc_day(F.col("ts"))
+        path = scratch_path(spark, "daily-input")
+        (msgs.withColumn("_day", day).where(F.col("_day") >= F.lit(wanted[known].day))
+         .write.partitionBy("_day").parquet(path))
+        staged = spark.read.schema(T.StructType([*msgs.schema.fields, T.StructField("_day", T.DateType())])).parquet(path)
+    for version in wanted[known:]:
+        day_msgs = staged.filter(F.col("_day") == F.lit(version.day)).drop("_day")
+        step(state, day_msgs, version.day).write.mode("overwrite").parquet(version.path(root))
+        spark.createDataFrame([(version.name,)], "name string").write.mode("append").parquet(f"{root}/progress")
+        state = spark.read.parquet(version.path(root))
+    return state, wanted[-1].day
 
 
 def count_step(state: DataFrame | None, day_msgs: DataFrame, day: dt.date) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +49,19 @@ def load_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_launches(spark, table_path(data_dir, "processor_launches"))
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return f"{output_dir(spark)}/{name}"
+def table_location(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps its table ``name`` for the input in ``data_dir``; inputs never share one."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/{name}/{tag}"
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace table ``name`` under the output folder with ``df`` and return the table read back.
+def write_table(df: DataFrame, name: str, data_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace table ``name`` of the input in ``data_dir`` with ``df`` and return the table read back.
 
     Reading back cuts the lineage: callers see exactly what was written.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
+    path = table_location(spark, name, data_dir)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,7 +10,7 @@ from pairwatch.plans.io import heavy_keys, load_messages, load_producer_log, wri
 
 def send_plan_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the sender logs into the plan table, write it, and return it."""
-    return write_table(sender.send_plans(load_producer_log(spark, data_dir)), "send_plans")
+    return write_table(sender.send_plans(load_producer_log(spark, data_dir)), "send_plans", data_dir)
 
 
 def plan_delay_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,24 +29,16 @@ def suggested_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.suggested_timeout(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
-def _state_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A state folder per job and input folder, so runs over different inputs never mix."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return table_location(spark, f"{name}/{tag}")
-
-
 def incremental_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each day's messages into the per-key count table; resume after the last finished day."""
-    root = _state_root(spark, "incremental_counts", data_dir)
-    state = incremental.run_daily(spark, load_messages(spark, data_dir), root, incremental.count_step)
+    """Merge new and late messages into the per-key count table, day by day."""
+    root = table_location(spark, "incremental_counts", data_dir)
+    state, _ = incremental.run_daily(spark, load_messages(spark, data_dir), root, incremental.count_step)
     return state.select("key", F.col("n").cast("long").alias("n"))
 
 
 def incremental_key_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day into the per-key verdict state; return the verdict table after the last day."""
-    root = _state_root(spark, "incremental_verdicts", data_dir)
-    msgs = load_messages(spark, data_dir)
+    root = table_location(spark, "incremental_verdicts", data_dir)
     step = incremental.verdict_step(heavy=heavy_keys(spark, data_dir))
-    state = incremental.run_daily(spark, msgs, root, step)
-    last_day = spark.read.parquet(f"{root}/progress").agg(F.max("day")).first()[0]
+    state, last_day = incremental.run_daily(spark, load_messages(spark, data_dir), root, step)
     return incremental.verdicts_at(state, incremental.end_of_day(last_day))

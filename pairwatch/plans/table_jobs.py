@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwatch.operators import generate, ingest
-from pairwatch.plans.io import heavy_keys, load_messages, load_records, table_location
-
-
-def _tagged(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return table_location(spark, f"{name}/{tag}")
+from pairwatch.plans.io import load_messages, load_records, table_location
 
 
 def topic_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,16 +13,16 @@ def topic_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loading is idempotent: running the job again over the same dump adds nothing.
     """
-    path = _tagged(spark, "record_table", data_dir)
+    path = table_location(spark, "record_table", data_dir)
     ingest.upsert_records(spark, path, load_records(spark, data_dir))
     return ingest.read_record_table(spark, path)
 
 
 def export_messages_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages grouped by key into folders and return what was written."""
-    path = _tagged(spark, "messages_by_key", data_dir)
+    path = table_location(spark, "messages_by_key", data_dir)
     msgs = load_messages(spark, data_dir, with_value=True)
-    return ingest.export_by_key(msgs, path, heavy=heavy_keys(spark, data_dir))
+    return ingest.export_by_key(msgs, path)
 
 
 def inject_loss(spark: SparkSession, data_dir: str, probability: float = generate.DEFAULT_LOSS,

@@ -26,13 +26,13 @@ def key_verdict_batch(spark: SparkSession, data_dir: str,
     """Write the per-key verdict table for ``as_of`` (replacing an earlier one) and return it."""
     table = verdicts.key_verdicts(load_messages(spark, data_dir), as_of=as_of,
                                   heavy=heavy_keys(spark, data_dir))
-    return write_table(table, f"key_verdicts/as_of={_as_of_label(as_of)}")
+    return write_table(table, f"key_verdicts/as_of={_as_of_label(as_of)}", data_dir)
 
 
 def missing_followup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert query over finished input; writes the alert table."""
     return write_table(verdicts.missing_followup_alerts(
-        load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir)), "alerts")
+        load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir)), "alerts", data_dir)
 
 
 def completed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def tracked_counts(spark: SparkSession, data_dir: str,
     """The tracking table at ``as_of``, written as a table keyed by key."""
     table = verdicts.tracked_counts(load_messages(spark, data_dir), as_of=as_of,
                                     heavy=heavy_keys(spark, data_dir))
-    return write_table(table, f"tracked_counts/as_of={_as_of_label(as_of)}")
+    return write_table(table, f"tracked_counts/as_of={_as_of_label(as_of)}", data_dir)
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def top_keys_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def processor_activity_log(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """The processor's console lines as a table (written), optionally also shown on the console."""
     log = activity.processor_activity_log(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
-    table = write_table(log, "processor_activity_log")
+    table = write_table(log, "processor_activity_log", data_dir)
     if show:
         table.orderBy("at", "kind", "key").show(truncate=False)
     return table
