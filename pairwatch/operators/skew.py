@@ -4,22 +4,18 @@ A topic can carry a stuck sender that repeats one key all month, so a plain
 ``Window.partitionBy("key")`` or a shuffle join on ``key`` would put that key's rows in
 a single task.  The helpers here split such *heavy* groups off:
 
-- ``detect_heavy_groups`` finds the groups above a row threshold, the ``max_groups``
-  heaviest at most, with one aggregation (map-side partial counts) and collects that
-  bounded list.  A group left out by the cap is smaller than each of ``max_groups``
-  others, so it holds at most ``1/max_groups`` of all rows.  Counting raw records
-  (before de-duplication) only over-counts, which is safe: a group wrongly taken as
-  heavy is still computed exactly.
+- ``detect_heavy_groups`` finds the groups above a row threshold.  A frequent-items
+  sketch proposes a few candidates, and only those are counted, so the other groups are
+  never shuffled.  Counting raw records (before de-duplication) only over-counts, which is
+  safe: a group wrongly taken as heavy is still computed exactly.
 - ``attach_group_facts`` joins one-row-per-group facts onto rows: light groups through
   an ordinary join, heavy groups through a broadcast of their (bounded) facts, so
   heavy rows are never shuffled by group.
-- ``ordered_rank`` numbers each group's rows in order: light groups with a window,
-  heavy groups by cutting each into ordered buckets at approximate quantiles of the
-  first order column, numbering rows within a bucket and adding the sizes of the
-  earlier buckets.  The numbering is exact; only the bucket sizes are approximate,
-  and the bucket count is chosen so a bucket holds about ``min_rows`` rows.  The
-  per-bucket tables are broadcast when heavy groups times buckets is at most
-  ``MAX_BROADCAST_BUCKETS``, and joined by (group, bucket) otherwise.
+- ``ordered_rank`` numbers each group's rows in order: light groups with a window, heavy
+  groups by cutting all their rows into sorted parts of about ``min_rows`` rows, numbering
+  rows within a part and adding the sizes of the group's earlier parts.  Parts are cut by
+  the whole order, so a single time shared by many rows is divided as well.  They are
+  written before they are counted, so counts and positions see the same parts.
 
 When no group is heavy, both helpers produce the plain plan.
 """
@@ -33,13 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairwatch.session import heavy_settings
+from pairwatch.session import heavy_rows, scratch_path
 
 _HOT = "_hot_group"
-MAX_BUCKETS = 1024
-# Most (heavy group, bucket) rows for the bucket tables of ``ordered_rank`` to be
-# broadcast; beyond it they are joined by a shuffle on (group, bucket).
-MAX_BROADCAST_BUCKETS = 200_000
+# The least share of all rows that makes a group heavy, so there are 10,000 of them at most.
+LEAST_SHARE = 1e-4
 
 
 class HeavyGroups:
@@ -59,24 +53,24 @@ class HeavyGroups:
         values = [tuple(r[:len(self.cols)]) for r in self.rows]
         return spark.createDataFrame(values, self.schema).withColumn(_HOT, F.lit(True))
 
-    def buckets(self) -> int:
-        """Ordered buckets per heavy group so that one bucket holds about ``min_rows`` rows."""
-        largest = max(r[-1] for r in self.rows)
-        return int(min(MAX_BUCKETS, max(2, math.ceil(largest / max(1, self.min_rows)))))
+    def parts(self) -> int:
+        """Parts to cut the groups' rows into, for about ``min_rows`` rows each."""
+        return max(2, math.ceil(sum(r[-1] for r in self.rows) / max(1, self.min_rows)))
 
 
-def detect_heavy_groups(rows: DataFrame, group_cols: Sequence[str], min_rows: int | None = None,
-                        max_groups: int | None = None) -> HeavyGroups:
-    """The groups of ``rows`` with more than ``min_rows`` rows, the heaviest ``max_groups`` at most."""
-    d_rows, d_max = heavy_settings(rows.sparkSession)
-    min_rows = d_rows if min_rows is None else min_rows
-    max_groups = d_max if max_groups is None else max_groups
+def detect_heavy_groups(rows: DataFrame, group_cols: Sequence[str], min_rows: int | None = None) -> HeavyGroups:
+    """The groups of ``rows`` with more than ``min_rows`` rows and ``LEAST_SHARE`` of all rows."""
+    min_rows = heavy_rows(rows.sparkSession) if min_rows is None else min_rows
     group_cols = list(group_cols)
-    found = (rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > F.lit(min_rows))
-             .orderBy(F.col("_n").desc(), *group_cols)
-             .limit(max_groups).collect())
     schema = T.StructType([rows.schema[c] for c in group_cols])
+    total = rows.count()
+    if total <= min_rows:
+        return HeavyGroups(group_cols, schema, [], min_rows)
+    least = max(min_rows, total * LEAST_SHARE)
+    candidates = rows.stat.freqItems(group_cols, least / total).first()
+    for column, values in zip(group_cols, candidates, strict=True):
+        rows = rows.where(F.col(column).isin(list(values)))
+    found = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(least)).collect()
     return HeavyGroups(group_cols, schema, [tuple(r) for r in found], min_rows)
 
 
@@ -132,27 +126,18 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     hot = tagged.filter(F.col(_HOT)).drop(_HOT)
     if drop_copies:
         hot = hot.distinct()
-    buckets = heavy.buckets()
-    small = len(heavy.rows) * buckets <= MAX_BROADCAST_BUCKETS
-
-    def bucket_table(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = bucket_table(hot.groupBy(*group_cols).agg(
-        F.percentile_approx(lead, fractions, 10 * buckets).alias("_bounds"),
-        F.min(lead).alias("_first")))
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(lead)))
-    placed = hot.join(bounds, group_cols).withColumn("_bucket", bucket).drop("_bounds")
-    sizes = placed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
-    in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
-    hot_ranked = (placed.withColumn("_local", F.row_number().over(in_bucket))
-                  .join(bucket_table(offsets), [*group_cols, "_bucket"])
+    path = scratch_path(rows.sparkSession, "ordered-parts")
+    cut = hot.repartitionByRange(heavy.parts(), *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
+    cut.write.parquet(path)
+    placed = rows.sparkSession.read.schema(cut.schema).parquet(path)
+    sizes = placed.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_size"), F.min(lead).alias("_least"))
+    before = by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           F.min("_least").over(by_group).alias("_first"))
+    in_part = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols)
+    hot_ranked = (placed.withColumn("_local", F.row_number().over(in_part))
+                  .join(offsets, [*group_cols, "_part"])
                   .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("long")))
     if first_col:
         hot_ranked = hot_ranked.withColumnRenamed("_first", first_col)
-    hot_ranked = hot_ranked.drop("_local", "_offset", "_bucket", "_first")
-    return light.unionByName(hot_ranked)
+    return light.unionByName(hot_ranked.drop("_local", "_offset", "_part", "_first"))

@@ -24,7 +24,6 @@ BASE_CONF = {
 
 OUTPUT_DIR_CONF = "pairwatch.outputDir"
 HEAVY_ROWS_CONF = "pairwatch.heavyKeyRows"
-HEAVY_MAX_CONF = "pairwatch.heavyKeyMax"
 
 
 def build_session(app_name: str = "pairwatch", master: str | None = None,
@@ -49,14 +48,15 @@ def apply_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set by the deployment to shared storage.  It is only
-    defaulted here when nothing is configured (local runs and tests).
+    On a cluster the deployment must set it to shared storage.  Only a local session may leave
+    it unset; its folder then lies under the warehouse folder.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""),
-                                  "_checkpoints")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -78,8 +78,6 @@ def output_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def heavy_settings(spark: SparkSession) -> tuple[int, int]:
-    """(rows above which a key counts as heavy, most heavy keys handled apart)."""
-    rows = int(spark.conf.get(HEAVY_ROWS_CONF, "1000000"))
-    most = int(spark.conf.get(HEAVY_MAX_CONF, "10000"))
-    return rows, most
+def heavy_rows(spark: SparkSession) -> int:
+    """Rows above which a key counts as heavy and is handled apart."""
+    return int(spark.conf.get(HEAVY_ROWS_CONF, "1000000"))

@@ -1,14 +1,16 @@
 """The heavy-key paths give the same answers as the plain ones.
 
 With a low threshold, the stuck sender's key (and other busy keys) take the
-broadcast-facts and bucketed-rank paths; results must not change.
+broadcast-facts and sorted-parts paths; results must not change.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
+from pairwatch.operators import skew
 from pairwatch.plans import verdict_jobs
 from pairwatch.plans.sql import reference_sql
-from pairwatch.session import HEAVY_MAX_CONF, HEAVY_ROWS_CONF
+from pairwatch.session import HEAVY_ROWS_CONF
 from tests.compare import assert_same
 
 JOBS = ["count_changelog", "key_verdict_batch", "late_messages", "message_roles",
@@ -19,10 +21,8 @@ JOBS = ["count_changelog", "key_verdict_batch", "late_messages", "message_roles"
 @pytest.fixture()
 def low_heavy_threshold(spark):
     spark.conf.set(HEAVY_ROWS_CONF, "3")
-    spark.conf.set(HEAVY_MAX_CONF, "50")
     yield
-    for k in (HEAVY_ROWS_CONF, HEAVY_MAX_CONF):
-        spark.conf.unset(k)
+    spark.conf.unset(HEAVY_ROWS_CONF)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -30,9 +30,18 @@ def test_heavy_path_matches_sql(spark, odd, low_heavy_threshold, name):
     assert_same(getattr(verdict_jobs, name)(spark, odd), reference_sql(name), odd)
 
 
-@pytest.mark.parametrize("name", ["count_changelog", "message_roles", "late_messages"])
-def test_heavy_rank_with_joined_bucket_tables(spark, odd, low_heavy_threshold, monkeypatch, name):
-    from pairwatch.operators import skew
-
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BUCKETS", 0)
-    assert_same(getattr(verdict_jobs, name)(spark, odd), reference_sql(name), odd)
+@pytest.mark.parametrize("spread_s", [0, 30 * 86400])
+def test_heavy_rows_at_one_time_or_over_a_month_are_numbered(spark, spread_s):
+    """A key with all rows at one timestamp is cut into parts like one spread over a month."""
+    n = 5000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 50 == 0, F.concat(F.lit("k"), F.col("id"))).otherwise(F.lit("hot")).alias("key"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.floor(F.col("id") * 7919 % n * spread_s / n)).alias("ts"),
+        (F.col("id") % 4).cast("int").alias("partition_id"), F.col("id").alias("record_offset"))
+    heavy = skew.detect_heavy_groups(rows, ["key"], min_rows=300)
+    assert [r[0] for r in heavy.rows] == ["hot"] and heavy.parts() == 17
+    order = ["ts", "partition_id", "record_offset"]
+    found = skew.ordered_rank(rows.union(rows), ["key"], order, first_col="first", heavy=heavy, drop_copies=True).collect()
+    hot = sorted((r for r in found if r.key == "hot"), key=lambda r: tuple(r[c] for c in order))
+    assert [r.n for r in hot] == list(range(1, 4901)) and {r.first for r in hot} == {hot[0].ts}
+    assert len(found) == n and all(r.n == 1 for r in found if r.key != "hot")
