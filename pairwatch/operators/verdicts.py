@@ -221,3 +221,19 @@ def timeout_sensitivity(msgs: DataFrame, timeouts_s: Sequence[int],
     stack = ", ".join(f"{int(t)}, a{i}" for i, t in enumerate(timeouts_s))
     return totals.selectExpr(f"stack({len(timeouts_s)}, {stack}) AS (timeout_s, n_alert)", "keys").select(
         F.col("timeout_s").cast("int"), F.col("n_alert"), (F.col("keys") - F.col("n_alert")).alias("n_complete"))
+
+
+def resend_masked_losses(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                         heavy: HeavyGroups | None = None) -> DataFrame:
+    """Complete keys whose messages by the deadline are all the same one, sent again.
+
+    The verdict only counts messages, so a resent first message hides that the second one
+    was lost.  ``msgs`` need their ``value``; values that differ in any byte are different
+    messages.  Columns: key, first_ts, deadline, n_due, value.
+    """
+    m = msgs.select("key", "ts", "partition_id", "record_offset", "value")
+    first = first_messages(m, ["key"], timeout_s, False).select("key", "first_ts", "deadline")
+    due = attach_group_facts(m.select("key", "ts", "value"), first, ["key"], heavy).where("ts <= deadline")
+    return (due.groupBy("key", "first_ts", "deadline")
+            .agg(F.count(F.lit(1)).alias("n_due"), F.min("value").alias("value"), F.max("value").alias("_other"))
+            .where("n_due > 1 AND value = _other").drop("_other"))

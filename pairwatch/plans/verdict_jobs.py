@@ -75,6 +75,11 @@ def late_followup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.late_followup_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
+def resend_masked_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys judged complete only because one message was sent repeatedly."""
+    return verdicts.resend_masked_losses(load_messages(spark, data_dir, with_value=True), heavy=heavy_keys(spark, data_dir))
+
+
 def revived_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.revived_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
