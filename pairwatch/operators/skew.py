@@ -74,6 +74,12 @@ def detect_heavy_groups(rows: DataFrame, group_cols: Sequence[str], min_rows: in
     return HeavyGroups(group_cols, schema, [tuple(r) for r in found], min_rows)
 
 
+def split_heavy(rows: DataFrame, group_cols: Sequence[str], heavy: HeavyGroups) -> tuple[DataFrame, DataFrame]:
+    """The rows of all other groups, and the rows of the heavy ones."""
+    tagged = rows.join(F.broadcast(heavy.frame(rows.sparkSession)), list(group_cols), "left")
+    return tagged.filter(F.col(_HOT).isNull()).drop(_HOT), tagged.filter(F.col(_HOT)).drop(_HOT)
+
+
 def attach_group_facts(rows: DataFrame, facts: DataFrame, group_cols: Sequence[str],
                        heavy: HeavyGroups | None = None) -> DataFrame:
     """Inner-join ``facts`` (one row per group) onto ``rows``, heavy groups by broadcast."""
@@ -82,12 +88,9 @@ def attach_group_facts(rows: DataFrame, facts: DataFrame, group_cols: Sequence[s
         heavy = detect_heavy_groups(rows, group_cols)
     if not heavy:
         return rows.join(facts, group_cols)
-    hot_ids = F.broadcast(heavy.frame(rows.sparkSession))
-    tagged = rows.join(hot_ids, group_cols, "left")
-    light = tagged.filter(F.col(_HOT).isNull()).drop(_HOT).join(facts, group_cols)
-    hot_facts = F.broadcast(facts.join(hot_ids, group_cols).drop(_HOT))
-    hot = tagged.filter(F.col(_HOT)).drop(_HOT).join(hot_facts, group_cols)
-    return light.unionByName(hot)
+    light, hot = split_heavy(rows, group_cols, heavy)
+    hot_facts = facts.join(F.broadcast(heavy.frame(rows.sparkSession)), group_cols).drop(_HOT)
+    return light.join(facts, group_cols).unionByName(hot.join(F.broadcast(hot_facts), group_cols))
 
 
 def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -121,9 +124,8 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     if not heavy:
         return plain(rows)
 
-    tagged = rows.join(F.broadcast(heavy.frame(rows.sparkSession)), group_cols, "left")
-    light = plain(tagged.filter(F.col(_HOT).isNull()).drop(_HOT))
-    hot = tagged.filter(F.col(_HOT)).drop(_HOT)
+    others, hot = split_heavy(rows, group_cols, heavy)
+    light = plain(others)
     if drop_copies:
         hot = hot.distinct()
     path = scratch_path(rows.sparkSession, "ordered-parts")

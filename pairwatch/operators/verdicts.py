@@ -11,8 +11,8 @@ Rules, for messages with ``ts <= as_of`` (``as_of=None``: the input is finished)
 - a key stays *tracked* (in the processor's tracking table) unless it is complete
   and nothing came after its deadline.
 
-``key_facts`` computes everything per key with two aggregations and one skew-aware
-join (see ``skew``); every verdict query is a projection of it.
+``key_facts`` computes everything per key after a single shuffle by key, heavy keys apart
+(see ``skew``); every verdict query is a projection of it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pairwatch import DEFAULT_TIMEOUT_SECONDS
 from pairwatch.functions.timecols import plus_seconds, seconds_between, ts_literal
-from pairwatch.operators.skew import HeavyGroups, attach_group_facts, detect_heavy_groups, ordered_rank
+from pairwatch.operators.skew import HeavyGroups, attach_group_facts, detect_heavy_groups, ordered_rank, split_heavy
 
 AsOf = dt.datetime | str | None
 
@@ -75,23 +75,34 @@ def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of
 
     ``second_ts`` is the time of the group's second message in (ts, partition,
     offset) order: ``first_ts`` itself when two messages share the first time, else
-    the earliest later time.  Messages are distinct records, so this needs no
-    record identity.
+    the earliest later time.
+
+    ``msgs`` may hold copies of a record.  Rows are shuffled by group once; dropping
+    copies, the first times, joining them and the final counts all use that partitioning.
+    Heavy groups are never brought together: their copies go in a shuffle over all columns
+    and their few facts are broadcast.
     """
     group_cols = list(group_cols)
     m = counted(msgs, as_of).select(*group_cols, "ts", "partition_id", "record_offset")
-    first = first_messages(m, group_cols, timeout_s, with_first_record)
+    heavy = detect_heavy_groups(m, group_cols) if heavy is None else heavy
     carried = ["first_ts", "deadline", "n_total", "last_ts"]
     if with_first_record:
         carried += ["first_partition", "first_offset"]
-    rows = attach_group_facts(m.select(*group_cols, "ts"), first, group_cols, heavy)
-    facts = rows.groupBy(*group_cols).agg(
-        *[F.any_value(c).alias(c) for c in carried],
-        F.count_if(F.col("ts") <= F.col("deadline")).alias("n_due"),
-        F.count_if(F.col("ts") == F.col("first_ts")).alias("_n_at_first"),
-        F.min(F.when(F.col("ts") > F.col("first_ts"), F.col("ts"))).alias("_after_first"),
-        F.min(F.when(F.col("ts") > F.col("deadline"), F.col("ts"))).alias("first_late_ts"),
-    )
+
+    def facts_of(rows: DataFrame, broadcast: bool) -> DataFrame:
+        first = first_messages(rows, group_cols, timeout_s, with_first_record)
+        joined = rows.select(*group_cols, "ts").join(F.broadcast(first) if broadcast else first, group_cols)
+        return joined.groupBy(*group_cols).agg(
+            *[F.any_value(c).alias(c) for c in carried],
+            F.count_if(F.col("ts") <= F.col("deadline")).alias("n_due"),
+            F.count_if(F.col("ts") == F.col("first_ts")).alias("_n_at_first"),
+            F.min(F.when(F.col("ts") > F.col("first_ts"), F.col("ts"))).alias("_after_first"),
+            F.min(F.when(F.col("ts") > F.col("deadline"), F.col("ts"))).alias("first_late_ts"))
+
+    light, hot = split_heavy(m, group_cols, heavy) if heavy else (m, None)
+    facts = facts_of(light.repartition(*group_cols).distinct(), broadcast=False)
+    if hot is not None:
+        facts = facts.unionByName(facts_of(hot.distinct(), broadcast=True))
     second = F.when(F.col("_n_at_first") >= 2, F.col("first_ts")).otherwise(F.col("_after_first"))
     status = status_col(F.col("deadline"), F.col("n_due"), as_of)
     return (facts

@@ -24,7 +24,7 @@ def _as_of_label(as_of: dt.datetime | str | None) -> str:
 def key_verdict_batch(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Write the per-key verdict table for ``as_of`` (replacing an earlier one) and return it."""
-    table = verdicts.key_verdicts(load_messages(spark, data_dir), as_of=as_of,
+    table = verdicts.key_verdicts(load_message_rows(spark, data_dir), as_of=as_of,
                                   heavy=heavy_keys(spark, data_dir))
     return write_table(table, f"key_verdicts/as_of={_as_of_label(as_of)}", data_dir)
 
@@ -32,11 +32,11 @@ def key_verdict_batch(spark: SparkSession, data_dir: str,
 def missing_followup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert query over finished input; writes the alert table."""
     return write_table(verdicts.missing_followup_alerts(
-        load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir)), "alerts", data_dir)
+        load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir)), "alerts", data_dir)
 
 
 def completed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.completed_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return verdicts.completed_keys(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def last_first_sighting(msgs: DataFrame) -> dt.datetime:
@@ -47,7 +47,7 @@ def last_first_sighting(msgs: DataFrame) -> dt.datetime:
 def pending_deadlines(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Keys awaiting their verdict at ``as_of`` (default: when the last new key appeared)."""
-    msgs = load_messages(spark, data_dir)
+    msgs = load_message_rows(spark, data_dir)
     if as_of is None:
         as_of = last_first_sighting(msgs)
     return verdicts.pending_deadlines(msgs, as_of, heavy=heavy_keys(spark, data_dir))
@@ -56,7 +56,7 @@ def pending_deadlines(spark: SparkSession, data_dir: str,
 def tracked_counts(spark: SparkSession, data_dir: str,
                    as_of: dt.datetime | str | None = None) -> DataFrame:
     """The tracking table at ``as_of``, written as a table keyed by key."""
-    table = verdicts.tracked_counts(load_messages(spark, data_dir), as_of=as_of,
+    table = verdicts.tracked_counts(load_message_rows(spark, data_dir), as_of=as_of,
                                     heavy=heavy_keys(spark, data_dir))
     return write_table(table, f"tracked_counts/as_of={_as_of_label(as_of)}", data_dir)
 
@@ -67,12 +67,12 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_summary(spark: SparkSession, data_dir: str,
                     as_of: dt.datetime | str | None = None) -> DataFrame:
-    return verdicts.verdict_summary(load_messages(spark, data_dir), as_of=as_of,
+    return verdicts.verdict_summary(load_message_rows(spark, data_dir), as_of=as_of,
                                     heavy=heavy_keys(spark, data_dir))
 
 
 def late_followup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.late_followup_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return verdicts.late_followup_keys(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def resend_masked_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def resend_masked_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revived_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.revived_keys(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return verdicts.revived_keys(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir))
 
 
 def message_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A daily health report over finished input; each key counts on the day it first appeared.
     """
-    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    facts = verdicts.key_facts(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir))
     return (facts.groupBy(utc_day(F.col("first_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_keys"), F.sum("n_total").alias("n_messages"),
                  F.count_if(F.col("status") == "alert").alias("n_alerts"),
@@ -104,7 +104,7 @@ def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decided keys and alerts per UTC hour of the deadline."""
-    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    facts = verdicts.key_facts(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir))
     return (facts.groupBy(utc_hour(F.col("deadline")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_decided"),
                  F.count_if(F.col("status") == "alert").alias("n_alerts"))
@@ -113,7 +113,7 @@ def alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and alerts per topic partition, a key belonging to its first message's partition."""
-    facts = verdicts.key_facts(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir),
+    facts = verdicts.key_facts(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir),
                                with_first_record=True)
     return (facts.groupBy(F.col("first_partition").alias("partition_id"))
             .agg(F.count(F.lit(1)).alias("n_keys"),
