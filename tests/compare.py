@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("topic_records", "producer_log", "processor_launches")
+TABLES = ("topic_records", "record_arrivals", "producer_log", "processor_launches")
 
 
 def _norm(v):
