@@ -21,10 +21,14 @@ per message comes out of this one processor as typed events:
 By default a decided key is remembered for ever, as the original processor did:
 its next message is late, never the start of a new timeline.  With ``retention_s``
 a decided key is forgotten once the watermark passes its deadline plus the
-retention, which bounds the state of a long-running job; a message after that
-starts a new timeline with its own deadline and verdict.  Each timeline carries
+retention, which bounds the state of a long-running job; a message later than that
+starts a new timeline with its own deadline and verdict, wherever micro-batches
+begin and end.  Each timeline carries
 ``born_us``, the time of the message that started it, so the tracking table can
 order a key's rows across timelines.
+
+A new job can start from state computed over history (see ``bootstrap``) instead of
+reading all of it again.
 """
 
 from __future__ import annotations
@@ -45,6 +49,7 @@ SUMMARY_SCHEMA = (
     "min_seen_us long, status string, version long, born_us long"
 )
 PENDING_SCHEMA = "ts_us long, partition_id int, record_offset long"
+_SUMMARY = [field.split()[0] for field in SUMMARY_SCHEMA.split(", ")]
 _COLUMNS = ["kind", "key", "partition_id", "record_offset", "ts_us", "first_us", "second_us",
             "deadline_us", "n", "n_due", "n_total", "status", "deleted", "version", "born_us"]
 
@@ -80,19 +85,31 @@ class KeyTimelineProcessor(StatefulProcessor):
         self.summary = handle.getValueState("summary", SUMMARY_SCHEMA)
         self.pending = handle.getListState("pending", PENDING_SCHEMA)
 
+    @staticmethod
+    def _fresh() -> dict:
+        return dict.fromkeys(_SUMMARY) | {"n_final": 0, "n_due": 0, "n_seen": 0, "version": 0}
+
     def _load(self) -> dict:
-        if self.summary.exists():
-            (first, second, deadline, n_final, n_due, n_seen, min_seen, status, version,
-             born) = self.summary.get()
-            return dict(first_us=first, second_us=second, deadline_us=deadline, n_final=n_final,
-                        n_due=n_due, n_seen=n_seen, min_seen_us=min_seen, status=status, version=version,
-                        born_us=born)
-        return dict(first_us=None, second_us=None, deadline_us=None, n_final=0, n_due=0, n_seen=0,
-                    min_seen_us=None, status=None, version=0, born_us=None)
+        return dict(zip(_SUMMARY, self.summary.get(), strict=True)) if self.summary.exists() else self._fresh()
 
     def _save(self, s: dict) -> None:
-        self.summary.update((s["first_us"], s["second_us"], s["deadline_us"], s["n_final"], s["n_due"],
-                             s["n_seen"], s["min_seen_us"], s["status"], s["version"], s["born_us"]))
+        self.summary.update(tuple(s[name] for name in _SUMMARY))
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
+        """Take over one key from history: its summary, and its messages so far if it is undecided."""
+        row = initialState.iloc[0]
+        s = self._fresh()
+        for name in _SUMMARY:
+            if name in row and not pd.isna(row[name]):
+                s[name] = row[name] if name == "status" else int(row[name])
+        self._save(s)
+        held = [(int(t), int(p), int(o)) for t, p, o in
+                zip(row["held_ts_us"], row["held_partition_id"], row["held_record_offset"], strict=True)]
+        if held:
+            self.pending.appendList(held)
+            self.handle.registerTimer(min(held)[0] // 1000 + 1)
+        elif self.retention_us is not None:
+            self.handle.registerTimer((s["deadline_us"] + self.retention_us) // 1000 + 1)
 
     def _track(self, key: str, s: dict, forget: bool = False) -> dict:
         """The key's tracking-table row after a change: complete keys with nothing late leave
@@ -140,6 +157,9 @@ class KeyTimelineProcessor(StatefulProcessor):
         keep = [m for m in held if m[0] >= watermark_us]
         for ts_us, part, offset in final:
             self._decide(key, s, watermark_us, before_us=ts_us, events=events)
+            if self._outlived(s, ts_us):
+                s = self._fresh() | {"n_seen": s["n_seen"] - s["n_final"], "min_seen_us": ts_us, "born_us": ts_us}
+                events.append(self._track(key, s))
             s["n_final"] += 1
             if s["n_final"] == 1:
                 s["first_us"] = ts_us
@@ -160,8 +180,7 @@ class KeyTimelineProcessor(StatefulProcessor):
                 self.pending.clear()
         if keep:
             self.handle.registerTimer(keep[0][0] // 1000 + 1)
-        if (self.retention_us is not None and s["status"] is not None and not keep
-                and watermark_us > s["deadline_us"] + self.retention_us):
+        if not keep and self._outlived(s, watermark_us):
             events.append(self._track(key, s, forget=True))
             self.summary.clear()
             self.pending.clear()
@@ -169,6 +188,11 @@ class KeyTimelineProcessor(StatefulProcessor):
         self._save(s)
         return iter([_frame(events)]) if events else iter([])
 
+    def _outlived(self, s: dict, now_us: int) -> bool:
+        """Whether a decided key's retention has passed."""
+        return (self.retention_us is not None and s["status"] is not None
+                and now_us > s["deadline_us"] + self.retention_us)
+
     def _decide(self, key: str, s: dict, watermark_us: int, before_us: int | None, events: list) -> None:
         """Emit the verdict once every message up to the deadline is final."""
         if s["status"] is not None or s["deadline_us"] is None:
