@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pairwatch.functions.timecols import to_utc_micros, utc_day, utc_hour
 from pairwatch.operators import activity, counts, verdicts
-from pairwatch.plans.io import heavy_keys, load_message_rows, load_messages, write_table
+from pairwatch.plans.io import heavy_keys, load_message_rows, load_messages, table_location, write_table
+from pairwatch.streaming.sinks import KeyedLog
 
 
 def _as_of_label(as_of: dt.datetime | str | None) -> str:
@@ -55,10 +56,10 @@ def pending_deadlines(spark: SparkSession, data_dir: str,
 
 def tracked_counts(spark: SparkSession, data_dir: str,
                    as_of: dt.datetime | str | None = None) -> DataFrame:
-    """The tracking table at ``as_of``, written as a table keyed by key."""
+    """Bring the tracking table, which is keyed by key, to its state at ``as_of`` and return it."""
     table = verdicts.tracked_counts(load_message_rows(spark, data_dir), as_of=as_of,
                                     heavy=heavy_keys(spark, data_dir))
-    return write_table(table, f"tracked_counts/as_of={_as_of_label(as_of)}", data_dir)
+    return KeyedLog(table_location(spark, "tracked_counts", data_dir), ["key"], [], "deleted").replace_rows(table)
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

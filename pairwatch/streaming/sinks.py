@@ -1,4 +1,4 @@
-"""Keyed tables maintained from a stream.
+"""Keyed tables maintained from a stream or by repeated batch runs.
 
 A keyed table is kept as an append-only log of row versions: each micro-batch writes
 its upserts and deletes into its own ``batch=<id>`` folder, replacing that folder if
@@ -10,6 +10,7 @@ per task.  ``compact`` folds the log into a snapshot when it grows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,28 @@ class KeyedLog:
             out = out.filter(~F.coalesce(F.col(self.deleted_col), F.lit(False)))
         return out
 
+    def replace_rows(self, rows: DataFrame) -> DataFrame:
+        """Bring the table to ``rows`` (one per key) by a batch of its own, and return it.
+
+        Only rows that are new, changed or gone are written, so ``deleted_col`` must be set.
+        """
+        spark = rows.sparkSession
+        values = [c for c in rows.columns if c not in self.key_cols]
+        current = self.read(spark)
+        if current is None:
+            self.write_batch(rows.withColumn(self.deleted_col, F.lit(False)), 0)
+        else:
+            new = rows.select(*self.key_cols, F.struct(*values).alias("_new"))
+            old = current.select(*self.key_cols, F.struct(*values).alias("_old"))
+            changes = (new.join(old, self.key_cols, "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old")))
+                       .select(*self.key_cols, F.coalesce("_new", "_old").alias("_v"),
+                               F.col("_new").isNull().alias(self.deleted_col))
+                       .select(*self.key_cols, "_v.*", self.deleted_col))
+            # Rows can't tell the last batch, as it may have none; a batch being read must not be written over.
+            files = spark.read.parquet(f"{self.path}/log").inputFiles()
+            self.write_batch(changes, 1 + max(int(re.search(r"/batch=(\d+)/", file)[1]) for file in files))
+        return self.read(spark).select(*rows.columns)
+
     def compact(self, spark: SparkSession, snapshot_path: str) -> None:
         """Write the current table to ``snapshot_path`` (the log itself is left as it is)."""
         current = self.read(spark)

@@ -38,3 +38,25 @@ def test_compact_writes_the_current_table(spark, tmp_path):
     log.compact(spark, snapshot)
     got = sorted(tuple(r) for r in spark.read.parquet(snapshot).select("key", "n").collect())
     assert got == [("a", 4), ("b", 3)]
+
+
+def test_replacing_rows_writes_only_changes(spark, tmp_path):
+    log = KeyedLog(str(tmp_path / "t"), ["key"], [], "deleted")
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "key string, n long, status string")
+
+    def written(batch):
+        return sorted((r.key, r.deleted) for r in spark.read.parquet(f"{log.path}/log/batch={batch}").collect())
+
+    first = log.replace_rows(rows(("a", 1, "alert"), ("b", 2, None), ("c", 3, "pending")))
+    assert first.count() == 3
+    want = [("a", 1, "alert"), ("b", 5, None), ("d", 1, "alert")]
+    assert sorted(map(tuple, log.replace_rows(rows(*want)).collect())) == want
+    assert written(1) == [("b", False), ("c", True), ("d", False)]
+    assert sorted(map(tuple, log.replace_rows(rows(*want)).collect())) == want
+    assert written(2) == []
+    back = [("c", 3, "pending")]
+    assert sorted(map(tuple, log.replace_rows(rows(*back)).collect())) == back
+    assert log.replace_rows(rows()).count() == 0
+    assert sorted(map(tuple, log.replace_rows(rows(*back)).collect())) == back
