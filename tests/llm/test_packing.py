@@ -27,6 +27,14 @@ def test_pieces_hold_the_ids_of_whole_texts(odd_docs, odd_texts):
         assert all(p[2] == 64 for p in pieces[1:]) and pieces[0][2] <= 64
 
 
+def test_a_text_with_millions_of_spaces_is_encoded(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    docs = spark.createDataFrame([(0, text), (1, "a b")], "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_pieces(docs, TOKENIZER, 1 << 22).collect()}
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate([text, "a b"])}
+
+
 def check(placed, capacity: int) -> int:
     """Sequences used, after checking that pieces fill each from its start without gaps."""
     sequences = defaultdict(list)
