@@ -7,6 +7,7 @@ asking what each of its rules removes, only combines bits and never reads a text
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
@@ -17,14 +18,25 @@ from pyspark.sql import functions as F
 from pairwatch.llm.texts import by_document, text_function
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
-            "n_repeat_words long, n_letters long, n_capitals long")
+            "n_repeat_words long, n_letters long, n_capitals long, n_unspaced_words long, unspaced_chars long")
+
+
+def _few_words(m) -> Column:
+    # Two characters stand for a word in scripts that put no spaces between words.
+    return (m.n_words < 50) & (2 * (m.n_words - m.n_unspaced_words) + m.unspaced_chars < 100)
+
+
+def _word_length(m) -> Column:
+    words, chars = m.n_words - m.n_unspaced_words, m.word_chars - m.unspaced_chars
+    return (chars < 2 * words) | (chars > 20 * words)
+
 
 #: When each rule finds fault with a document's measurements, in the order of the ledger's
 #: bits.  New rules go last, so that stored ledgers keep their meaning.
 RULES = {
-    "few_words": lambda m: m.n_words < 50,
+    "few_words": _few_words,
     "repeated_windows": lambda m: 100 * m.n_repeat_words > 50 * m.n_words,
-    "word_length": lambda m: (m.word_chars < 2 * m.n_words) | (m.word_chars > 20 * m.n_words),
+    "word_length": _word_length,
     "symbols": lambda m: 10 * m.n_symbols > m.n_words,
     "repeated_lines": lambda m: 100 * m.n_dup_lines > 50 * m.n_lines,
     "capitals": lambda m: 100 * m.n_capitals > 30 * m.n_letters,
@@ -49,6 +61,11 @@ DEFAULT_POLICY = Policy("prose-1", tuple(RULES))
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _SMALL = bytes(range(ord("a"), ord("z") + 1))
+_ASCII = bytes(range(128))
+# Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese, Batak, Japanese, Chinese, Yi and Javanese.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u1bc0-\u1bff"
+                       "\u2e80-\u2fdf\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\ua4cf\ua980-\ua9ff"
+                       "\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]")
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -65,15 +82,28 @@ def _repeated(words: list[bytes]) -> int:
     return covered
 
 
+def _is_capital(char: str) -> bool:
+    """Whether a letter is a capital; Cherokee is mostly written in its capitals alone, so they don't count."""
+    return char.isupper() and not "\u13a0" <= char <= "\u13f5"
+
+
 def _measure(text: bytes) -> tuple[int, ...]:
     words = text.split()
     solid = text.translate(None, _SPACES)
     points = len(solid.decode("utf-8"))
     lines = [line for line in text.split(b"\n") if line.strip()]
     capitals = len(solid) - len(solid.translate(None, _SMALL.upper()))
-    small = len(solid) - len(solid.translate(None, _SMALL))
+    letters = capitals + len(solid) - len(solid.translate(None, _SMALL))
+    unspaced = []
+    if beyond := solid.translate(None, _ASCII).decode("utf-8"):
+        counts = {char: n for char, n in Counter(beyond).items() if char.isalpha()}
+        letters += sum(counts.values())
+        capitals += sum(n for char, n in counts.items() if _is_capital(char))
+        if _UNSPACED.search(beyond):
+            unspaced = [len(word) for word in (w.decode("utf-8") for w in words) if _UNSPACED.search(word)]
     return (len(words), points, len(solid) - len(solid.translate(None, _SYMBOLS)), len(lines),
-            len(lines) - len(set(lines)), _repeated(words), small + capitals, capitals)
+            len(lines) - len(set(lines)), _repeated(words), letters, capitals,
+            len(unspaced), sum(unspaced))
 
 
 def measure(text: Column) -> Column:
@@ -81,7 +111,9 @@ def measure(text: Column) -> Column:
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` lines with a word that equal
     an earlier line, and ``n_repeat_words`` words in three-word windows that occur more than
-    once.  Letters and capitals are A to Z only.  A null or empty text has zero of all.
+    once.  Letters and capitals are those of all scripts.  ``n_unspaced_words`` counts the words
+    with characters of scripts written without spaces, such as Chinese or Thai, and
+    ``unspaced_chars`` the code points in them.  A null or empty text has zero of all.
     """
     return text_function(lambda: _measure, MEASURES)(text)
 

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -28,6 +29,22 @@ def test_measures_equal_a_count_by_hand(odd_docs, odd_texts):
         assert bool(r.failed & 2) == (100 * r.n_repeat_words > 50 * r.n_words)
 
 
+def test_clean_texts_pass_in_every_script(spark):
+    """The texts are random letters, made up for the test, with spaces where the script has them."""
+    rng = random.Random(6)
+
+    def prose(letters: str, length: int, n: int, end: str = " ") -> str:
+        return "".join("".join(rng.choices(letters, k=length)) + end for _ in range(n))
+
+    russian, greek, arabic = "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"
+    chinese, thai = "".join(map(chr, range(0x4E00, 0x4E65))), "กขคงจฉชซญฐณดตถทธนบปผฝพฟภมยรลวศสหอฮ"
+    clean = [prose(letters, 6, 90) + "NASA" for letters in (russian, greek, arabic, "ᎠᎡᎢᎣᎤᎥᎦᎧᎨᎩᎪᎫᎬᎭ")]
+    clean += [prose(chinese, 35, 60, "。 "), prose(chinese, 35, 8, "。\n"), prose(thai, 40, 60)]
+    faulty = [prose(russian.upper(), 6, 90), prose("abcdefghijklmnopqrstuvw", 30, 60), prose(chinese, 20, 2)]
+    docs = spark.createDataFrame(list(enumerate(clean + faulty)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in rule_ledger.keep_passing(docs).collect()) == list(range(len(clean)))
+
+
 def test_policies_and_ablations_combine_the_stored_bits(odd_docs):
     ledger = rule_ledger.ledger(odd_docs).cache()
     failed = [r.failed for r in ledger.collect()]
