@@ -112,31 +112,43 @@ def _labelled(points: DataFrame, labels: DataFrame, by: str) -> DataFrame:
             .withColumn("label", F.coalesce("label", by)))
 
 
+def _grouped(points: DataFrame, max_distance: int) -> DataFrame:
+    """``points`` (node, fingerprint) with ``label``, the smallest node that chains of close ones lead to.
+
+    Large groups of near copies are first gathered around hubs, and the search for all close
+    pairs gives out only those that still join different groups, so no group costs the square
+    of its size in pairs.
+    """
+    gathered = _labelled(points, smallest_reachable(hub_links(points, max_distance)), "node")
+    gathered = stored(gathered, "gathered")
+    merged = smallest_reachable(close_pairs(gathered, max_distance))
+    return _labelled(gathered.withColumnRenamed("label", "hub"), merged, "hub")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
     ``component_id`` is the smallest doc_id that chains of close fingerprints lead to.
     Documents without words share fingerprint 0.
 
-    Copies are first reduced to one point per fingerprint.  Large groups of near copies are
-    then gathered around hubs, and the search for all close pairs gives out only those that
-    still join different groups, so no group costs the square of its size in pairs.
+    Copies are first reduced to one point per fingerprint.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     points = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "points")
-    gathered = _labelled(points, smallest_reachable(hub_links(points, max_distance)), "node")
-    gathered = stored(gathered, "gathered")
-    merged = smallest_reachable(close_pairs(gathered, max_distance))
-    groups = (_labelled(gathered.withColumnRenamed("label", "hub"), merged, "hub")
-              .select("fingerprint", F.col("label").alias("component_id")))
+    groups = _grouped(points, max_distance).select("fingerprint", F.col("label").alias("component_id"))
     return marked.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with all their columns.
+    """One document of each group of near copies, the one with the smallest doc_id, with all its columns.
 
-    Rows that repeat a doc_id count as copies: one of them stays.
+    Only texts decide what is a copy.  Rows are told apart by a stored number, so a doc_id may
+    be null or stand for several texts; a row without one stays if its whole group has none.
     """
-    chosen = (near_duplicates(docs, shingle_words, max_distance)
-              .where("doc_id = component_id").select(F.col("doc_id").alias("_chosen")).distinct())
-    return docs.join(chosen, docs["doc_id"] == chosen["_chosen"]).dropDuplicates(["_chosen"]).drop("_chosen")
+    rows = stored(docs.select("*", F.monotonically_increasing_id().alias("_row"),
+                              fingerprint(docs["text"], shingle_words).alias("_fingerprint")), "rows")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row")))
+    points = stored(rows.groupBy(F.col("_fingerprint").alias("fingerprint"))
+                    .agg(F.min("_row").alias("node"), best.alias("best")), "points")
+    chosen = _grouped(points, max_distance).groupBy("label").agg(F.min("best")["row"].alias("_chosen"))
+    return rows.join(chosen, rows["_row"] == chosen["_chosen"], "left_semi").drop("_row", "_fingerprint")

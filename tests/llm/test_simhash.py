@@ -64,6 +64,14 @@ def test_repeated_rows_and_empty_tables(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_shared_ids_are_kept_by_text(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(None, one), (None, two), (None, two), (None, three), (5, three), (7, three), (9, four), (9, one + " x " + four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (5, three), *rows[-2:]], key=str)
+
+
 def test_long_chains_have_one_label(spark):
     order = list(range(300))
     random.Random(2).shuffle(order)
