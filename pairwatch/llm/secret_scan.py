@@ -24,7 +24,8 @@ class Rule:
 
     Matches are the leftmost ones that do not overlap, each as long as it can be.  A match
     with too short a value is dropped and still uses up its text.  No match may hold
-    another match of its rule that is complete before the outer one is.
+    another match of its rule that is complete before the outer one is.  Text after a match
+    belongs to it as far as ``rest`` matches there, if at all.
     """
 
     kind: str
@@ -32,15 +33,22 @@ class Rule:
     lead: str = ""
     least: int = 0
     any_case: bool = False
+    rest: str = ""
 
 
+# A private key goes on to its END line.  Where that is missing, it ends with its long runs of
+# Base64 and a short last one; quotes, signs and escapes of source code may lie between lines.
+_KEY_GAP = r"""[\x09\x0A\x0D\x20\\"',>|#]+"""
+_KEY_REST = (r"(-{0,4}[^-])*-----END [A-Z ]*PRIVATE KEY-----|"
+             rf"({_KEY_GAP}(Proc-Type|DEK-Info):[^\x0A\\]*)*({_KEY_GAP}[A-Za-z0-9+/=]{{16,}})+({_KEY_GAP}[A-Za-z0-9+/=]+)?")
+
 RULES = (
     Rule("assign", value="[A-Za-z0-9+/_.=-]+", least=8, any_case=True,
          lead="""(password|passwd|secret|token|api_?key)["']?\\x20*[:=]\\x20*["']?"""),
     Rule("access", value="AKIA[A-Z0-9]{12,}"),
     Rule("hex", value="[0-9a-f]{32,}"),
     Rule("github", value="gh[pousr]_[A-Za-z0-9]+", least=40),
-    Rule("private_key", value="-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", value="-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_REST),
 )
 
 SPANS = "spans array<struct<kind string, start long, end long>>"
@@ -52,6 +60,7 @@ class _Compiled:
     whole: list[automaton.Automaton]
     lead: list[automaton.Automaton]
     backwards: list[automaton.Automaton]
+    rest: list[automaton.Automaton]
 
 
 def _compile(rules: tuple[Rule, ...]) -> _Compiled:
@@ -60,14 +69,15 @@ def _compile(rules: tuple[Rule, ...]) -> _Compiled:
              for rule, lead in zip(rules, leads, strict=True)]
     return _Compiled(automaton.together([automaton.build(tree, anywhere=True) for tree in trees]),
                      [automaton.build(tree) for tree in trees], [automaton.build(lead) for lead in leads],
-                     [automaton.build(automaton.reverse(tree)) for tree in trees])
+                     [automaton.build(automaton.reverse(tree)) for tree in trees],
+                     [automaton.build(automaton.parse(rule.rest)) for rule in rules])
 
 
 def _scanner(rules: tuple[Rule, ...], compiled: _Compiled) -> Callable[[bytes], list[tuple[int, int, int]]]:
     """A function that gives the matches in a text as (start, rule number, end), in bytes, in order."""
     first = compiled.all_rules.linked()
-    whole, lead, backwards = ([a.linked() for a in part]
-                              for part in (compiled.whole, compiled.lead, compiled.backwards))
+    whole, lead, backwards, more = ([a.linked() for a in part] for part in (
+        compiled.whole, compiled.lead, compiled.backwards, compiled.rest))
     accepts = automaton.ACCEPTS
 
     def scan(data: bytes) -> list[tuple[int, int, int]]:
@@ -86,7 +96,9 @@ def _scanner(rules: tuple[Rule, ...], compiled: _Compiled) -> Callable[[bytes],
                         start = end - length
                         view = memoryview(data)[start:]
                         used[i] = start + automaton.longest(whole[i], view)
-                        if used[i] - start - automaton.longest(lead[i], view) >= rule.least:
+                        long_enough = used[i] - start - automaton.longest(lead[i], view) >= rule.least
+                        used[i] += max(automaton.longest(more[i], memoryview(data)[used[i]:]), 0)
+                        if long_enough:
                             found.append((start, i, used[i]))
         return sorted(found)
 

@@ -47,6 +47,22 @@ def test_spans_equal_a_search_rule_by_rule(spark):
         assert found == by_regex(texts[row.doc_id] or "")
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("ABCDEFghijkl0123+/", k=64)) for _ in range(12)] + ["Zz9+kQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n"
+    body = "\n".join(lines)
+    texts = {f"é {begin}\n{body}\n{end} ok": "é [SECRET] ok",
+             f"{begin}\r\n{header}{body}\n{end}\nand\n{begin}\n{body}\n{end}\n": "[SECRET]\nand\n[SECRET]\n",
+             f'key = "{begin}\\n' + "\\n".join(lines) + f'\\n{end}\\n"': 'key = "[SECRET]\\n"',
+             f"cut off: {begin}\n{header}{body}": "cut off: [SECRET]",
+             f"A key starts with {begin} in its first line.": "A key starts with [SECRET] in its first line."}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", redact_secrets(F.col("text")).alias("t")).orderBy("doc_id").collect()
+    assert [r.t for r in rows] == list(texts.values())
+
+
 def test_redaction_covers_overlapping_secrets_once(spark):
     key = "ghp_" + "a1" * 18
     texts = [f"é token={key}; ok", "clean text", None]
