@@ -1,12 +1,14 @@
 """Benchmark passages in documents, found with one Aho-Corasick automaton.
 
 Texts are compared as words: A-Z in lower case, everything in ASCII but letters and digits
-taken as space.  Every run of ``window`` words of a benchmark item goes into the automaton,
-which then reads each document once and reports all of them together.
+taken as space.  Every run of ``window`` words of a benchmark item goes into the automaton as
+word numbers, which then reads each document once and reports all of them together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,8 +18,11 @@ from pairwatch.llm.stored import stored
 from pairwatch.llm.texts import text_function
 
 WINDOW = 13
-#: Text of benchmark items that goes into one automaton; more items take more passes.
-MAX_BLOCK_BYTES = 16 << 20
+#: Memory for the nodes of one automaton; a benchmark that needs more takes more passes.
+MAX_BLOCK_BYTES = 256 << 20
+
+_NODE_BYTES = 50  # what a node takes, with the link to it
+_PART_WINDOWS = 4096  # windows of an item that are never divided between automata
 
 PASSAGES = ("n_words long, words array<struct<first long, end long>>, "
             "spans array<struct<start long, end long>>, items array<string>")
@@ -27,19 +32,26 @@ _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 9
                 for b in range(256))
 
 
-def _automaton(items: list[tuple[str, bytes]], window: int) -> ahocorasick.Automaton:
-    """All windows of the items, each with its length in words and the items that have it."""
-    owners: dict[bytes, tuple[int, set[str]]] = {}
+def _automaton(items: list[tuple[str, bytes]], window: int) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
+    """All windows of the items, each with its length in words and the items that have it, and the words' numbers.
+
+    Numbers begin at 1.  Windows with the same items share one record of them.
+    """
+    numbers: dict[bytes, int] = {}
+    records: dict[tuple[int, frozenset[str]], tuple[int, frozenset[str]]] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for item_id, text in items:
-        words = text.translate(_NORMAL).split()
+        words = tuple(numbers.setdefault(word, len(numbers) + 1) for word in text.translate(_NORMAL).split())
         size = min(window, len(words))
+        alone = (size, frozenset([item_id]))
         for i in range(len(words) - size + 1 if words else 0):
-            owners.setdefault(b" ".join(words[i:i + size]), (size, set()))[1].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for passage, owner in owners.items():
-        automaton.add_word(f" {passage.decode('latin-1')} ", owner)
+            passage = words[i:i + size]
+            known = automaton.get(passage, None)
+            if known is None or item_id not in known[1]:
+                record = (size, known[1] | alone[1]) if known else alone
+                automaton.add_word(passage, records.setdefault(record, record))
     automaton.make_automaton()
-    return automaton
+    return automaton, numbers
 
 
 def passages(text: Column, items: list[tuple[str, bytes]], window: int = WINDOW) -> Column:
@@ -51,19 +63,17 @@ def passages(text: Column, items: list[tuple[str, bytes]], window: int = WINDOW)
     """
 
     def make():
-        automaton = _automaton(items, window)
+        automaton, numbers = _automaton(items, window)
 
         def find(data: bytes):
             flat = data.translate(_NORMAL)
             words = flat.split()
             if not words or not len(automaton):
                 return len(words), [], [], []
-            line = f" {b' '.join(words).decode('latin-1')} "
-            hits = list(automaton.iter(line))
+            hits = list(automaton.iter(tuple([numbers.get(word, 0) for word in words])))
             if not hits:
                 return len(words), [], [], []
-            gaps = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-            ends = np.searchsorted(gaps, [end for end, _ in hits])
+            ends = np.array([last + 1 for last, _ in hits])
             sizes = np.array([size for _, (size, _) in hits])
             edges = np.bincount(ends - sizes, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
             runs = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False)).reshape(-1, 2).tolist()
@@ -80,28 +90,45 @@ def passages(text: Column, items: list[tuple[str, bytes]], window: int = WINDOW)
     return text_function(make, PASSAGES)(text)
 
 
-def blocks(benchmark: DataFrame, max_bytes: int = MAX_BLOCK_BYTES):
-    """The items of ``benchmark`` as lists of (item_id, text), each of a bounded size.
+def _parts(text: bytes, window: int) -> Iterator[tuple[bytes, int]]:
+    """A text in parts that have all its windows between them, each with the most nodes it can need."""
+    words = text.translate(_NORMAL).split()
+    size = min(window, len(words))
+    for at in range(0, len(words) - size + 1 if words else 0, _PART_WINDOWS):
+        part = words[at:at + _PART_WINDOWS + size - 1]
+        yield b" ".join(part), size * (len(part) - size + 1)
+
+
+def blocks(benchmark: DataFrame, max_bytes: int = MAX_BLOCK_BYTES,
+           window: int = WINDOW) -> Iterator[list[tuple[str, bytes]]]:
+    """The items of ``benchmark`` as lists of (item_id, text), one at least, for automata of ``max_bytes``.
 
-    A null item_id reads as an empty string; items with the same id count as one.
+    A long item is divided into parts that overlap, so no item is too large for a block.  A
+    null item_id reads as an empty string; items with the same id count as one.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = -(-total // max_bytes) or 1
-    for i in range(count):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == i) if count > 1 else items
-        yield [(row.item_id, bytes(row.text)) for row in part.collect()]
+    block: list[tuple[str, bytes]] = []
+    used = 0
+    for row in items.toLocalIterator():
+        for part, nodes in _parts(bytes(row.text), window):
+            if block and (used + nodes) * _NODE_BYTES > max_bytes:
+                yield block
+                block, used = [], 0
+            block.append((row.item_id, part))
+            used += nodes
+    yield block
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, into: str, window: int = WINDOW,
                   max_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
     """``docs`` with a struct column ``into``: ``n_words``, ``n_hit``, ``spans`` and ``items``.
 
-    ``n_hit`` counts words inside any passage.  A benchmark beyond ``max_bytes`` is taken in
-    blocks, one pass each, so that memory stays bounded whatever its size.
+    ``n_hit`` counts words inside any passage.  A benchmark whose automaton would take more
+    than ``max_bytes`` is taken in blocks, one pass each, so that memory stays bounded
+    whatever its size.
     """
-    for i, items in enumerate(blocks(benchmark, max_bytes)):
+    for i, items in enumerate(blocks(benchmark, max_bytes, window)):
         if i == 0:
             docs = docs.withColumn(into, passages(docs["text"], items, window))
         else:

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -47,6 +48,20 @@ def test_hits_equal_a_search_by_hand_in_one_block_and_in_many(tables, max_bytes)
             assert WORD.match(passage.lower()) and len(WORD.findall(lower(passage))) <= r.found.n_hit
 
 
+def test_blocks_bound_the_nodes_of_their_automata(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(5000)}" for _ in range(30_000)]
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "one two")], "item_id long, text string")
+    limit = 5 << 20
+    blocks = list(decontamination.blocks(benchmark, limit))
+    assert len(blocks) > 1
+    sizes = [decontamination._automaton(items, 13)[0].get_stats()["total_size"] for items in blocks]
+    assert max(sizes) <= limit
+    windows = {tuple(part[i:i + 13]) for items in blocks for _, text in items
+               for part in [text.decode().split()] for i in range(len(part) - 12)}
+    assert windows == {tuple(words[i:i + 13]) for i in range(len(words) - 12)}
+
+
 def test_contaminated_documents_go(tables):
     docs, texts, benchmark, items = tables
     kept = decontamination.drop_contaminated(docs, benchmark)
