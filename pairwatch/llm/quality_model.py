@@ -44,15 +44,17 @@ class _Words(dict):
 def features(text: bytes, words: _Words) -> tuple[np.ndarray, np.ndarray]:
     """Places and values of a text's features, with values of length one in all.
 
-    Features are words, their forms, and pairs and triples of forms that follow each other.
+    Features are words and pairs of words that follow each other, their forms, and pairs and
+    triples of forms.
     """
     found = text.split()
     both = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
     whole, form = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+    phrase = whole[:-1] * np.uint64(0xA0761D6478BD642F) + whole[1:]
     form[1:][whole[1:] == whole[:-1]] = _SAME
     pair = form[:-1] * np.uint64(0x9E3779B97F4A7C15) + form[1:]
     triple = pair[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + form[2:]
-    mixed = np.concatenate([whole, form + np.uint64(1 << 33), pair, triple]) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = np.concatenate([whole, phrase, form + np.uint64(1 << 33), pair, triple]) * np.uint64(0xD6E8FEB86659FD93)
     places, counts = np.unique((mixed >> np.uint64(40)).astype(np.int64) % (PLACES - 1), return_counts=True)
     values = counts / max(np.sqrt((counts * counts).sum()), 1)
     return np.append(places, PLACES - 1), np.append(values, 1.0)

@@ -68,6 +68,14 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert share > 0.97
 
 
+def test_quality_depends_on_the_order_of_words():
+    good, bad = b"dog bites man", b"man bites dog"
+    weights = quality_model.learn([(good, 1), (bad, 0)] * 50)
+    high, low = (values @ weights[places] for places, values in (
+        quality_model.features(text, quality_model._Words()) for text in (good, bad)))
+    assert high > 0 > low
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = jobs.quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     rows = found.where("held_out").select("score", "quality").collect()
