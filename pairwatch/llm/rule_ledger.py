@@ -21,7 +21,7 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_
             "n_repeat_words long, n_letters long, n_capitals long, n_unspaced_words long, unspaced_chars long")
 
 
-def _few_words(m) -> Column:
+def _little_text(m) -> Column:
     # Two characters stand for a word in scripts that put no spaces between words.
     return (m.n_words < 50) & (2 * (m.n_words - m.n_unspaced_words) + m.unspaced_chars < 100)
 
@@ -34,12 +34,13 @@ def _word_length(m) -> Column:
 #: When each rule finds fault with a document's measurements, in the order of the ledger's
 #: bits.  New rules go last, so that stored ledgers keep their meaning.
 RULES = {
-    "few_words": _few_words,
+    "few_words": lambda m: m.n_words < 50,
     "repeated_windows": lambda m: 100 * m.n_repeat_words > 50 * m.n_words,
     "word_length": _word_length,
     "symbols": lambda m: 10 * m.n_symbols > m.n_words,
     "repeated_lines": lambda m: 100 * m.n_dup_lines > 50 * m.n_lines,
     "capitals": lambda m: 100 * m.n_capitals > 30 * m.n_letters,
+    "little_text": _little_text,
 }
 
 
@@ -56,7 +57,8 @@ class Policy:
 
 
 BASE_POLICY = Policy("base", ("few_words", "repeated_windows"))
-DEFAULT_POLICY = Policy("prose-1", tuple(RULES))
+#: For prose of all scripts: ``little_text`` takes the place of ``few_words``, which counts spaces.
+DEFAULT_POLICY = Policy("prose-2", ("little_text", "repeated_windows", "word_length", "symbols", "repeated_lines", "capitals"))
 
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"

@@ -49,12 +49,12 @@ def test_policies_and_ablations_combine_the_stored_bits(odd_docs):
     ledger = rule_ledger.ledger(odd_docs).cache()
     failed = [r.failed for r in ledger.collect()]
     kept = ledger.where(rule_ledger.passes(F.col("failed"), DEFAULT_POLICY)).count()
-    assert kept == failed.count(0) == rule_ledger.keep_passing(odd_docs).count()
+    assert kept == sum(1 for f in failed if not f & DEFAULT_POLICY.mask) == rule_ledger.keep_passing(odd_docs).count()
     assert rule_ledger.keep_passing(odd_docs).columns == odd_docs.columns
     for row in rule_ledger.ablation(ledger, DEFAULT_POLICY).collect():
         bit = Policy("", (row.rule,)).mask
         assert row.n_failed == sum(1 for f in failed if f & bit)
-        assert row.n_only == sum(1 for f in failed if f == bit)
+        assert row.n_only == sum(1 for f in failed if f & DEFAULT_POLICY.mask == bit)
     assert rule_ledger.ablation(ledger, BASE_POLICY).count() == 2
     assert rule_ledger.ledger(odd_docs.limit(0)).count() == 0
-    assert DEFAULT_POLICY.mask == (1 << len(RULES)) - 1
+    assert DEFAULT_POLICY.mask == (1 << len(RULES)) - 2
