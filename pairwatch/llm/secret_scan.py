@@ -36,11 +36,11 @@ class Rule:
     rest: str = ""
 
 
-# A private key goes on to its END line.  Where that is missing, it ends with its long runs of
-# Base64 and a short last one; quotes, signs and escapes of source code may lie between lines.
-_KEY_GAP = r"""[\x09\x0A\x0D\x20\\"',>|#]+"""
-_KEY_REST = (r"(-{0,4}[^-])*-----END [A-Z ]*PRIVATE KEY-----|"
-             rf"({_KEY_GAP}(Proc-Type|DEK-Info):[^\x0A\\]*)*({_KEY_GAP}[A-Za-z0-9+/=]{{16,}})+({_KEY_GAP}[A-Za-z0-9+/=]+)?")
+# A private key is its headers, long runs of Base64 and a short last one, and its END line if it has
+# one.  Quotes, signs and escapes of source code may lie between lines.
+_KEY_GAP = r"""(\\[nrt]|[\x09\x0A\x0D\x20\\"',>|#])"""
+_KEY_REST = (rf"({_KEY_GAP}+(Proc-Type|DEK-Info):[^\x0A\\]*)*({_KEY_GAP}*[A-Za-z0-9+/=]{{16,}})+"
+             rf"({_KEY_GAP}+[A-Za-z0-9+/=]+)?({_KEY_GAP}*-----END [A-Z ]*PRIVATE KEY-----)?")
 
 RULES = (
     Rule("assign", value="[A-Za-z0-9+/_.=-]+", least=8, any_case=True,

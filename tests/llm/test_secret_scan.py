@@ -63,6 +63,13 @@ def test_nothing_of_a_private_key_is_left(spark):
     assert [r.t for r in rows] == list(texts.values())
 
 
+def test_prose_between_the_lines_of_a_key_stays(spark):
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    prose = " A file of this kind says what it holds in its first line and ends with another one " * 100
+    docs = spark.createDataFrame([(0, begin + prose + end)], "doc_id long, text string")
+    assert docs.select(redact_secrets(F.col("text"))).first()[0] == "[SECRET]" + prose + end
+
+
 def test_redaction_covers_overlapping_secrets_once(spark):
     key = "ghp_" + "a1" * 18
     texts = [f"é token={key}; ok", "clean text", None]
