@@ -21,7 +21,8 @@ DERIVED = "source_digest string, fields string, fields_digest string, text strin
 
 _LINE = "\r\n"
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|title)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
+_TITLE = re.compile(r"<title\b", re.IGNORECASE)
+_TITLE_END = re.compile(r"</title\s*>", re.IGNORECASE)
 _REST = r"""(?:(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>|[^<>]*+>)"""  # of a tag, whose quotes may hold ">"
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|"
                     r"pre|section|table|td|th|tr|ul)\b" + _REST, re.IGNORECASE)
@@ -35,6 +36,13 @@ def page_text(html: str) -> str:
     return "\n".join(" ".join(line.split()) for line in unescape(text).split("\n") if line.strip())
 
 
+def page_title(html: str) -> str:
+    """The text of a page's first title, or nothing if no end follows it."""
+    if (tag := _TITLE.search(html)) and (start := html.find(">", tag.end()) + 1) and (end := _TITLE_END.search(html, start)):
+        return " ".join(unescape(html[start:end.start()]).split())
+    return ""
+
+
 def _digest(data: bytes) -> str:
     return "sha1:" + b32encode(sha1(data).digest()).decode()
 
@@ -53,9 +61,8 @@ def _derive(response: bytes) -> tuple[str, ...]:
         head, body = b"", response
     status, *headers = head.decode("latin-1").split(_LINE)
     html = _decoded(body, head)
-    title = _TITLE.search(html)
     fields = [f"http-status: {status}", *(f"http-header: {line}" for line in headers), f"payload-digest: {_digest(body)}",
-              f"title: {' '.join(unescape(title[1]).split()) if title else ''}"]
+              f"title: {page_title(html)}"]
     block = _LINE.join(fields) + _LINE
     text = page_text(html)
     return _digest(body), block, _digest(block.encode()), text, _digest(text.encode())

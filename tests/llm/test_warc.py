@@ -1,6 +1,7 @@
 """The pages and headers here are made up for the tests."""
 
 import gzip
+import time
 from base64 import b32encode
 from hashlib import sha1
 
@@ -44,3 +45,11 @@ def test_records_keep_links_headers_digests_and_text(spark, tmp_path):
         data = data[size + 4:]
     assert sorted(blocks) == sorted((r.record_id, r.block) for r in found.values())
     assert warc.derivatives(table.limit(0)).count() == 0
+
+
+def test_titles_take_time_in_proportion_to_the_page():
+    for part in ("<title>", "<title ", "<title>a</title", "<TITLE x>"):
+        start = time.process_time()
+        assert warc.page_title(part * (1_000_000 // len(part))) == ""
+        assert time.process_time() - start < 1
+    assert warc.page_title("<titles><title lang='x'>a &amp; b</title ><title>c</title>") == "a & b"
