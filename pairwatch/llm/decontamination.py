@@ -32,6 +32,11 @@ _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 9
                 for b in range(256))
 
 
+def normal_words(text: bytes) -> list[bytes]:
+    """The words of a text as they are compared."""
+    return text.translate(_NORMAL).split()
+
+
 def _automaton(items: list[tuple[str, bytes]], window: int) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
     """All windows of the items, each with its length in words and the items that have it, and the words' numbers.
 
@@ -41,7 +46,7 @@ def _automaton(items: list[tuple[str, bytes]], window: int) -> tuple[ahocorasick
     records: dict[tuple[int, frozenset[str]], tuple[int, frozenset[str]]] = {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for item_id, text in items:
-        words = tuple(numbers.setdefault(word, len(numbers) + 1) for word in text.translate(_NORMAL).split())
+        words = tuple(numbers.setdefault(word, len(numbers) + 1) for word in normal_words(text))
         size = min(window, len(words))
         alone = (size, frozenset([item_id]))
         for i in range(len(words) - size + 1 if words else 0):
@@ -92,7 +97,7 @@ def passages(text: Column, items: list[tuple[str, bytes]], window: int = WINDOW)
 
 def _parts(text: bytes, window: int) -> Iterator[tuple[bytes, int]]:
     """A text in parts that have all its windows between them, each with the most nodes it can need."""
-    words = text.translate(_NORMAL).split()
+    words = normal_words(text)
     size = min(window, len(words))
     for at in range(0, len(words) - size + 1 if words else 0, _PART_WINDOWS):
         part = words[at:at + _PART_WINDOWS + size - 1]

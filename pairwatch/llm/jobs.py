@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwatch.llm import (decontamination, language_model, packing, quality_model, rule_ledger, secret_scan, simhash,
-                           slot_sharding)
+from pairwatch.llm import (decontamination, importance, language_model, packing, quality_model, rule_ledger, secret_scan,
+                           simhash, slot_sharding)
 from pairwatch.llm.stored import stored
 from pairwatch.llm.texts import by_document
 from pairwatch.llm.tokens import token_pieces
@@ -116,3 +116,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest doc_id of its group of near copies."""
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document looks like the benchmark texts, and the rank of those drawn for that."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
