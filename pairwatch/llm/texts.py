@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 TextFunction = Callable[[bytes], Any]
@@ -45,6 +46,19 @@ def text_function(make: Callable[[], TextFunction], result: DataType | str) -> C
     return lambda text: udf(text.cast("binary"))
 
 
+def map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: str,
+             batch_rows: int = 1024) -> DataFrame:
+    """What ``function`` makes of the rows of each partition, read in their order and not held."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = function(row for batch in batches for row in batch.to_pylist())
+        while rows := [dict(zip(arrow.names, row, strict=True)) for row in islice(made, batch_rows)]:
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
 def by_document(docs: DataFrame, result: Column) -> DataFrame:
     """``doc_id`` with the fields of the struct column ``result``, one row per document."""
     return docs.select("doc_id", result.alias("_result")).select("doc_id", "_result.*")
