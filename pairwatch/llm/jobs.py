@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwatch.llm import (decontamination, importance, language_model, packing, quality_model, rule_ledger, secret_scan,
-                           simhash, slot_sharding)
+                           simhash, slot_sharding, vector_links)
 from pairwatch.llm.stored import stored
 from pairwatch.llm.texts import by_document
 from pairwatch.llm.tokens import token_pieces
@@ -123,3 +123,8 @@ def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return importance.resample(docs, _table(spark, data_dir, "benchmark")).select(
         "doc_id", "n_features", "weight", "score", "rank")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each vector has under its label, and the smallest vec_id of their group."""
+    return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
