@@ -2,8 +2,8 @@
 
 Messages that arrived up to a cutover are history.  A batch job decides the keys whose
 deadlines lie so far back that no message can change them any more, and writes their
-alerts.  The stream takes over all other keys with their messages so far, and remembers
-the decided ones, so that their later messages start no new timeline.
+alerts.  The stream takes over all other keys with the times of their first two messages, which
+is all that an alert depends on, and remembers the decided ones, so that their later messages start no new timeline.
 """
 
 from __future__ import annotations
@@ -25,27 +25,19 @@ def state_of(history: DataFrame, settled_until: dt.datetime | str, timeout_s: fl
     """One row per key of ``history``: what the verdict processor would hold of it.
 
     Keys with deadlines up to ``settled_until``, the cutover minus the allowed lateness, are
-    decided.  Only undecided keys carry messages, and those span no more than the lateness
-    and the timeout.  Store the result before a stream uses it.
+    decided.  The others carry ``held_ts_us``, one time or two.  Store the result before a
+    stream uses it.
     """
-    facts = key_facts(history, timeout_s, heavy=heavy).withColumn("settled", F.col("deadline") <= ts_literal(settled_until))
-    settled = F.col("settled")
-    first = F.unix_micros("first_ts")
-    summary = facts.select(
-        "key", "settled", F.when(settled, first).alias("first_us"), F.when(settled, F.unix_micros("second_ts")).alias("second_us"),
+    settled = F.col("deadline") <= ts_literal(settled_until)
+    facts = key_facts(history, timeout_s, heavy=heavy)
+    first, second = F.unix_micros("first_ts"), F.unix_micros("second_ts")
+    none = F.array().cast("array<long>")
+    return facts.select(
+        "key", F.when(settled, first).alias("first_us"), F.when(settled, second).alias("second_us"),
         F.when(settled, F.unix_micros("deadline")).alias("deadline_us"),
         F.when(settled, F.col("n_total")).otherwise(0).alias("n_final"), F.when(settled, F.col("n_due")).otherwise(0).alias("n_due"),
         F.col("n_total").alias("n_seen"), first.alias("min_seen_us"), F.when(settled, F.col("status")).alias("status"),
-        first.alias("born_us"))
-    # An undecided key has no message before this time, and most keys end before it.
-    recent = history.where(F.unix_micros("ts") > F.unix_micros(ts_literal(settled_until)) - int(timeout_s * 1_000_000))
-    held = (recent.join(facts.where(~settled).select("key"), "key", "left_semi")
-            .select("key", F.struct(F.unix_micros("ts").alias("ts_us"), "partition_id", "record_offset").alias("message"))
-            .groupBy("key").agg(F.collect_set("message").alias("held")))
-    return (summary.join(held, "key", "left").drop("settled")
-            .select("*", *(F.coalesce(F.col(f"held.{name}"), F.array().cast(f"array<{kind}>")).alias(f"held_{name}")
-                           for name, kind in (("ts_us", "long"), ("partition_id", "int"), ("record_offset", "long"))))
-            .drop("held"))
+        first.alias("born_us"), F.when(settled, none).otherwise(F.array_compact(F.array(first, second))).alias("held_ts_us"))
 
 
 def write_settled_alerts(state: DataFrame, table: str) -> None:

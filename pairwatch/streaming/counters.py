@@ -10,12 +10,16 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 CHANGELOG_SCHEMA = "partition_id int, record_offset long, key string, ts_us long, n long"
 
+_RECORD = {"partition_id": "int32", "record_offset": "int64", "ts_us": "int64"}
+_PART_ROWS = 100_000  # rows given out at a time
+
 
 class ArrivalCounter(StatefulProcessor):
     """Counts each key's messages as they arrive and emits the running count per message.
 
     Within a micro-batch a key's messages are taken in (partition, offset) order, so
-    within a partition the count rises with the offset, as in the topic.
+    within a partition the count rises with the offset, as in the topic.  They are held
+    as packed numbers, 20 bytes each, and given out in parts.
     """
 
     def __init__(self, ignore_key: str | None = None):
@@ -26,20 +30,18 @@ class ArrivalCounter(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         key = key[0]
-        batch = pd.concat(list(rows), ignore_index=True)
         if self.ignore_key is not None and key == self.ignore_key:
-            return iter([])
-        batch = batch.sort_values(["partition_id", "record_offset"], ignore_index=True)
+            return
+        parts = [[part[name].to_numpy(kind) for name, kind in _RECORD.items()] for part in rows]
+        partition_id, record_offset, ts_us = map(np.concatenate, zip(*parts, strict=True))
+        del parts
+        order = np.lexsort((record_offset, partition_id))
         seen = self.count.get()[0] if self.count.exists() else 0
-        out = pd.DataFrame({
-            "partition_id": batch["partition_id"].astype("int32"),
-            "record_offset": batch["record_offset"].astype("int64"),
-            "key": key,
-            "ts_us": batch["ts_us"].astype("int64"),
-            "n": seen + np.arange(1, len(batch) + 1, dtype="int64"),
-        })
-        self.count.update((int(seen + len(batch)),))
-        return iter([out])
+        self.count.update((int(seen + len(order)),))
+        for at in range(0, len(order), _PART_ROWS):
+            part = order[at:at + _PART_ROWS]
+            yield pd.DataFrame({"partition_id": partition_id[part], "record_offset": record_offset[part], "key": key,
+                                "ts_us": ts_us[part], "n": seen + at + np.arange(1, len(part) + 1, dtype="int64")})
 
     def close(self) -> None:
         pass

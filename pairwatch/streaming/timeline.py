@@ -10,8 +10,9 @@ When the watermark passes the deadline the verdict is decided by comparing times
 not by the live count, so a follow-up that arrived late cannot hide an alert.  A
 key gets one verdict; later messages are reported as late but change nothing.
 
-Held messages are bounded by the allowed lateness, so state per key is small even
-for a key that never stops sending.  Everything the batch jobs compute per key and
+Held messages lie in a map from time to packed rows, a minute or less in each entry.  They are
+written as they come and taken out minute by minute, so a key that never stops sending needs
+no more memory than its messages of one minute do.  Everything the batch jobs compute per key and
 per message comes out of this one processor as typed events:
 
 - ``alert`` / ``complete``: the verdict, once, at the deadline;
@@ -34,7 +35,9 @@ reading all of it again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
@@ -48,7 +51,11 @@ SUMMARY_SCHEMA = (
     "first_us long, second_us long, deadline_us long, n_final long, n_due long, n_seen long, "
     "min_seen_us long, status string, version long, born_us long"
 )
-PENDING_SCHEMA = "ts_us long, partition_id int, record_offset long"
+# Packed messages of one minute, by the earliest time among them; ``piece`` tells pieces of the same time apart.
+HELD_KEY_SCHEMA = "least_us long, piece long"
+HELD_SCHEMA = "messages binary"
+_MESSAGE = np.dtype([("ts_us", "<i8"), ("partition_id", "<i4"), ("record_offset", "<i8")])
+_SPAN_US = 60_000_000
 _SUMMARY = [field.split()[0] for field in SUMMARY_SCHEMA.split(", ")]
 _COLUMNS = ["kind", "key", "partition_id", "record_offset", "ts_us", "first_us", "second_us",
             "deadline_us", "n", "n_due", "n_total", "status", "deleted", "version", "born_us"]
@@ -71,6 +78,21 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     return out
 
 
+def _packed(ts_us, partition_id, record_offset) -> np.ndarray:
+    out = np.empty(len(ts_us), _MESSAGE)
+    out["ts_us"], out["partition_id"], out["record_offset"] = ts_us, partition_id, record_offset
+    return out
+
+
+def _late(key: str, s: dict, messages: np.ndarray) -> pd.DataFrame:
+    """The events of messages after the deadline, numbered on from those counted so far."""
+    out = _frame([_event("late", key, deadline_us=s["deadline_us"], status=s["status"])] * len(messages))
+    for name in _MESSAGE.names:
+        out[name] = pd.array(messages[name], dtype=out[name].dtype)
+    out["n"] = pd.array(s["n_final"] + np.arange(1, len(messages) + 1), dtype="Int64")
+    return out
+
+
 class KeyTimelineProcessor(StatefulProcessor):
     """Event-time verdicts per key (see module docstring).  Input columns: key, ts_us,
     partition_id, record_offset; rows of ``ignore_key`` only advance the watermark."""
@@ -83,7 +105,7 @@ class KeyTimelineProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.summary = handle.getValueState("summary", SUMMARY_SCHEMA)
-        self.pending = handle.getListState("pending", PENDING_SCHEMA)
+        self.held = handle.getMapState("held", HELD_KEY_SCHEMA, HELD_SCHEMA)
 
     @staticmethod
     def _fresh() -> dict:
@@ -96,18 +118,17 @@ class KeyTimelineProcessor(StatefulProcessor):
         self.summary.update(tuple(s[name] for name in _SUMMARY))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
-        """Take over one key from history: its summary, and its messages so far if it is undecided."""
+        """Take over one key from history: its summary, and its first times if it is undecided."""
         row = initialState.iloc[0]
         s = self._fresh()
         for name in _SUMMARY:
             if name in row and not pd.isna(row[name]):
                 s[name] = row[name] if name == "status" else int(row[name])
         self._save(s)
-        held = [(int(t), int(p), int(o)) for t, p, o in
-                zip(row["held_ts_us"], row["held_partition_id"], row["held_record_offset"], strict=True)]
-        if held:
-            self.pending.appendList(held)
-            self.handle.registerTimer(min(held)[0] // 1000 + 1)
+        held = _packed(row["held_ts_us"], 0, 0)
+        if len(held):
+            self._hold(held, 0)
+            self.handle.registerTimer(int(held["ts_us"].min()) // 1000 + 1)
         elif self.retention_us is not None:
             self.handle.registerTimer((s["deadline_us"] + self.retention_us) // 1000 + 1)
 
@@ -120,21 +141,42 @@ class KeyTimelineProcessor(StatefulProcessor):
         return _event("track", key, n_total=s["n_seen"], status=status, deleted=deleted,
                       version=s["version"], first_us=s["first_us"] or s["min_seen_us"], born_us=s["born_us"])
 
+    def _hold(self, messages: np.ndarray, piece: int) -> None:
+        """Put messages into the map, those of each minute apart."""
+        spans = messages["ts_us"] // _SPAN_US
+        for span in np.unique(spans):
+            part = messages[spans == span]
+            self.held.updateValue((int(part["ts_us"].min()), piece), (part.tobytes(),))
+
+    def _final(self, watermark_us: int) -> Iterator[np.ndarray]:
+        """Take the messages behind the watermark out of the map, in order and a minute at a time."""
+        keys = sorted(key for key in map(tuple, self.held.keys()) if key[0] < watermark_us)
+        for _, pieces in groupby(keys, key=lambda key: key[0] // _SPAN_US):
+            pieces = list(pieces)
+            messages = np.concatenate([np.frombuffer(self.held.getValue(key)[0], _MESSAGE) for key in pieces])
+            for key in pieces:
+                self.held.removeKey(key)
+            waiting = messages["ts_us"] >= watermark_us
+            if waiting.any():
+                self._hold(messages[waiting], pieces[0][1])
+            yield np.sort(messages[~waiting], order=_MESSAGE.names)
+
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         key = key[0]
-        batch = pd.concat(list(rows), ignore_index=True)
         if self.ignore_key is not None and key == self.ignore_key:
             return iter([])
         s = self._load()
-        batch = batch.sort_values(["partition_id", "record_offset"])
-        self.pending.appendList([(int(t), int(p), int(o)) for t, p, o in
-                                 zip(batch["ts_us"], batch["partition_id"], batch["record_offset"])])
+        low = None
+        for part in rows:
+            messages = _packed(*(part[name] for name in _MESSAGE.names))
+            self._hold(messages, s["n_seen"])
+            s["n_seen"] += len(messages)
+            least = int(messages["ts_us"].min())
+            low = least if low is None else min(low, least)
         # One wake-up at the batch's earliest time is enough: when it fires, every held
         # message behind the watermark is folded in and the next wake-up is set at the
         # earliest one still held (see handleExpiredTimer).
-        low = int(batch["ts_us"].min())
         self.handle.registerTimer(low // 1000 + 1)
-        s["n_seen"] += len(batch)
         s["min_seen_us"] = low if s["min_seen_us"] is None else min(s["min_seen_us"], low)
         if s["born_us"] is None:
             s["born_us"] = low
@@ -145,61 +187,69 @@ class KeyTimelineProcessor(StatefulProcessor):
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
         key = key[0]
-        if self.ignore_key is not None and key == self.ignore_key:
-            return iter([])
-        if not self.summary.exists():
-            return iter([])
+        if (self.ignore_key is not None and key == self.ignore_key) or not self.summary.exists():
+            return
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
         s = self._load()
+        for messages in self._final(watermark_us):
+            yield from self._fold(key, s, messages, watermark_us)
         events: list[dict] = []
-        held = sorted(self.pending.get()) if self.pending.exists() else []
-        final = [m for m in held if m[0] < watermark_us]
-        keep = [m for m in held if m[0] >= watermark_us]
-        for ts_us, part, offset in final:
-            self._decide(key, s, watermark_us, before_us=ts_us, events=events)
-            if self._outlived(s, ts_us):
-                s = self._fresh() | {"n_seen": s["n_seen"] - s["n_final"], "min_seen_us": ts_us, "born_us": ts_us}
-                events.append(self._track(key, s))
-            s["n_final"] += 1
-            if s["n_final"] == 1:
-                s["first_us"] = ts_us
-                s["deadline_us"] = ts_us + self.timeout_us
-                self.handle.registerTimer(s["deadline_us"] // 1000 + 1)
-            elif s["n_final"] == 2:
-                s["second_us"] = ts_us
-            if ts_us <= s["deadline_us"]:
-                s["n_due"] += 1
-            elif s["status"] is not None:
-                events.append(_event("late", key, partition_id=part, record_offset=offset, ts_us=ts_us,
-                                     deadline_us=s["deadline_us"], n=s["n_final"], status=s["status"]))
-        self._decide(key, s, watermark_us, before_us=None, events=events)
-        if final:
-            if keep:
-                self.pending.put(keep)
-            else:
-                self.pending.clear()
-        if keep:
-            self.handle.registerTimer(keep[0][0] // 1000 + 1)
-        if not keep and self._outlived(s, watermark_us):
+        self._decide(key, s, watermark_us, events)
+        waiting = min((k[0] for k in self.held.keys()), default=None)
+        if waiting is not None:
+            self.handle.registerTimer(waiting // 1000 + 1)
+        if waiting is None and self._outlived(s, watermark_us):
             events.append(self._track(key, s, forget=True))
             self.summary.clear()
-            self.pending.clear()
-            return iter([_frame(events)])
-        self._save(s)
-        return iter([_frame(events)]) if events else iter([])
+        else:
+            self._save(s)
+        if events:
+            yield _frame(events)
+
+    def _fold(self, key: str, s: dict, messages: np.ndarray, watermark_us: int) -> Iterator[pd.DataFrame]:
+        """Number final messages and add them to the summary ``s``, run by run; yields what they cause."""
+        times = messages["ts_us"]
+        at = 0
+        while at < len(messages):
+            events: list[dict] = []
+            if s["n_final"] == 0:
+                s["first_us"] = int(times[at])
+                s["deadline_us"] = s["first_us"] + self.timeout_us
+                self.handle.registerTimer(s["deadline_us"] // 1000 + 1)
+            until = int(np.searchsorted(times, s["deadline_us"], "right"))
+            if until > at:
+                if s["n_final"] < 2 <= s["n_final"] + until - at:
+                    s["second_us"] = int(times[at + 1 - s["n_final"]])
+                s["n_final"] += until - at
+                s["n_due"] += until - at
+                at = until
+                continue
+            # All that is left came after the deadline, so the verdict is due.
+            self._decide(key, s, watermark_us, events)
+            until = len(messages)
+            if self.retention_us is not None:
+                until = int(np.searchsorted(times, s["deadline_us"] + self.retention_us, "right"))
+            if s["n_final"] == 1 and until > at:
+                s["second_us"] = int(times[at])
+            if events:
+                yield _frame(events)
+            if until > at:
+                yield _late(key, s, messages[at:until])
+                s["n_final"] += until - at
+                at = until
+            if at < len(messages):
+                start = int(times[at])
+                s.update(self._fresh() | {"n_seen": s["n_seen"] - s["n_final"], "min_seen_us": start, "born_us": start})
+                yield _frame([self._track(key, s)])
 
     def _outlived(self, s: dict, now_us: int) -> bool:
         """Whether a decided key's retention has passed."""
         return (self.retention_us is not None and s["status"] is not None
                 and now_us > s["deadline_us"] + self.retention_us)
 
-    def _decide(self, key: str, s: dict, watermark_us: int, before_us: int | None, events: list) -> None:
-        """Emit the verdict once every message up to the deadline is final."""
-        if s["status"] is not None or s["deadline_us"] is None:
-            return
-        if watermark_us <= s["deadline_us"]:
-            return
-        if before_us is not None and before_us <= s["deadline_us"]:
+    def _decide(self, key: str, s: dict, watermark_us: int, events: list) -> None:
+        """Emit the verdict once every message up to the deadline is final and counted."""
+        if s["status"] is not None or s["deadline_us"] is None or watermark_us <= s["deadline_us"]:
             return
         s["status"] = "alert" if s["n_due"] == 1 else "complete"
         common = dict(first_us=s["first_us"], deadline_us=s["deadline_us"], n_due=s["n_due"])
