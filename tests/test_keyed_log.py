@@ -5,6 +5,9 @@ The rows are made up for the test.
 
 from __future__ import annotations
 
+import re
+
+from pairwatch.streaming import sinks
 from pairwatch.streaming.sinks import KeyedLog
 
 
@@ -30,14 +33,24 @@ def test_order_columns_and_deletes(spark, tmp_path):
     assert _table(spark, log) == [("a", 2), ("c", 1)]
 
 
-def test_compact_writes_the_current_table(spark, tmp_path):
-    log = KeyedLog(str(tmp_path / "counts"), ["key"], [])
-    log.write_batch(spark.createDataFrame([("a", 1), ("b", 3)], "key string, n long"), 0)
-    log.write_batch(spark.createDataFrame([("a", 4)], "key string, n long"), 1)
-    snapshot = str(tmp_path / "snapshot")
-    log.compact(spark, snapshot)
-    got = sorted(tuple(r) for r in spark.read.parquet(snapshot).select("key", "n").collect())
-    assert got == [("a", 4), ("b", 3)]
+def test_reads_start_at_the_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 3)
+    log = KeyedLog(str(tmp_path / "counts"), ["key"], ["version"], deleted_col="deleted")
+    schema = "key string, n long, version long, deleted boolean"
+    want = {}
+    for batch in range(8):
+        rows = [(f"k{batch % 5}", batch, 10 - batch, batch == 6), ("all", batch, 1, False)]
+        log.write_batch(spark.createDataFrame(rows, schema), batch)
+        want |= {key: n for key, n, _, _ in rows}
+        if batch == 6:
+            del want["k1"]
+        assert _table(spark, log) == sorted(want.items())
+    opened = {re.search(r"counts/([^/]+(/batch=\d+)?)", file)[1] for file in log.read(spark).inputFiles()}
+    assert opened == {"snapshot-2", "log-2/batch=6", "log-2/batch=7"}
+    # A batch that a restarted stream delivers again changes nothing, whether the snapshot holds it or not.
+    log.write_batch(spark.createDataFrame([("k0", 5, 5, False), ("all", 5, 1, False)], schema), 5)
+    log.write_batch(spark.createDataFrame(rows, schema), 7)
+    assert _table(spark, log) == sorted(want.items())
 
 
 def test_replacing_rows_writes_only_changes(spark, tmp_path):
@@ -60,3 +73,8 @@ def test_replacing_rows_writes_only_changes(spark, tmp_path):
     assert sorted(map(tuple, log.replace_rows(rows(*back)).collect())) == back
     assert log.replace_rows(rows()).count() == 0
     assert sorted(map(tuple, log.replace_rows(rows(*back)).collect())) == back
+    # Over many runs the table is read from a snapshot too.
+    for run in range(sinks.SNAPSHOT_EVERY):
+        want = [("a", run, "alert"), ("b", 1, None)]
+        assert sorted(map(tuple, log.replace_rows(rows(*want)).collect())) == want
+    assert any("/snapshot-1/" in file for file in log.read(spark).inputFiles())
