@@ -95,22 +95,39 @@ def _hour_start(hour: Column) -> Column:
     return F.timestamp_micros(hour * F.lit(MICROS_PER_HOUR))
 
 
-def hourly_states(msgs: DataFrame, until_hour: int, timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
-    """Each key's verdict after every hourly load that brought it messages, and the one published before.
+def with_load(msgs: DataFrame) -> DataFrame:
+    """``msgs`` with ``load``, the hourly load that each counts from, in hours since 1970.
 
     A load holds what arrived in a UTC hour; a message counts from the first load whose end
-    is not before its own time.  ``until_hour``, in hours since 1970, is the last load.
+    is not before its own time.
+    """
+    arrived = F.floor(F.unix_micros("arrived_at") / F.lit(MICROS_PER_HOUR))
+    reached = F.ceil(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)) - 1
+    return msgs.withColumn("load", F.greatest(arrived, reached))
+
+
+def hourly_states(msgs: DataFrame, until_hour: int, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                  carried: DataFrame | None = None) -> DataFrame:
+    """Each key's verdict after every hourly load that brought it messages, and the one published before.
+
+    ``until_hour``, in hours since 1970, is the last load.  ``carried`` is the latest row of each
+    key from earlier loads; ``msgs`` then need only hold later ones, and only keys that
+    they touch are looked at.
     Columns: key, load_hour, first_ts, deadline, second_ts, status, old_status.
 
     A verdict needs a key's two earliest messages only.  So at most two messages of a key
     and load are kept, before the shuffle, and a key that never stops sending stays small.
     """
-    arrived = F.floor(F.unix_micros("arrived_at") / F.lit(MICROS_PER_HOUR))
-    reached = F.ceil(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)) - 1
     in_load = Window.partitionBy("key", "load").orderBy("ts", "partition_id", "record_offset")
-    loads = (msgs.withColumn("load", F.greatest(arrived, reached)).where(F.col("load") <= until_hour)
+    loads = (with_load(msgs).where(F.col("load") <= until_hour)
              .withColumn("_n", F.row_number().over(in_load)).where("_n <= 2")
-             .groupBy("key", "load").agg(F.min("ts").alias("_least"), F.min(F.when(F.col("_n") == 2, F.col("ts"))).alias("_next")))
+             .groupBy("key", "load").agg(F.min("ts").alias("_least"), F.min(F.when(F.col("_n") == 2, F.col("ts"))).alias("_next"))
+             .withColumn("_new", F.lit(True)))
+    if carried is not None:
+        known = carried.join(loads.select("key").distinct(), "key", "left_semi")
+        loads = loads.unionByName(known.select(
+            "key", F.floor(F.unix_micros("load_hour") / F.lit(MICROS_PER_HOUR)).alias("load"), F.col("first_ts").alias("_least"),
+            F.col("second_ts").alias("_next"), F.lit(False).alias("_new")))
     by_load = Window.partitionBy("key").orderBy("load")
     before, so_far = by_load.rowsBetween(_START, -1), by_load.rowsBetween(_START, 0)
     # Of the earliest messages of two loads, the later one may be the key's second.
@@ -127,7 +144,7 @@ def hourly_states(msgs: DataFrame, until_hour: int, timeout_s: float = DEFAULT_T
         return (F.when(deadline > as_of, "pending").when(F.col(second) <= deadline, "complete")
                 .when(deadline.isNotNull(), "alert"))
 
-    return states.select("key", _hour_start(F.col("load")).alias("load_hour"), "first_ts", "deadline", "second_ts",
+    return states.where("_new").select("key", _hour_start(F.col("load")).alias("load_hour"), "first_ts", "deadline", "second_ts",
                          status("first_ts", "second_ts", _hour_start(F.col("load") + 1)).alias("status"),
                          status("_old_first", "_old_second", _hour_start(F.col("load"))).alias("old_status"))
 

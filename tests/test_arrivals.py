@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from pairwatch.operators import arrivals, verdicts
 from pairwatch.operators.skew import detect_heavy_groups
+from pairwatch.plans import arrival_jobs
 
 T0 = dt.datetime(2026, 11, 2, 8, 0)
 HOUR = 3600
@@ -74,6 +77,36 @@ def test_corrections_follow_late_messages(msgs):
     assert {r.key: r.status for r in arrivals.published(before, T0_HOUR + 1).collect()}["late pair"] == "alert"
 
 
+@pytest.mark.parametrize("hours", [(0, 1, 2, 3, 4, 5), (1, 4, 5)])
+def test_loads_go_on_from_carried_state(spark, msgs, hours):
+    """Loads taken one by one, or some together, give what all of them give at once."""
+    rows, carried, after = [], None, -1
+    for hour in hours:
+        new = arrivals.with_load(msgs).where(F.col("load").between(T0_HOUR + after + 1, T0_HOUR + hour)).drop("load")
+        found = arrivals.hourly_states(new, T0_HOUR + hour, carried=carried)
+        rows += found.collect()
+        everything = spark.createDataFrame(rows, found.schema)
+        latest = Window.partitionBy("key").orderBy(F.desc("load_hour"))
+        carried = everything.withColumn("n", F.row_number().over(latest)).where("n = 1").drop("n")
+        after = hour
+    assert sorted(rows, key=str) == sorted(arrivals.hourly_states(msgs, T0_HOUR + 5).collect(), key=str)
+
+
+def test_hourly_runs_append_only_their_own_corrections(spark, sf0001):
+    """Half a month is loaded first, then the rest; a repeated run writes nothing."""
+    middle = "2026-11-15 12:30:00"
+    first = arrival_jobs.hourly_verdict_corrections(spark, sf0001, until=middle)
+    before = set(first.inputFiles())
+    early = first.collect()
+    both = arrival_jobs.hourly_verdict_corrections(spark, sf0001)
+    files = set(both.inputFiles())
+    assert before < files and set(early) < set(both.collect())
+    assert set(arrival_jobs.hourly_verdict_corrections(spark, sf0001).inputFiles()) == files
+    assert arrival_jobs.hourly_verdict_corrections(spark, sf0001, until=middle).collect() == early
+    at_once = arrivals.hourly_states(arrival_jobs.load_arrived(spark, sf0001), 10 ** 6)
+    assert sorted(both.collect()) == sorted(arrivals.corrections(at_once).collect())
+
+
 def test_no_messages(msgs):
     none = msgs.limit(0)
     assert [tuple(r) for r in arrivals.watermark_delay_sensitivity(none, (60,)).collect()] == [(60, 0, 0, 0, 0)]
