@@ -4,7 +4,8 @@ Only the histogram of lengths decides how pieces are combined.  Patterns of up t
 lengths that fill a sequence are enumerated, and non-negative least squares finds how often
 to repeat each so that together they use up the histogram.  Repeats are rounded down, and a
 pattern is used only while it fills sequences to the last id; the pieces left over go where
-the least room that takes them is.  The plan is a small table of
+the least room that takes them is.  Of several shares of the repeats, the largest that needs the
+fewest sequences is taken.  The plan is a small table of
 runs, whatever the number of pieces, and Spark joins the pieces to it.
 """
 
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 #: Lengths are fitted in so many steps of equal width.
 STEPS = 128
-#: Part of the fitted repeats that patterns use up; the rest keeps lengths at hand to fill gaps.
-FITTED = 0.9
-#: Pieces of one length are numbered in so many groups, so that a common length is shared out.
-GROUPS = 64
+#: Parts of the fitted repeats that patterns may use up; the rest keeps lengths at hand to fill gaps.
+FITTED = (1.0, 0.9, 0.75, 0.5, 0.25, 0.1, 0.05, 0.0)
+#: Pieces of one length are numbered in groups of about so many, so that a common length is shared out.
+GROUP_PIECES = 1 << 20
 
 
 class Run(NamedTuple):
@@ -74,6 +75,30 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def plan(histogram: dict[int, int], capacity: int, steps: int = STEPS) -> list[Run]:
     """Runs that place every piece of a histogram {length: count} in a sequence."""
     width = -(-capacity // steps)
+    wanted = np.zeros(steps)
+    for length, count in histogram.items():
+        wanted[-(-length // width) - 1] += count
+    choices = patterns(steps)
+    matrix = np.zeros((steps, len(choices)))
+    for column, choice in enumerate(choices):
+        for part in choice:
+            matrix[part - 1, column] += 1
+    repeats = nonnegative_least_squares(matrix, wanted)
+    used = [(choices[column], repeats[column]) for column in np.argsort(-repeats, kind="stable") if repeats[column] > 0]
+    least = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    best: tuple[int, list[Run]] | None = None
+    for share in FITTED:
+        found = _placed(histogram, capacity, width, [(parts, int(times * share + 1e-6)) for parts, times in used])
+        if best is None or found[0] < best[0]:
+            best = found
+        if best[0] == least:
+            break
+    return best[1]
+
+
+def _placed(histogram: dict[int, int], capacity: int, width: int,
+            repeats: list[tuple[tuple[int, ...], int]]) -> tuple[int, list[Run]]:
+    """How many sequences the pieces need if patterns are repeated so often at most, and the runs."""
     left = dict(histogram)
     used: dict[int, int] = defaultdict(int)
     runs: list[Run] = []
@@ -93,24 +118,13 @@ def plan(histogram: dict[int, int], capacity: int, steps: int = STEPS) -> list[R
             room[free].append((sequence, count))
 
     lengths = sorted(left)
-    wanted = np.zeros(steps)
-    for length, count in left.items():
-        wanted[-(-length // width) - 1] += count
-    choices = patterns(steps)
-    matrix = np.zeros((steps, len(choices)))
-    for column, choice in enumerate(choices):
-        for part in choice:
-            matrix[part - 1, column] += 1
-    repeats = nonnegative_least_squares(matrix, wanted)
-
-    for column in np.argsort(-repeats, kind="stable"):
-        rest = int(repeats[column] * FITTED + 1e-6)
+    for choice, rest in repeats:
         while rest > 0:
             # Each part takes the longest piece of its step, and the last one the longest that
             # fits the room left.  A run lasts until one of the lengths is used up.
             parts: list[int] = []
-            for i, part in enumerate(choices[column]):
-                highest = capacity - sum(parts) if i and i == len(choices[column]) - 1 else part * width
+            for i, part in enumerate(choice):
+                highest = capacity - sum(parts) if i and i == len(choice) - 1 else part * width
                 fits = (n for n in reversed(lengths[:bisect_right(lengths, highest)]) if left[n] > parts.count(n))
                 parts.append(next(fits, 0))
             if not all(parts) or sum(parts) < capacity:
@@ -143,7 +157,7 @@ def plan(histogram: dict[int, int], capacity: int, steps: int = STEPS) -> list[R
             put(length, count, sequence, free)
             open_room(free, sequence + count, there - count)
             open_room(free - length, sequence, count)
-    return runs
+    return sequences, runs
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -151,15 +165,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` have ``doc_id``, ``piece`` and ``length`` from 1 to ``capacity``; it is read
     several times, so it should be a stored table.  Offsets leave no gaps.  The plan and the
-    group offsets are broadcast: their size depends on ``capacity`` only.
+    offsets of groups are broadcast: their size depends on ``capacity``, and grows by one row
+    for each ``GROUP_PIECES`` pieces.
     """
     spark = pieces.sparkSession
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)))
+    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    groups = np.array([max(1, -(-histogram.get(length, 0) // GROUP_PIECES)) for length in range(capacity + 1)])
+    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)[F.col("length")]))
     counts = grouped.groupBy("length", "_group").count()
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select(F.col("length").alias("_length"), F.col("_group").alias("_in"),
                            F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    histogram = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     runs = spark.createDataFrame(plan(histogram, capacity) if histogram else [],
                                  "run_length int, first_rank long, count long, first_sequence long, offset long")
     inside = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece")) - 1

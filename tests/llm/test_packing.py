@@ -69,7 +69,23 @@ def test_least_squares_finds_a_known_solution():
     assert packing.nonnegative_least_squares(a, -a.sum(axis=1)).max() == 0
 
 
-def test_documents_are_packed(odd_docs):
+@pytest.mark.parametrize("seed", [2, 3])
+def test_patterns_cost_no_sequence(monkeypatch, seed):
+    """They are used only as far as best fit alone wouldn't need fewer sequences."""
+    rng = np.random.default_rng(seed)
+    lengths, counts = np.unique(np.minimum(2048, 1 + rng.lognormal(5.5, 0.9, 50_000).astype(int)), return_counts=True)
+    histogram = dict(zip(lengths.tolist(), counts.tolist(), strict=True))
+
+    def sequences() -> int:
+        return max(run.first_sequence + run.count for run in packing.plan(histogram, 2048))
+
+    found = sequences()
+    monkeypatch.setattr(packing, "FITTED", (0.0,))
+    assert -(-int(lengths @ counts) // 2048) <= found <= sequences()
+
+
+def test_documents_are_packed(odd_docs, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 5)
     placed = jobs.pack_documents(odd_docs, TOKENIZER).collect()
     check([(r.sequence_id, r.offset, r.length) for r in placed], jobs.SEQUENCE_TOKENS)
     assert len({(r.doc_id, r.piece) for r in placed}) == len(placed)
