@@ -128,15 +128,18 @@ def _grouped(points: DataFrame, max_distance: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
-    ``component_id`` is the smallest doc_id that chains of close fingerprints lead to.
-    Documents without words share fingerprint 0.
+    ``component_id`` is the smallest doc_id that chains of close fingerprints lead to, or null if
+    no document there has an id.  Only texts link documents: those that share a doc_id are
+    told apart by their rows.  Documents without words share fingerprint 0.
 
     Copies are first reduced to one point per fingerprint.
     """
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    points = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "points")
-    groups = _grouped(points, max_distance).select("fingerprint", F.col("label").alias("component_id"))
-    return marked.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    marked = stored(fingerprints(docs, shingle_words).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
+    points = stored(marked.groupBy("fingerprint").agg(F.min("_row").alias("node"), F.min("doc_id").alias("least")), "points")
+    labelled = stored(_grouped(points, max_distance), "groups")
+    smallest = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
+    groups = labelled.join(smallest, "label").select("fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -78,3 +78,10 @@ def test_long_chains_have_one_label(spark):
     links = spark.createDataFrame([*zip(order, order[1:], strict=False), (900, 901)], "a long, b long")
     labels = smallest_reachable(links).groupBy("label").agg(F.count("*").alias("n")).collect()
     assert {(r.label, r.n) for r in labels} == {(0, 300), (900, 2)}
+
+
+def test_documents_that_share_an_id_do_not_join_groups(spark):
+    texts = [(3, "one two three four five six"), (9, "one two three four five six"), (9, "all other words stand in this text"),
+             (12, "all other words stand in this text"), (None, "a text without any id")]
+    found = simhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (3, 3), (9, 3), (9, 9), (12, 9)]
