@@ -12,7 +12,7 @@ from pairwatch.llm import (decontamination, importance, language_model, packing,
 from pairwatch.llm.stored import stored
 from pairwatch.llm.texts import by_document
 from pairwatch.llm.tokens import token_pieces
-from pairwatch.session import scratch_path
+from pairwatch.plans.io import table_location
 from pairwatch.sources.topic import table_path
 
 SHARDS = 24
@@ -48,15 +48,13 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shard of nearly equal bytes for each document, through a stored map of virtual slots."""
+    """A shard of nearly equal bytes for each document, through a map of virtual slots that is kept for the next run."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    records = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        slot_sharding.slot_of(F.col("doc_id")).alias("vslot"))
+    records = slot_sharding.with_slots(_table(spark, data_dir, "documents").select(
+        "doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")))
     sizes = stored(slot_sharding.slot_sizes(records), "slot-sizes")
-    path = scratch_path(spark, "slot-map")
-    slot_sharding.save_map(slot_sharding.new_map(sizes, SHARDS), path, version=1)
-    placed = slot_sharding.assign(records, slot_sharding.read_map(spark, path), sizes)
+    slot_map = slot_sharding.kept_map(spark, sizes, SHARDS, table_location(spark, "slot_map", data_dir))
+    placed = slot_sharding.assign(records, slot_map, sizes)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 

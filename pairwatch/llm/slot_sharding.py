@@ -1,6 +1,6 @@
 """Sharding through fixed virtual slots.
 
-A record's slot is a hash of its key and never changes.  A small versioned table maps slots
+A record's slot is a hash of its doc_id and never changes.  A small versioned table maps slots
 to shards.  It is made from the bytes that each slot holds; to rebalance, a new version
 moves a few slots and leaves all others where they are.
 """
@@ -9,14 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from pairwatch.llm.stored import stored
+from pairwatch.operators.skew import detect_heavy_groups
 
 #: Enough slots that each is a small part of a shard, few enough that their map is always small.
 SLOTS = 8192
 
 
-def slot_of(key: Column, slots: int = SLOTS) -> Column:
-    """The slot of a key; a null key has one too."""
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+def slot_of(*key: Column, slots: int = SLOTS) -> Column:
+    """The slot of a key of one or more columns; nulls add nothing to it."""
+    return F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
+
+
+def with_slots(records: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``records`` with their ``vslot``, stored.
+
+    Records without a doc_id, or with one that many share, are told apart by their row as well,
+    so that no slot grows with them; they have no slot of their own to keep.
+    """
+    rows = stored(records.withColumn("_row", F.monotonically_increasing_id()), "records")
+    common = detect_heavy_groups(rows.select("doc_id").where("doc_id IS NOT NULL"), ["doc_id"], min_rows=1)
+    marked = rows.join(F.broadcast(common.frame(rows.sparkSession)), "doc_id", "left")
+    row = F.when(F.col("doc_id").isNull() | F.col("_hot_group"), F.col("_row"))
+    return marked.withColumn("vslot", slot_of(F.col("doc_id"), row, slots=slots)).drop("_hot_group", "_row")
 
 
 def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -82,6 +99,19 @@ def read_map(spark, path: str, version: int | None = None) -> DataFrame:
     return versions.where(F.col("version") == version).select("vslot", "shard")
 
 
+def kept_map(spark, sizes: DataFrame, shards: int, path: str) -> DataFrame:
+    """The map stored at ``path``, made or edited for the present sizes; a new version only if slots move."""
+    try:
+        latest = spark.read.schema("vslot int, shard int, version int").parquet(path).agg(F.max("version")).first()[0] or 0
+    except AnalysisException:
+        latest = 0
+    old = read_map(spark, path, latest) if latest else None
+    new = rebalanced_map(old, sizes, shards) if latest else new_map(sizes, shards)
+    if not latest or not new.exceptAll(old).isEmpty():
+        save_map(new, path, latest + 1)
+    return read_map(spark, path)
+
+
 def assign(records: DataFrame, slot_map: DataFrame, sizes: DataFrame) -> DataFrame:
     """Records with their ``shard`` and their ``position`` in it, from 0 without gaps.
 

@@ -20,7 +20,7 @@ def test_every_document_has_a_place_and_shards_are_even(spark, sf001):
 
 
 def test_rebalancing_moves_few_slots(spark, tmp_path):
-    records = spark.range(20_000).select("id", slot_sharding.slot_of(F.col("id"), 512).alias("vslot"), (F.col("id") % 90 + 8).alias("size"))
+    records = spark.range(20_000).select("id", slot_sharding.slot_of(F.col("id"), slots=512).alias("vslot"), (F.col("id") % 90 + 8).alias("size"))
     sizes = slot_sharding.slot_sizes(records, 512).cache()
     path = str(tmp_path / "map")
     slot_sharding.save_map(slot_sharding.new_map(sizes, 8), path, 1)
@@ -44,3 +44,22 @@ def test_odd_records(spark):
     assert sorted(Counter((r.shard, r.position) for r in placed).values()) == [1] * 4
     nothing = slot_sharding.slot_sizes(records.limit(0))
     assert slot_sharding.assign(records.limit(0), slot_sharding.new_map(nothing, 3), nothing).count() == 0
+
+
+def test_missing_and_common_ids_spread_over_all_shards(spark, tmp_path):
+    """Half of the records have no id and a quarter share one; a second run keeps the map, a larger input edits it."""
+    def records(n):
+        number = F.col("id")
+        return spark.range(n).select(F.when(number % 4 == 0, number).when(number % 4 == 1, -1).alias("doc_id"),
+                                     (number % 90 + 8).alias("size"))
+
+    path, maps = str(tmp_path / "map"), []
+    for n in (20_000, 20_000, 50_000):
+        rows = slot_sharding.with_slots(records(n))
+        sizes = slot_sharding.slot_sizes(rows).cache()
+        slot_map = slot_sharding.kept_map(spark, sizes, 8, path)
+        load = {r.shard: r.load for r in slot_map.join(sizes, "vslot").groupBy("shard").agg(F.sum("bytes").alias("load")).collect()}
+        assert len(load) == 8 and max(load.values()) < 1.05 * min(load.values())
+        maps.append({r.vslot: r.shard for r in slot_map.collect()})
+    assert maps[0] == maps[1] != maps[2]
+    assert sum(maps[1][slot] != shard for slot, shard in maps[2].items()) < slot_sharding.SLOTS / 3
