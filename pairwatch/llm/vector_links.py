@@ -125,8 +125,10 @@ def _in_buckets(points: DataFrame, hashes: int) -> DataFrame:
 def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
     """Points by ``bucket`` and ``tile``.  A bucket of many points has a tile for each pair of its groups."""
     keyed = points.withColumn("bucket", F.explode("buckets"))
-    large = (points.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("_n"))
-             .where(F.col("_n") > tile_rows).select("bucket", F.ceil(F.col("_n") / tile_rows).cast("int").alias("_groups")))
+    # Stored, so that Spark sees how few they are and joins without a shuffle where it can.
+    large = stored(points.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("_n"))
+                   .where(F.col("_n") > tile_rows).select("bucket", F.ceil(F.col("_n") / tile_rows).cast("int").alias("_groups")),
+                   "large-buckets")
     groups = F.coalesce("_groups", F.lit(1))
     group = F.pmod(F.xxhash64("node"), groups).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), groups - 1), lambda other: F.struct(
