@@ -1,5 +1,6 @@
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -90,3 +91,29 @@ def test_quality_scores_of_odd_texts(odd_docs, odd_texts):
     scores = odd_docs.select("doc_id", quality_model.quality_score(F.col("text"), weights).alias("s")).collect()
     assert len(scores) == len(odd_texts) and all(0 <= r.s <= 1 for r in scores)
     assert len({r.s for r in scores if not (odd_texts[r.doc_id] or "").strip()}) == 1
+
+
+def test_weights_equal_plain_updates():
+    """Each update as its formula has it, place by place; the texts are made up for the test."""
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choices("Good plain words make BAD $$ 99 lines".split(), k=rng.randint(0, 12))).encode(), rng.randint(0, 1))
+            for _ in range(60)]
+    rate, smooth, l1, l2 = 0.5, 1.0, 0.02, 0.1
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(place):
+        if abs(z[place]) <= l1:
+            return 0.0
+        return -(z[place] - math.copysign(l1, z[place])) / ((smooth + math.sqrt(n[place])) / rate + l2)
+
+    words = quality_model._Words()
+    for text, label in rows * quality_model.EPOCHS:
+        found = [(int(place), float(value)) for place, value in zip(*quality_model.features(text, words), strict=True)]
+        weights = {place: weight(place) for place, _ in found}
+        error = 1 / (1 + math.exp(-sum(weights[place] * value for place, value in found))) - label
+        for place, value in found:
+            gradient = error * value
+            z[place] += gradient - (math.sqrt(n[place] + gradient ** 2) - math.sqrt(n[place])) / rate * weights[place]
+            n[place] += gradient ** 2
+    learned = quality_model.learn(rows)
+    assert {int(i): pytest.approx(learned[i], abs=1e-6) for i in np.flatnonzero(learned)} == {i: weight(i) for i in z if weight(i)}
