@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from pairwatch.llm.components import smallest_reachable
 from pairwatch.llm.stored import stored
-from pairwatch.llm.texts import LOWER_ASCII, by_document, text_function
+from pairwatch.llm.texts import LOWER_ASCII, text_function
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

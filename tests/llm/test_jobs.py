@@ -4,7 +4,6 @@ import hashlib
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from pairwatch.llm import jobs
 from tests.llm.test_rule_ledger import by_hand
