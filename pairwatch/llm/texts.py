@@ -46,6 +46,18 @@ def text_function(make: Callable[[], TextFunction], result: DataType | str) -> C
     return lambda text: udf(text.cast("binary"))
 
 
+def map_values(function: Callable[[Any], Any], result: DataType | str) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to each value as a Python object; null stays null."""
+    kind = DataType.fromDDL(result) if isinstance(result, str) else result
+    arrow = to_arrow_type(kind)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else function(value) for value in values.to_pylist()], type=arrow)
+
+    run.__annotations__ = {"values": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, kind)
+
+
 def map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: str,
              batch_rows: int = 1024) -> DataFrame:
     """What ``function`` makes of the rows of each partition, read in their order and not held."""

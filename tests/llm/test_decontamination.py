@@ -48,6 +48,15 @@ def test_hits_equal_a_search_by_hand_in_one_block_and_in_many(tables, max_bytes)
             assert WORD.match(passage.lower()) and len(WORD.findall(lower(passage))) <= r.found.n_hit
 
 
+def test_further_blocks_leave_rows_and_columns_as_they_are(tables):
+    docs, texts, benchmark, _ = tables
+    twice = docs.union(docs)
+    marked = decontamination.mark_passages(twice, benchmark, "found", max_bytes=100)
+    assert marked.columns == [*docs.columns, "found"]
+    one = decontamination.mark_passages(twice, benchmark, "found")
+    assert sorted(map(str, marked.collect())) == sorted(map(str, one.collect()))
+
+
 def test_blocks_bound_the_nodes_of_their_automata(spark):
     rng = random.Random(9)
     words = [f"w{rng.randrange(5000)}" for _ in range(30_000)]
