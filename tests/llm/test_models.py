@@ -53,6 +53,30 @@ def test_long_texts_cost_the_same_in_parts(monkeypatch):
     assert model.code_lengths(text) == pytest.approx(whole, rel=1e-4)
 
 
+def test_statistics_counted_in_tasks_equal_those_of_whole_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("abc é", k=rng.randrange(90))), f"l{i % 3}") for i in range(60)] + [(60, "", "empty")]
+    samples: dict[str, list[bytes]] = {}
+    for _, text, lang in rows:
+        samples.setdefault(lang, []).append(text.encode())
+    learned = language_model.learn_from(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(7))
+    wanted = language_model.learn(samples)
+    assert learned.languages == wanted.languages
+    assert learned.code_lengths(b"abc xyz") == pytest.approx(wanted.code_lengths(b"abc xyz"), rel=1e-6)
+    assert learned.code_lengths(b"abc")[0] == 24
+
+
+def test_a_language_takes_no_more_room_beside_others():
+    alphabets = ["".join(chr(0x400 * i + j) for j in range(40)) for i in range(1, 9)]
+    samples = {a[0]: ["".join(random.Random(1).choices(a, k=3000)).encode()] for a in alphabets}
+
+    def sizes(model):
+        return {name: tree.cost.nbytes + tree.context.nbytes for name, tree in zip(model.languages, model.trees, strict=True)}
+
+    together = sizes(language_model.learn(samples))
+    assert all(sizes(language_model.learn({name: samples[name]})) == {name: together[name]} for name in samples)
+
+
 def test_texts_without_letters_or_known_languages_are_undetermined(spark):
     docs = spark.createDataFrame([(0, None), (1, ""), (2, "12 ... ²"), (3, "the cat"), (4, "ж")], "doc_id long, text string")
     model = language_model.learn({"aa": [b"the cat sat"], "bb": [b"xyz zyx"]})
