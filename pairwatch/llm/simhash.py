@@ -8,6 +8,7 @@ every close pair without comparing all of them.  The distance is then checked in
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARED_BLOCKS = 2
 
+_ROW_COST = 20  # what it costs to move a row to its block, in comparisons
 _SEED = 42
 _CHUNK = 1 << 16  # shingles whose bits are counted at a time
 
@@ -55,6 +57,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fingerprint"))
 
 
+def shared_blocks(n_points: int, max_distance: int = MAX_DISTANCE) -> int:
+    """How many blocks close pairs should be joined on, ``SHARED_BLOCKS`` at least.
+
+    More of them copy each fingerprint more often, but leave fewer in each block.  Any number
+    finds the same pairs.
+    """
+
+    def cost(shared: int) -> float:
+        n_blocks = max_distance + shared
+        return comb(n_blocks, shared) * (_ROW_COST + n_points / 2 ** (64 * shared / n_blocks + 1))
+
+    return min(range(SHARED_BLOCKS, SHARED_BLOCKS + 5), key=cost)
+
+
 def _blocks(max_distance: int, shared: int) -> list[int]:
     """Masks of the bits that a pair within ``max_distance`` agrees in, one mask at least."""
     n_blocks = max_distance + shared
@@ -119,9 +135,10 @@ def _grouped(points: DataFrame, max_distance: int) -> DataFrame:
     pairs gives out only those that still join different groups, so no group costs the square
     of its size in pairs.
     """
-    gathered = _labelled(points, smallest_reachable(hub_links(points, max_distance)), "node")
+    shared = shared_blocks(points.count(), max_distance)
+    gathered = _labelled(points, smallest_reachable(hub_links(points, max_distance, shared)), "node")
     gathered = stored(gathered, "gathered")
-    merged = smallest_reachable(close_pairs(gathered, max_distance))
+    merged = smallest_reachable(close_pairs(gathered, max_distance, shared))
     return _labelled(gathered.withColumnRenamed("label", "hub"), merged, "hub")
 
 

@@ -58,6 +58,18 @@ def test_close_pairs_finds_each_pair_once(spark, distance, shared):
     assert {(r.b, r.a) for r in simhash.hub_links(table, distance, shared).collect()} <= wanted
 
 
+def test_more_fingerprints_share_more_blocks():
+    chosen = [simhash.shared_blocks(10 ** power) for power in range(12)]
+    assert chosen == sorted(chosen) and chosen[0] == simhash.SHARED_BLOCKS < chosen[-1]
+
+
+@pytest.mark.parametrize("shared", [3, 4])
+def test_groups_are_the_same_for_any_number_of_shared_blocks(monkeypatch, odd_docs, shared):
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(odd_docs).collect()}
+    monkeypatch.setattr(simhash, "shared_blocks", lambda n, distance: shared)
+    assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(odd_docs).collect()} == groups
+
+
 def test_repeated_rows_and_empty_tables(spark, odd_docs):
     twice = odd_docs.union(odd_docs)
     assert simhash.keep_one_of_each(twice).count() == simhash.keep_one_of_each(odd_docs).count()
