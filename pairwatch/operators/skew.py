@@ -94,13 +94,14 @@ def attach_group_facts(rows: DataFrame, facts: DataFrame, group_cols: Sequence[s
 
 
 def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 rank_col: str = "n", first_col: str | None = None,
+                 rank_col: str = "n", first_col: str | None = None, second_col: str | None = None,
                  heavy: HeavyGroups | None = None, drop_copies: bool = False) -> DataFrame:
     """Add the 1-based position of each row within its group, in ``order_cols`` order.
 
     The first order column must be a timestamp or number and the full order must be
     unique within a group.  With ``first_col``, the group's smallest value of the
-    first order column is added too.
+    first order column is added too, and with ``second_col`` the value that the group's
+    second row has there (null for a single row).
 
     With ``drop_copies``, ``rows`` may hold identical copies of a row; each is kept
     once and positions count distinct rows.  Light groups are numbered with
@@ -119,6 +120,8 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
         out = df.withColumn(rank_col, number.over(by_group.orderBy(*order_cols)).cast("long"))
         if first_col:
             out = out.withColumn(first_col, F.min(lead).over(by_group))
+        if second_col:
+            out = out.withColumn(second_col, F.min(F.when(F.col(rank_col) == 2, F.col(lead))).over(by_group))
         return out.distinct() if drop_copies else out
 
     if not heavy:
@@ -137,9 +140,17 @@ def ordered_rank(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     offsets = sizes.select(*group_cols, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
                            F.min("_least").over(by_group).alias("_first"))
     in_part = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols)
-    hot_ranked = (placed.withColumn("_local", F.row_number().over(in_part))
-                  .join(offsets, [*group_cols, "_part"])
-                  .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("long")))
+
+    def numbered(parts: DataFrame) -> DataFrame:
+        return (placed.join(parts, [*group_cols, "_part"])
+                .withColumn(rank_col, (F.row_number().over(in_part) + F.col("_offset")).cast("long")))
+
+    hot_ranked = numbered(offsets)
+    if second_col:
+        # A group's second row lies in a part with one row before it at most.
+        second = numbered(offsets.where("_offset < 2")).where(F.col(rank_col) == 2)
+        second = second.select(*group_cols, F.col(lead).alias(second_col))
+        hot_ranked = hot_ranked.join(F.broadcast(second), group_cols, "left")
     if first_col:
         hot_ranked = hot_ranked.withColumnRenamed("_first", first_col)
-    return light.unionByName(hot_ranked.drop("_local", "_offset", "_part", "_first"))
+    return light.unionByName(hot_ranked.drop("_offset", "_part", "_first"))

@@ -180,27 +180,33 @@ def revived_keys(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
 
 
 def ranked_messages(msgs: DataFrame, heavy: HeavyGroups | None = None,
-                    drop_copies: bool = False) -> DataFrame:
+                    drop_copies: bool = False, with_second: bool = False) -> DataFrame:
     """Every message with ``n``, its 1-based position in its key by (ts, partition, offset),
     and ``first_ts``, its key's earliest time.
 
+    ``with_second`` adds ``second_ts``, the time of the key's second message.  It decides the
+    key's verdict, so a job on messages needs no further pass for that.
+
     ``drop_copies``: ``msgs`` may still hold copies of a record (see
     ``sources.topic.message_rows``); they are dropped inside the keyed numbering.
     """
     return ordered_rank(msgs, ["key"], ["ts", "partition_id", "record_offset"],
-                        rank_col="n", first_col="first_ts", heavy=heavy, drop_copies=drop_copies)
+                        rank_col="n", first_col="first_ts", second_col="second_ts" if with_second else None,
+                        heavy=heavy, drop_copies=drop_copies)
 
 
 def late_messages(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
-                  as_of: AsOf = None, heavy: HeavyGroups | None = None) -> DataFrame:
-    """Messages after their key's deadline, with their position and the key's verdict."""
+                  as_of: AsOf = None, heavy: HeavyGroups | None = None, drop_copies: bool = False) -> DataFrame:
+    """Messages after their key's deadline, with their position and the key's verdict.
+
+    A key with a late message has its verdict: an alert if the second message was late, too.
+    """
     m = counted(msgs, as_of).select("partition_id", "record_offset", "key", "ts")
-    heavy = heavy if heavy is not None else detect_heavy_groups(m, ["key"])
-    ranked = ranked_messages(m, heavy)
-    late = ranked.filter(F.col("ts") > plus_seconds(F.col("first_ts"), timeout_s))
-    verdicts = key_facts(m, timeout_s, as_of, heavy=heavy).select("key", "deadline", "status")
-    return (attach_group_facts(late, verdicts, ["key"], heavy)
-            .select("partition_id", "record_offset", "key", "ts", "deadline", "n", "status"))
+    ranked = ranked_messages(m, heavy, drop_copies, with_second=True)
+    status = F.when(F.col("second_ts") > F.col("deadline"), F.lit("alert")).otherwise(F.lit("complete"))
+    return (ranked.withColumn("deadline", plus_seconds(F.col("first_ts"), timeout_s))
+            .filter(F.col("ts") > F.col("deadline"))
+            .select("partition_id", "record_offset", "key", "ts", "deadline", "n", status.alias("status")))
 
 
 def message_roles(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,

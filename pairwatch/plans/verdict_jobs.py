@@ -63,7 +63,8 @@ def tracked_counts(spark: SparkSession, data_dir: str,
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.late_messages(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    return verdicts.late_messages(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir),
+                                  drop_copies=True)
 
 
 def verdict_summary(spark: SparkSession, data_dir: str,
@@ -156,7 +157,8 @@ def top_keys_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processor_activity_log(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """The processor's console lines as a table (written), optionally also shown on the console."""
-    log = activity.processor_activity_log(load_messages(spark, data_dir), heavy=heavy_keys(spark, data_dir))
+    log = activity.processor_activity_log(load_message_rows(spark, data_dir), heavy=heavy_keys(spark, data_dir),
+                                          drop_copies=True)
     table = write_table(log, "processor_activity_log", data_dir)
     if show:
         table.orderBy("at", "kind", "key").show(truncate=False)
