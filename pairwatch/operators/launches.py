@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairwatch import DEFAULT_TIMEOUT_SECONDS
 from pairwatch.functions.timecols import MICROS_PER_DAY, utc_day
-from pairwatch.operators.skew import HeavyGroups
+from pairwatch.operators.skew import HeavyGroups, detect_heavy_groups, split_heavy
 from pairwatch.operators.verdicts import key_facts
 
 MAX_BROADCAST_LAUNCHES = 200_000
@@ -153,16 +154,26 @@ def launch_messages(msgs: DataFrame, launches: DataFrame) -> DataFrame:
             .drop("_day"))
 
 
-def launch_replay_alerts(msgs: DataFrame, launches: DataFrame,
-                         timeout_s: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+def _heavy_replays(seen: DataFrame, heavy: HeavyGroups) -> HeavyGroups:
+    """The heavy (launch, key) groups of ``seen``, looked for among ``heavy`` keys only."""
+    by = ["launch_id", "key"]
+    if heavy:
+        return detect_heavy_groups(split_heavy(seen, ["key"], heavy)[1], by)
+    return HeavyGroups(by, StructType([seen.schema[c] for c in by]), [], heavy.min_rows)
+
+
+def launch_replay_alerts(msgs: DataFrame, launches: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS,
+                         heavy: HeavyGroups | None = None) -> DataFrame:
     """The alerts each launch raised, replaying history as that launch saw it.
 
     Verdicts are computed per (launch, key) with the same skew-aware per-group
     machinery as the overall verdicts; a launch alerts when it was still running at
-    the deadline and had seen exactly one message of the key by then.
+    the deadline and had seen exactly one message of the key by then.  ``msgs`` may hold
+    copies of a record.  ``heavy`` are the heavy keys of all messages.
     """
     seen = launch_messages(msgs.select("partition_id", "record_offset", "key", "ts"), launches)
-    facts = key_facts(seen, timeout_s, group_cols=["launch_id", "key"])
+    heavy = detect_heavy_groups(msgs, ["key"]) if heavy is None else heavy
+    facts = key_facts(seen, timeout_s, group_cols=["launch_id", "key"], heavy=_heavy_replays(seen, heavy))
     stops = _maybe_broadcast(launches.select("launch_id", "stopped_at"), launches.count())
     return (facts.join(stops, "launch_id")
             .filter((F.col("n_due") == 1)

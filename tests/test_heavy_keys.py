@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairwatch.operators import skew
-from pairwatch.plans import verdict_jobs
+from pairwatch.plans import launch_jobs, verdict_jobs
 from pairwatch.plans.sql import reference_sql
 from pairwatch.session import HEAVY_ROWS_CONF
 from tests.compare import assert_same
@@ -30,6 +30,11 @@ def test_heavy_path_matches_sql(spark, odd, low_heavy_threshold, name):
     assert_same(getattr(verdict_jobs, name)(spark, odd), reference_sql(name), odd)
 
 
+@pytest.mark.parametrize("name", ["launch_replay_alerts", "overlapping_launch_alerts", "launch_straddle_false_alerts"])
+def test_heavy_replays_match_sql(spark, odd, low_heavy_threshold, name):
+    assert_same(getattr(launch_jobs, name)(spark, odd), reference_sql(name), odd)
+
+
 @pytest.mark.parametrize("spread_s", [0, 30 * 86400])
 def test_heavy_rows_at_one_time_or_over_a_month_are_numbered(spark, spread_s):
     """A key with all rows at one timestamp is cut into parts like one spread over a month."""
@@ -41,7 +46,8 @@ def test_heavy_rows_at_one_time_or_over_a_month_are_numbered(spark, spread_s):
     heavy = skew.detect_heavy_groups(rows, ["key"], min_rows=300)
     assert [r[0] for r in heavy.rows] == ["hot"] and heavy.parts() == 17
     order = ["ts", "partition_id", "record_offset"]
-    found = skew.ordered_rank(rows.union(rows), ["key"], order, first_col="first", heavy=heavy, drop_copies=True).collect()
+    found = skew.ordered_rank(rows.union(rows), ["key"], order, first_col="first", second_col="second", heavy=heavy,
+                              drop_copies=True).collect()
     hot = sorted((r for r in found if r.key == "hot"), key=lambda r: tuple(r[c] for c in order))
-    assert [r.n for r in hot] == list(range(1, 4901)) and {r.first for r in hot} == {hot[0].ts}
-    assert len(found) == n and all(r.n == 1 for r in found if r.key != "hot")
+    assert [r.n for r in hot] == list(range(1, 4901)) and {(r.first, r.second) for r in hot} == {(hot[0].ts, hot[1].ts)}
+    assert len(found) == n and all((r.n, r.second) == (1, None) for r in found if r.key != "hot")
