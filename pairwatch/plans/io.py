@@ -24,9 +24,9 @@ def load_messages(spark: SparkSession, data_dir: str, with_value: bool = False)
     return messages(load_records(spark, data_dir), with_value=with_value)
 
 
-def load_message_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_message_rows(spark: SparkSession, data_dir: str, with_value: bool = False) -> DataFrame:
     """Messages with copies of a record still in, for jobs that drop them themselves."""
-    return message_rows(load_records(spark, data_dir))
+    return message_rows(load_records(spark, data_dir), with_value=with_value)
 
 
 def heavy_keys(spark: SparkSession, data_dir: str) -> HeavyGroups:
