@@ -2,46 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pairwatch.streaming.sinks import BatchTable
 
 CHANGELOG_SCHEMA = "partition_id int, record_offset long, key string, ts_us long, n long"
 
-_RECORD = {"partition_id": "int32", "record_offset": "int64", "ts_us": "int64"}
-_PART_ROWS = 100_000  # rows given out at a time
 
-
-class ArrivalCounter(StatefulProcessor):
-    """Counts each key's messages as they arrive and emits the running count per message.
+def count_arrivals(msgs: DataFrame, batch_id: int, sink: str) -> None:
+    """Add the running counts of one micro-batch of ``msgs`` to the changelog in ``sink``.
 
     Within a micro-batch a key's messages are taken in (partition, offset) order, so
-    within a partition the count rises with the offset, as in the topic.  They are held
-    as packed numbers, 20 bytes each, and given out in parts.
+    within a partition the count rises with the offset, as in the topic.  The counts go on
+    from those of earlier micro-batches in the changelog.
     """
-
-    def __init__(self, ignore_key: str | None = None):
-        self.ignore_key = ignore_key
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        key = key[0]
-        if self.ignore_key is not None and key == self.ignore_key:
-            return
-        parts = [[part[name].to_numpy(kind) for name, kind in _RECORD.items()] for part in rows]
-        partition_id, record_offset, ts_us = map(np.concatenate, zip(*parts, strict=True))
-        del parts
-        order = np.lexsort((record_offset, partition_id))
-        seen = self.count.get()[0] if self.count.exists() else 0
-        self.count.update((int(seen + len(order)),))
-        for at in range(0, len(order), _PART_ROWS):
-            part = order[at:at + _PART_ROWS]
-            yield pd.DataFrame({"partition_id": partition_id[part], "record_offset": record_offset[part], "key": key,
-                                "ts_us": ts_us[part], "n": seen + at + np.arange(1, len(part) + 1, dtype="int64")})
-
-    def close(self) -> None:
-        pass
+    table = BatchTable(sink, CHANGELOG_SCHEMA, ("key", "n"), lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+    seen = table.before(msgs.sparkSession, batch_id).select("key", F.col("n").alias("_seen"))
+    number = F.row_number().over(Window.partitionBy("key").orderBy("partition_id", "record_offset"))
+    counted = msgs.join(seen, "key", "left").withColumn("n", F.coalesce("_seen", F.lit(0)) + number)
+    table.write(counted.select("partition_id", "record_offset", "key", "ts_us", "n"), batch_id)

@@ -14,7 +14,8 @@ it costs the same however long the table has been kept.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,3 +121,46 @@ class KeyedLog:
         except AnalysisException:
             files = []
         return 1 + max([-1 if held is None else held, *(int(re.search(r"/batch=(-?\d+)/", file)[1]) for file in files)])
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """Rows that micro-batches add, each in a folder of its own, and a summary of those of earlier batches.
+
+    A batch that is repeated after a failure replaces its folder and reads only earlier ones.
+    ``merge`` makes the summary, one row for each key, from ``columns`` of the rows where ``kept``
+    holds, or from summaries.  It is stored after every ``SNAPSHOT_EVERY`` batches, so that a
+    batch opens few folders.
+    """
+
+    path: str
+    schema: str
+    columns: tuple[str, ...]
+    merge: Callable[[DataFrame], DataFrame]
+    kept: str = "true"
+    first: int = 0
+
+    def rows(self, spark: SparkSession, batches: range, part: str = "") -> DataFrame:
+        if not batches:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/batch={number}{part}" for number in batches]
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
+    def write(self, rows: DataFrame, batch_id: int, part: str = "", partition_by: Sequence[str] = ()) -> None:
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}{part}")
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The summary of all batches before this one."""
+        base = batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        if batch_id == base > 0:
+            self._gather(spark, base - SNAPSHOT_EVERY, base).write.mode("overwrite").parquet(self._snapshot(base))
+        return self._gather(spark, base, batch_id)
+
+    def _snapshot(self, batch_id: int) -> str:
+        return f"{self.path}/_summaries/{batch_id}"
+
+    def _gather(self, spark: SparkSession, base: int, end: int) -> DataFrame:
+        rows = self.rows(spark, range(base or self.first, end)).where(self.kept).select(*self.columns)
+        if base:
+            rows = rows.unionByName(spark.read.parquet(self._snapshot(base)).select(*self.columns))
+        return self.merge(rows)

@@ -1,32 +1,26 @@
-"""The streaming verdict processor: per-key deadlines on event time.
+"""The streaming verdict rule: per-key deadlines on event time, kept in tables.
 
-For each key the processor keeps a small summary and the messages that are not yet
-*final*, i.e. not yet behind the watermark.  Once the watermark passes a message's
-time, no earlier message of the key can still arrive (it would be dropped as late),
-so final messages are numbered in (ts, partition, offset) order and folded into the
-summary: the first one fixes ``first_ts`` and the deadline, the second gives
-``second_ts``, and every final message at or before the deadline adds to ``n_due``.
-When the watermark passes the deadline the verdict is decided by comparing times,
-not by the live count, so a follow-up that arrived late cannot hide an alert.  A
-key gets one verdict; later messages are reported as late but change nothing.
-
-Held messages lie in a map from time to packed rows, a minute or less in each entry.  They are
-written as they come and taken out minute by minute, so a key that never stops sending needs
-no more memory than its messages of one minute do.  Everything the batch jobs compute per key and
-per message comes out of this one processor as typed events:
+Each micro-batch joins its messages, and those still held, to the keys decided so far.  A
+message is *final* once the watermark has passed it: no earlier one of its key can still
+arrive.  When the watermark passes a key's deadline, all messages that count are final, and
+the verdict is decided by comparing times, so a follow-up that arrived late cannot
+hide an alert.  A key gets one verdict; later messages are reported as late but change nothing.
+Everything comes out as typed events:
 
 - ``alert`` / ``complete``: the verdict, once, at the deadline;
 - ``late``: each message after its key's deadline, with its position and the verdict;
-- ``track``: the key's row in the processor's tracking table changed (upsert or delete).
+- ``track``: the key's row in the processor's tracking table changed (upsert or delete);
+- ``held``: the state's messages that are not final or belong to an undecided key;
+- ``settled``: the state's decided keys, with the number of their final messages.
+
+A micro-batch writes its events into a folder of its own and reads only those of earlier ones.  So
+a batch that is repeated after a failure replaces itself, and nothing is lost or written twice.
+After every ``SNAPSHOT_EVERY`` batches the decided keys are gathered, so that a batch opens few folders.
 
-By default a decided key is remembered for ever, as the original processor did:
-its next message is late, never the start of a new timeline.  With ``retention_s``
-a decided key is forgotten once the watermark passes its deadline plus the
-retention, which bounds the state of a long-running job; a message later than that
-starts a new timeline with its own deadline and verdict, wherever micro-batches
-begin and end.  Each timeline carries
-``born_us``, the time of the message that started it, so the tracking table can
-order a key's rows across timelines.
+By default a decided key is remembered for ever, as the original processor did: its next message is
+late, never the start of a new timeline.  With a retention, a decided key is forgotten once the
+watermark passes its deadline plus the retention, and a message later than that starts a new timeline
+with its own deadline and verdict, wherever micro-batches begin and end.
 
 A new job can start from state computed over history (see ``bootstrap``) instead of
 reading all of it again.
@@ -34,232 +28,151 @@ reading all of it again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
-                                                      StatefulProcessorHandle, TimerValues)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pairwatch.streaming.sinks import BatchTable
 
 EVENT_SCHEMA = (
     "kind string, key string, partition_id int, record_offset long, ts_us long, first_us long, "
     "second_us long, deadline_us long, n long, n_due long, n_total long, status string, "
     "deleted boolean, version long, born_us long"
 )
-SUMMARY_SCHEMA = (
-    "first_us long, second_us long, deadline_us long, n_final long, n_due long, n_seen long, "
-    "min_seen_us long, status string, version long, born_us long"
-)
-# Packed messages of one minute, by the earliest time among them; ``piece`` tells pieces of the same time apart.
-HELD_KEY_SCHEMA = "least_us long, piece long"
-HELD_SCHEMA = "messages binary"
-_MESSAGE = np.dtype([("ts_us", "<i8"), ("partition_id", "<i4"), ("record_offset", "<i8")])
-_SPAN_US = 60_000_000
-_SUMMARY = [field.split()[0] for field in SUMMARY_SCHEMA.split(", ")]
-_COLUMNS = ["kind", "key", "partition_id", "record_offset", "ts_us", "first_us", "second_us",
-            "deadline_us", "n", "n_due", "n_total", "status", "deleted", "version", "born_us"]
-
-
-def _event(kind: str, key: str, **fields) -> dict:
-    row = dict.fromkeys(_COLUMNS)
-    row.update(kind=kind, key=key, **fields)
-    return row
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=_COLUMNS)
-    for c in ("partition_id",):
-        out[c] = out[c].astype("Int32")
-    for c in ("record_offset", "ts_us", "first_us", "second_us", "deadline_us", "n", "n_due",
-              "n_total", "version", "born_us"):
-        out[c] = out[c].astype("Int64")
-    out["deleted"] = out["deleted"].astype("boolean")
-    return out
-
-
-def _packed(ts_us, partition_id, record_offset) -> np.ndarray:
-    out = np.empty(len(ts_us), _MESSAGE)
-    out["ts_us"], out["partition_id"], out["record_offset"] = ts_us, partition_id, record_offset
-    return out
-
-
-def _late(key: str, s: dict, messages: np.ndarray) -> pd.DataFrame:
-    """The events of messages after the deadline, numbered on from those counted so far."""
-    out = _frame([_event("late", key, deadline_us=s["deadline_us"], status=s["status"])] * len(messages))
-    for name in _MESSAGE.names:
-        out[name] = pd.array(messages[name], dtype=out[name].dtype)
-    out["n"] = pd.array(s["n_final"] + np.arange(1, len(messages) + 1), dtype="Int64")
-    return out
-
-
-class KeyTimelineProcessor(StatefulProcessor):
-    """Event-time verdicts per key (see module docstring).  Input columns: key, ts_us,
-    partition_id, record_offset; rows of ``ignore_key`` only advance the watermark."""
 
-    def __init__(self, timeout_s: float, ignore_key: str | None = None, retention_s: float | None = None):
-        self.timeout_us = int(round(timeout_s * 1_000_000))
-        self.ignore_key = ignore_key
-        self.retention_us = None if retention_s is None else int(round(retention_s * 1_000_000))
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.summary = handle.getValueState("summary", SUMMARY_SCHEMA)
-        self.held = handle.getMapState("held", HELD_KEY_SCHEMA, HELD_SCHEMA)
-
-    @staticmethod
-    def _fresh() -> dict:
-        return dict.fromkeys(_SUMMARY) | {"n_final": 0, "n_due": 0, "n_seen": 0, "version": 0}
-
-    def _load(self) -> dict:
-        return dict(zip(_SUMMARY, self.summary.get(), strict=True)) if self.summary.exists() else self._fresh()
-
-    def _save(self, s: dict) -> None:
-        self.summary.update(tuple(s[name] for name in _SUMMARY))
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
-        """Take over one key from history: its summary, and its first times if it is undecided."""
-        row = initialState.iloc[0]
-        s = self._fresh()
-        for name in _SUMMARY:
-            if name in row and not pd.isna(row[name]):
-                s[name] = row[name] if name == "status" else int(row[name])
-        self._save(s)
-        held = _packed(row["held_ts_us"], 0, 0)
-        if len(held):
-            self._hold(held, 0)
-            self.handle.registerTimer(int(held["ts_us"].min()) // 1000 + 1)
-        elif self.retention_us is not None:
-            self.handle.registerTimer((s["deadline_us"] + self.retention_us) // 1000 + 1)
-
-    def _track(self, key: str, s: dict, forget: bool = False) -> dict:
-        """The key's tracking-table row after a change: complete keys with nothing late leave
-        it, and so does every key its retention forgets."""
-        s["version"] += 1
-        status = s["status"] or "pending"
-        deleted = forget or (status == "complete" and s["n_seen"] == s["n_due"])
-        return _event("track", key, n_total=s["n_seen"], status=status, deleted=deleted,
-                      version=s["version"], first_us=s["first_us"] or s["min_seen_us"], born_us=s["born_us"])
-
-    def _hold(self, messages: np.ndarray, piece: int) -> None:
-        """Put messages into the map, those of each minute apart."""
-        spans = messages["ts_us"] // _SPAN_US
-        for span in np.unique(spans):
-            part = messages[spans == span]
-            self.held.updateValue((int(part["ts_us"].min()), piece), (part.tobytes(),))
-
-    def _final(self, watermark_us: int) -> Iterator[np.ndarray]:
-        """Take the messages behind the watermark out of the map, in order and a minute at a time."""
-        keys = sorted(key for key in map(tuple, self.held.keys()) if key[0] < watermark_us)
-        for _, pieces in groupby(keys, key=lambda key: key[0] // _SPAN_US):
-            pieces = list(pieces)
-            messages = np.concatenate([np.frombuffer(self.held.getValue(key)[0], _MESSAGE) for key in pieces])
-            for key in pieces:
-                self.held.removeKey(key)
-            waiting = messages["ts_us"] >= watermark_us
-            if waiting.any():
-                self._hold(messages[waiting], pieces[0][1])
-            yield np.sort(messages[~waiting], order=_MESSAGE.names)
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        key = key[0]
-        if self.ignore_key is not None and key == self.ignore_key:
-            return iter([])
-        s = self._load()
-        low = None
-        for part in rows:
-            messages = _packed(*(part[name] for name in _MESSAGE.names))
-            self._hold(messages, s["n_seen"])
-            s["n_seen"] += len(messages)
-            least = int(messages["ts_us"].min())
-            low = least if low is None else min(low, least)
-        # One wake-up at the batch's earliest time is enough: when it fires, every held
-        # message behind the watermark is folded in and the next wake-up is set at the
-        # earliest one still held (see handleExpiredTimer).
-        self.handle.registerTimer(low // 1000 + 1)
-        s["min_seen_us"] = low if s["min_seen_us"] is None else min(s["min_seen_us"], low)
-        if s["born_us"] is None:
-            s["born_us"] = low
-        events = [self._track(key, s)]
-        self._save(s)
-        return iter([_frame(events)])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        key = key[0]
-        if (self.ignore_key is not None and key == self.ignore_key) or not self.summary.exists():
-            return
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        s = self._load()
-        for messages in self._final(watermark_us):
-            yield from self._fold(key, s, messages, watermark_us)
-        events: list[dict] = []
-        self._decide(key, s, watermark_us, events)
-        waiting = min((k[0] for k in self.held.keys()), default=None)
-        if waiting is not None:
-            self.handle.registerTimer(waiting // 1000 + 1)
-        if waiting is None and self._outlived(s, watermark_us):
-            events.append(self._track(key, s, forget=True))
-            self.summary.clear()
-        else:
-            self._save(s)
-        if events:
-            yield _frame(events)
-
-    def _fold(self, key: str, s: dict, messages: np.ndarray, watermark_us: int) -> Iterator[pd.DataFrame]:
-        """Number final messages and add them to the summary ``s``, run by run; yields what they cause."""
-        times = messages["ts_us"]
-        at = 0
-        while at < len(messages):
-            events: list[dict] = []
-            if s["n_final"] == 0:
-                s["first_us"] = int(times[at])
-                s["deadline_us"] = s["first_us"] + self.timeout_us
-                self.handle.registerTimer(s["deadline_us"] // 1000 + 1)
-            until = int(np.searchsorted(times, s["deadline_us"], "right"))
-            if until > at:
-                if s["n_final"] < 2 <= s["n_final"] + until - at:
-                    s["second_us"] = int(times[at + 1 - s["n_final"]])
-                s["n_final"] += until - at
-                s["n_due"] += until - at
-                at = until
-                continue
-            # All that is left came after the deadline, so the verdict is due.
-            self._decide(key, s, watermark_us, events)
-            until = len(messages)
+_FIELDS = dict(field.split() for field in EVENT_SCHEMA.split(", "))
+_MESSAGE = ("key", "ts_us", "partition_id", "record_offset")
+_SETTLED = ("key", "deadline_us", "n_due", "n")
+
+
+def _event(when: Column, kind: str | Column, **fields: Column) -> Column:
+    """An event with the given fields where ``when`` holds, else null."""
+    values = {"kind": F.lit(kind) if isinstance(kind, str) else kind, "key": F.col("key"), **fields}
+    return F.when(when, F.struct(*[values.get(name, F.lit(None)).cast(type_).alias(name) for name, type_ in _FIELDS.items()]))
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The verdict rule with its parameters, and the folder of its events.
+
+    ``ignore_key``: its messages only advance the watermark.  ``only_alerts``: write no events but
+    alerts and the state.  ``from_history``: the state begins with ``start_from``."""
+
+    sink: str
+    lateness: str
+    timeout_us: int
+    ignore_key: str | None = None
+    retention_us: int | None = None
+    only_alerts: bool = False
+    from_history: bool = False
+
+    @property
+    def table(self) -> BatchTable:
+        return BatchTable(self.sink, EVENT_SCHEMA, _SETTLED, self._merged, "kind = 'settled'", -1 if self.from_history else 0)
+
+    def events(self, spark: SparkSession, batch_id: int, kind: str, part: str = "") -> DataFrame:
+        """The events of one kind that a micro-batch gave."""
+        return self.table.rows(spark, range(batch_id, batch_id + 1), part).where(F.col("kind") == kind)
+
+    def _watermark(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The watermark of a micro-batch: the latest time read before it, always held, minus the lateness."""
+        if batch_id < 1:
+            return None
+        latest = F.date_trunc("millisecond", F.timestamp_micros(F.max("ts_us")))
+        held = self.events(spark, batch_id - 1, "held")
+        return held.select(F.unix_micros(latest - F.expr(f"INTERVAL {self.lateness}"))).first()[0]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row for each decided key: its last deadline and its counts."""
+        if self.retention_us is None:
+            return rows.groupBy("key").agg(*[F.max(name).alias(name) for name in _SETTLED[1:]])
+        # A key can have several timelines; the last one counts.
+        last = rows.groupBy("key").agg(F.max(F.struct("deadline_us", "n", "n_due")).alias("last"))
+        return last.select("key", "last.deadline_us", "last.n_due", "last.n")
+
+    def start_from(self, history: DataFrame) -> None:
+        """Take over the keys of ``bootstrap.state_of`` before the first micro-batch."""
+        decided = F.col("status").isNotNull()
+        settled = history.select(F.inline(F.array_compact(F.array(_event(
+            decided, "settled", deadline_us=F.col("deadline_us"), n_due=F.col("n_due"), n=F.col("n_final"))))))
+        held = history.where(~decided).select("key", F.explode("held_ts_us").alias("ts_us")).select(F.inline(F.array(_event(
+            F.lit(True), "held", ts_us=F.col("ts_us"), partition_id=F.lit(0), record_offset=F.lit(0)))))
+        self._write(settled.unionByName(held), -1, 0)
+
+    def _write(self, events: DataFrame, batch_id: int, part: int) -> None:
+        self.table.write(events, batch_id, f"/part={part}", ["kind"])
+
+    def take(self, msgs: DataFrame, batch_id: int) -> None:
+        """Write the events of one micro-batch of ``msgs`` (key, ts_us, partition_id, record_offset)."""
+        spark = msgs.sparkSession
+        watermark = self._watermark(spark, batch_id)
+        settled = self.table.before(spark, batch_id)
+        if self.retention_us is not None and watermark is not None:
+            before = self._watermark(spark, batch_id - 1)
+            settled = settled.where(F.col("deadline_us") + self.retention_us >= F.lit(-(1 << 62) if before is None else before))
+        msgs = msgs.select(*_MESSAGE)
+        if batch_id > self.table.first:
+            msgs = msgs.unionByName(self.events(spark, batch_id - 1, "held").select(*_MESSAGE))
+        events = self._place(msgs, settled, watermark, batch_id)
+        if self.retention_us is not None and watermark is not None:
+            events = events.unionByName(self._forgotten(settled, watermark, batch_id))
+        self._write(events, batch_id, 0)
+        part = 0
+        while self.retention_us is not None:
+            # Messages after a timeline that the watermark has left behind start another one.
+            rest = self.events(spark, batch_id, "rest", f"/part={part}").select(*_MESSAGE)
+            if rest.isEmpty():
+                break
+            part += 1
+            self._write(self._place(rest, settled.limit(0), watermark, batch_id), batch_id, part)
+
+    def _forgotten(self, settled: DataFrame, watermark: int, batch_id: int) -> DataFrame:
+        """Deletes from the tracking table for keys whose retention passed with this micro-batch."""
+        return settled.where(F.col("deadline_us") + self.retention_us < watermark).select(F.inline(F.array(_event(
+            F.lit(True), "track", deleted=F.lit(True), version=F.lit(batch_id), born_us=F.col("deadline_us") - self.timeout_us))))
+
+    def _place(self, msgs: DataFrame, settled: DataFrame, watermark: int | None, batch_id: int) -> DataFrame:
+        """The events of messages, given the decided keys."""
+        ts, old, deadline = F.col("ts_us"), F.col("old"), F.col("deadline_us")
+        now = F.lit(watermark if watermark is not None else -(1 << 62))
+
+        def kept(end: Column) -> Column:
+            return F.lit(True) if self.retention_us is None else ts <= end + self.retention_us
+
+        timeline = Window.partitionBy("key", "old")
+        in_order = timeline.orderBy("ts_us", "partition_id", "record_offset")
+        known = settled.select("key", F.col("deadline_us").alias("_deadline"), F.col("n_due").alias("_due"), F.col("n").alias("_n"))
+        rows = (msgs.join(known, "key", "left")
+                .withColumn("old", F.col("_deadline").isNotNull() & kept(F.col("_deadline")))
+                .withColumn("before", F.when(old, F.col("_n")).otherwise(0))
+                .withColumn("rank", F.row_number().over(in_order))
+                .withColumn("second_us", F.lead("ts_us").over(in_order))
+                .withColumn("deadline_us", F.when(old, F.col("_deadline")).otherwise(F.min("ts_us").over(timeline) + self.timeout_us))
+                .withColumn("decided", old | (deadline < now))
+                .withColumn("final", F.col("decided") & (ts < now))
+                .withColumn("n_due", F.when(old, F.col("_due")).otherwise(F.count_if(ts <= deadline).over(timeline)))
+                .withColumn("n_final", F.col("before") + F.count_if(F.col("final") & kept(deadline)).over(timeline))
+                .withColumn("n_total", F.col("before") + F.count_if(kept(deadline)).over(timeline)))
+        decided, final, n_due, n_total = F.col("decided"), F.col("final"), F.col("n_due"), F.col("n_total")
+        first, first_us = F.col("rank") == 1, deadline - self.timeout_us
+        verdict = F.when(n_due == 1, F.lit("alert")).otherwise(F.lit("complete"))
+        message = {name: F.col(name) for name in _MESSAGE[1:]}
+        events = [
+            _event(~final, "held", deadline_us=deadline, first_us=first_us, **message),
+            _event(first & final, "settled", deadline_us=deadline, n_due=n_due, n=F.col("n_final")),
+            _event(first & decided & ~old & ((n_due == 1) | F.lit(not self.only_alerts)), verdict, first_us=first_us,
+                   second_us=F.when(n_due > 1, F.col("second_us")), deadline_us=deadline, n_due=n_due)]
+        if not self.only_alerts:
+            gone = decided & (n_due > 1) & (n_total == n_due)
             if self.retention_us is not None:
-                until = int(np.searchsorted(times, s["deadline_us"] + self.retention_us, "right"))
-            if s["n_final"] == 1 and until > at:
-                s["second_us"] = int(times[at])
-            if events:
-                yield _frame(events)
-            if until > at:
-                yield _late(key, s, messages[at:until])
-                s["n_final"] += until - at
-                at = until
-            if at < len(messages):
-                start = int(times[at])
-                s.update(self._fresh() | {"n_seen": s["n_seen"] - s["n_final"], "min_seen_us": start, "born_us": start})
-                yield _frame([self._track(key, s)])
-
-    def _outlived(self, s: dict, now_us: int) -> bool:
-        """Whether a decided key's retention has passed."""
-        return (self.retention_us is not None and s["status"] is not None
-                and now_us > s["deadline_us"] + self.retention_us)
-
-    def _decide(self, key: str, s: dict, watermark_us: int, events: list) -> None:
-        """Emit the verdict once every message up to the deadline is final and counted."""
-        if s["status"] is not None or s["deadline_us"] is None or watermark_us <= s["deadline_us"]:
-            return
-        s["status"] = "alert" if s["n_due"] == 1 else "complete"
-        common = dict(first_us=s["first_us"], deadline_us=s["deadline_us"], n_due=s["n_due"])
-        if s["status"] == "alert":
-            events.append(_event("alert", key, **common))
-        else:
-            events.append(_event("complete", key, second_us=s["second_us"], **common))
-        events.append(self._track(key, s))
+                gone |= decided & (deadline + self.retention_us < now)
+            events += [
+                _event(final & kept(deadline) & (ts > deadline), "late", deadline_us=deadline, status=verdict,
+                       n=F.col("before") + F.col("rank"), **message),
+                _event(first, "track", n_total=n_total, status=F.when(decided, verdict).otherwise("pending"), deleted=gone,
+                       first_us=first_us, version=F.lit(batch_id), born_us=first_us)]
         if self.retention_us is not None:
-            self.handle.registerTimer((s["deadline_us"] + self.retention_us) // 1000 + 1)
-
-    def close(self) -> None:
-        pass
+            events.append(_event(final & ~kept(deadline), "rest", **message))
+        found = rows.select(F.inline(F.array_compact(F.array(*events))))
+        return found if self.ignore_key is None else found.where((F.col("kind") == "held") | (F.col("key") != self.ignore_key))
