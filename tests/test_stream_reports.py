@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pairwatch.sources.topic import TOPIC_RECORD_SCHEMA
-from pairwatch.streaming import jobs
+from pairwatch.streaming import jobs, wallclock
 from pairwatch.streaming.source import read_topic_stream
 
 NOON = dt.datetime(2024, 3, 1, 12)
@@ -48,3 +48,15 @@ def test_wall_clock_alerts_for_exactly_the_single_messages(spark, tmp_path):
     assert sorted(r.key for r in jobs.read_wallclock_alerts(spark, str(tmp_path / "out")).collect()) == ["other", "single"]
     with pytest.raises(TimeoutError):
         jobs.run_wallclock_alerts(spark, stream, str(tmp_path / "out2"), str(tmp_path / "state2"), timeout_s=600, max_wait_s=5)
+
+
+def test_wall_clock_keys_wait_and_count_across_batches(spark, tmp_path):
+    """Made-up sightings: one key stays single, one comes again while it waits, one after its alert."""
+    batches = [[("single", 0, 1), ("again", 0, 1), ("alerted", -60_000_000_000_000, 1)], [("again", 0, 2), ("alerted", -60_000_000_000_000, 2)]]
+    now = 4_000_000_000_000
+    for number, rows in enumerate(batches):
+        seen = spark.createDataFrame([(key, now + at, n) for key, at, n in rows], "key string, first_seen_ms long, n_at_deadline long")
+        wallclock.write_due_alerts(seen, number, str(tmp_path), 1000)
+    found = spark.read.schema(f"{wallclock.WALLCLOCK_SCHEMA}, batch long").parquet(str(tmp_path))
+    assert sorted((r.batch, r.kind, r.key) for r in found.collect()) == [
+        (0, "alert", "alerted"), (0, "waiting", "again"), (0, "waiting", "single"), (1, "waiting", "single")]
