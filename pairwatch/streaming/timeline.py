@@ -1,10 +1,12 @@
 """The streaming verdict rule: per-key deadlines on event time, kept in tables.
 
-Each micro-batch joins its messages, and those still held, to the keys decided so far.  A
-message is *final* once the watermark has passed it: no earlier one of its key can still
-arrive.  When the watermark passes a key's deadline, all messages that count are final, and
-the verdict is decided by comparing times, so a follow-up that arrived late cannot
-hide an alert.  A key gets one verdict; later messages are reported as late but change nothing.
+Each micro-batch joins its messages, and those still held, to the keys decided so far.  Messages
+that the watermark had passed before it are dropped as too late, and copies of a record by comparing
+them with the held ones, so the stream needs no state store.  A message is *final* once the
+watermark has passed it: no earlier one of its key can still arrive.  When the watermark passes a
+key's deadline, all messages that count are final, and the verdict is decided by comparing times,
+so a follow-up that arrived late cannot hide an alert.  A key gets one verdict; later messages are
+reported as late but change nothing.
 Everything comes out as typed events:
 
 - ``alert`` / ``complete``: the verdict, once, at the deadline;
@@ -29,11 +31,14 @@ reading all of it again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairwatch.streaming.clock import Clock, on_time
 from pairwatch.streaming.sinks import BatchTable
+from pairwatch.streaming.source import earliest_of_each_key
 
 EVENT_SCHEMA = (
     "kind string, key string, partition_id int, record_offset long, ts_us long, first_us long, "
@@ -46,10 +51,16 @@ _MESSAGE = ("key", "ts_us", "partition_id", "record_offset")
 _SETTLED = ("key", "deadline_us", "n_due", "n")
 
 
-def _event(when: Column, kind: str | Column, **fields: Column) -> Column:
-    """An event with the given fields where ``when`` holds, else null."""
-    values = {"kind": F.lit(kind) if isinstance(kind, str) else kind, "key": F.col("key"), **fields}
-    return F.when(when, F.struct(*[values.get(name, F.lit(None)).cast(type_).alias(name) for name, type_ in _FIELDS.items()]))
+def _events(*events: str) -> str:
+    """SQL that gives a row for each of the events that aren't null."""
+    return f"inline(array_compact(array({', '.join(events)})))"
+
+
+def _event(when: str, kind: str, **fields: str) -> str:
+    """An event with the given fields, all as SQL, where ``when`` holds, else null."""
+    values = {"kind": kind, "key": "key", **fields}
+    typed = ", ".join(f"'{name}', CAST({values.get(name, 'NULL')} AS {type_})" for name, type_ in _FIELDS.items())
+    return f"IF({when}, named_struct({typed}), NULL)"
 
 
 @dataclass(frozen=True)
@@ -71,18 +82,14 @@ class Timeline:
     def table(self) -> BatchTable:
         return BatchTable(self.sink, EVENT_SCHEMA, _SETTLED, self._merged, "kind = 'settled'", -1 if self.from_history else 0)
 
+    @cached_property
+    def clock(self) -> Clock:
+        return Clock(self.sink, self.lateness)
+
     def events(self, spark: SparkSession, batch_id: int, kind: str, part: str = "") -> DataFrame:
         """The events of one kind that a micro-batch gave."""
         return self.table.rows(spark, range(batch_id, batch_id + 1), part).where(F.col("kind") == kind)
 
-    def _watermark(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The watermark of a micro-batch: the latest time read before it, always held, minus the lateness."""
-        if batch_id < 1:
-            return None
-        latest = F.date_trunc("millisecond", F.timestamp_micros(F.max("ts_us")))
-        held = self.events(spark, batch_id - 1, "held")
-        return held.select(F.unix_micros(latest - F.expr(f"INTERVAL {self.lateness}"))).first()[0]
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         """One row for each decided key: its last deadline and its counts."""
         if self.retention_us is None:
@@ -93,11 +100,10 @@ class Timeline:
 
     def start_from(self, history: DataFrame) -> None:
         """Take over the keys of ``bootstrap.state_of`` before the first micro-batch."""
-        decided = F.col("status").isNotNull()
-        settled = history.select(F.inline(F.array_compact(F.array(_event(
-            decided, "settled", deadline_us=F.col("deadline_us"), n_due=F.col("n_due"), n=F.col("n_final"))))))
-        held = history.where(~decided).select("key", F.explode("held_ts_us").alias("ts_us")).select(F.inline(F.array(_event(
-            F.lit(True), "held", ts_us=F.col("ts_us"), partition_id=F.lit(0), record_offset=F.lit(0)))))
+        settled = history.selectExpr(_events(_event(
+            "status IS NOT NULL", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final")))
+        held = history.where("status IS NULL").selectExpr("key", "posexplode(held_ts_us) AS (pos, ts_us)").selectExpr(_events(_event(
+            "true", "'held'", ts_us="ts_us", partition_id="-1", record_offset="pos")))
         self._write(settled.unionByName(held), -1, 0)
 
     def _write(self, events: DataFrame, batch_id: int, part: int) -> None:
@@ -106,14 +112,16 @@ class Timeline:
     def take(self, msgs: DataFrame, batch_id: int) -> None:
         """Write the events of one micro-batch of ``msgs`` (key, ts_us, partition_id, record_offset)."""
         spark = msgs.sparkSession
-        watermark = self._watermark(spark, batch_id)
+        reading = self.clock.advance(msgs, batch_id)
+        watermark = reading.now
         settled = self.table.before(spark, batch_id)
-        if self.retention_us is not None and watermark is not None:
-            before = self._watermark(spark, batch_id - 1)
-            settled = settled.where(F.col("deadline_us") + self.retention_us >= F.lit(-(1 << 62) if before is None else before))
-        msgs = msgs.select(*_MESSAGE)
+        if self.retention_us is not None and reading.before is not None:
+            settled = settled.where(F.col("deadline_us") + self.retention_us >= reading.before)
+        msgs = on_time(msgs, reading).select(*_MESSAGE)
         if batch_id > self.table.first:
             msgs = msgs.unionByName(self.events(spark, batch_id - 1, "held").select(*_MESSAGE))
+        if self.only_alerts:
+            msgs = earliest_of_each_key(msgs)
         events = self._place(msgs, settled, watermark, batch_id)
         if self.retention_us is not None and watermark is not None:
             events = events.unionByName(self._forgotten(settled, watermark, batch_id))
@@ -122,57 +130,56 @@ class Timeline:
         while self.retention_us is not None:
             # Messages after a timeline that the watermark has left behind start another one.
             rest = self.events(spark, batch_id, "rest", f"/part={part}").select(*_MESSAGE)
-            if rest.isEmpty():
+            if not any("/kind=rest/" in file for file in rest.inputFiles()):
                 break
             part += 1
             self._write(self._place(rest, settled.limit(0), watermark, batch_id), batch_id, part)
 
     def _forgotten(self, settled: DataFrame, watermark: int, batch_id: int) -> DataFrame:
         """Deletes from the tracking table for keys whose retention passed with this micro-batch."""
-        return settled.where(F.col("deadline_us") + self.retention_us < watermark).select(F.inline(F.array(_event(
-            F.lit(True), "track", deleted=F.lit(True), version=F.lit(batch_id), born_us=F.col("deadline_us") - self.timeout_us))))
+        return settled.where(F.col("deadline_us") + self.retention_us < watermark).selectExpr(_events(_event(
+            "true", "'track'", deleted="true", version=f"{batch_id}", born_us=f"deadline_us - {self.timeout_us}")))
 
     def _place(self, msgs: DataFrame, settled: DataFrame, watermark: int | None, batch_id: int) -> DataFrame:
         """The events of messages, given the decided keys."""
-        ts, old, deadline = F.col("ts_us"), F.col("old"), F.col("deadline_us")
-        now = F.lit(watermark if watermark is not None else -(1 << 62))
+        now = f"{watermark if watermark is not None else -(1 << 62)}L"
 
-        def kept(end: Column) -> Column:
-            return F.lit(True) if self.retention_us is None else ts <= end + self.retention_us
+        def kept(end: str) -> str:
+            return "true" if self.retention_us is None else f"ts_us <= {end} + {self.retention_us}"
 
-        timeline = Window.partitionBy("key", "old")
-        in_order = timeline.orderBy("ts_us", "partition_id", "record_offset")
-        known = settled.select("key", F.col("deadline_us").alias("_deadline"), F.col("n_due").alias("_due"), F.col("n").alias("_n"))
+        timeline = "(PARTITION BY key, old)"
+        in_order = "(PARTITION BY key, old ORDER BY ts_us, partition_id, record_offset)"
+        record = "struct(ts_us, partition_id, record_offset)"
+        known = settled.selectExpr("key", "deadline_us AS _deadline", "n_due AS _due", "n AS _n")
         rows = (msgs.join(known, "key", "left")
-                .withColumn("old", F.col("_deadline").isNotNull() & kept(F.col("_deadline")))
-                .withColumn("before", F.when(old, F.col("_n")).otherwise(0))
-                .withColumn("rank", F.row_number().over(in_order))
-                .withColumn("second_us", F.lead("ts_us").over(in_order))
-                .withColumn("deadline_us", F.when(old, F.col("_deadline")).otherwise(F.min("ts_us").over(timeline) + self.timeout_us))
-                .withColumn("decided", old | (deadline < now))
-                .withColumn("final", F.col("decided") & (ts < now))
-                .withColumn("n_due", F.when(old, F.col("_due")).otherwise(F.count_if(ts <= deadline).over(timeline)))
-                .withColumn("n_final", F.col("before") + F.count_if(F.col("final") & kept(deadline)).over(timeline))
-                .withColumn("n_total", F.col("before") + F.count_if(kept(deadline)).over(timeline)))
-        decided, final, n_due, n_total = F.col("decided"), F.col("final"), F.col("n_due"), F.col("n_total")
-        first, first_us = F.col("rank") == 1, deadline - self.timeout_us
-        verdict = F.when(n_due == 1, F.lit("alert")).otherwise(F.lit("complete"))
-        message = {name: F.col(name) for name in _MESSAGE[1:]}
+                .selectExpr("*", f"_deadline IS NOT NULL AND {kept('_deadline')} AS old")
+                .selectExpr("*", f"lag({record}) OVER {in_order} <=> {record} AS _copy").where("NOT _copy")
+                .selectExpr("*", "IF(old, _n, 0) AS before", f"row_number() OVER {in_order} AS rank",
+                            f"lead(ts_us) OVER {in_order} AS second_us",
+                            f"IF(old, _deadline, min(ts_us) OVER {timeline} + {self.timeout_us}) AS deadline_us")
+                .selectExpr("*", f"old OR deadline_us < {now} AS decided")
+                .selectExpr("*", f"decided AND ts_us < {now} AS final")
+                .selectExpr("*", f"IF(old, _due, count_if(ts_us <= deadline_us) OVER {timeline}) AS n_due",
+                            f"before + count_if(final AND {kept('deadline_us')}) OVER {timeline} AS n_final",
+                            f"before + count_if({kept('deadline_us')}) OVER {timeline} AS n_total"))
+        first_us = f"deadline_us - {self.timeout_us}"
+        verdict = "IF(n_due = 1, 'alert', 'complete')"
+        message = {name: name for name in _MESSAGE[1:]}
         events = [
-            _event(~final, "held", deadline_us=deadline, first_us=first_us, **message),
-            _event(first & final, "settled", deadline_us=deadline, n_due=n_due, n=F.col("n_final")),
-            _event(first & decided & ~old & ((n_due == 1) | F.lit(not self.only_alerts)), verdict, first_us=first_us,
-                   second_us=F.when(n_due > 1, F.col("second_us")), deadline_us=deadline, n_due=n_due)]
+            _event("NOT final", "'held'", deadline_us="deadline_us", first_us=first_us, **message),
+            _event("rank = 1 AND final", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final"),
+            _event("rank = 1 AND decided AND NOT old" + " AND n_due = 1" * self.only_alerts, verdict, first_us=first_us,
+                   second_us="IF(n_due > 1, second_us, NULL)", deadline_us="deadline_us", n_due="n_due")]
         if not self.only_alerts:
-            gone = decided & (n_due > 1) & (n_total == n_due)
+            gone = "decided AND n_due > 1 AND n_total = n_due"
             if self.retention_us is not None:
-                gone |= decided & (deadline + self.retention_us < now)
+                gone += f" OR decided AND deadline_us + {self.retention_us} < {now}"
             events += [
-                _event(final & kept(deadline) & (ts > deadline), "late", deadline_us=deadline, status=verdict,
-                       n=F.col("before") + F.col("rank"), **message),
-                _event(first, "track", n_total=n_total, status=F.when(decided, verdict).otherwise("pending"), deleted=gone,
-                       first_us=first_us, version=F.lit(batch_id), born_us=first_us)]
+                _event(f"final AND {kept('deadline_us')} AND ts_us > deadline_us", "'late'", deadline_us="deadline_us", status=verdict,
+                       n="before + rank", **message),
+                _event("rank = 1", "'track'", n_total="n_total", status=f"IF(decided, {verdict}, 'pending')", deleted=gone,
+                       first_us=first_us, version=f"{batch_id}", born_us=first_us)]
         if self.retention_us is not None:
-            events.append(_event(final & ~kept(deadline), "rest", **message))
-        found = rows.select(F.inline(F.array_compact(F.array(*events))))
+            events.append(_event(f"final AND NOT ({kept('deadline_us')})", "'rest'", **message))
+        found = rows.selectExpr(_events(*events))
         return found if self.ignore_key is None else found.where((F.col("kind") == "held") | (F.col("key") != self.ignore_key))

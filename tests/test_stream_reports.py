@@ -60,3 +60,19 @@ def test_wall_clock_keys_wait_and_count_across_batches(spark, tmp_path):
     found = spark.read.schema(f"{wallclock.WALLCLOCK_SCHEMA}, batch long").parquet(str(tmp_path))
     assert sorted((r.batch, r.kind, r.key) for r in found.collect()) == [
         (0, "alert", "alerted"), (0, "waiting", "again"), (0, "waiting", "single"), (1, "waiting", "single")]
+
+
+def test_copies_count_once_and_verdicts_need_no_further_batch(spark, tmp_path):
+    """Made-up records: a copy comes in the next file, and the last file's own time makes the first key's deadline due."""
+    folder = tmp_path / "in"
+    first = deliver(spark, folder, 0, [("lone", 0), ("pair", 0), ("pair", 1)])
+    first.where("key = 'lone'").write.parquet(f"{folder}/copy")
+    for name, run in [("events", jobs.run_timeline)]:
+        stream = read_topic_stream(spark, f"{folder}/*/*.parquet", max_files_per_trigger=1)
+        run(spark, stream, f"{tmp_path}/{name}", f"{tmp_path}/{name}-state", lateness="10 minutes")
+    deliver(spark, folder, 1, [("late", 60)])
+    for name, run in [("events", jobs.run_timeline)]:
+        found = run(spark, read_topic_stream(spark, f"{folder}/*/*.parquet"), f"{tmp_path}/{name}", f"{tmp_path}/{name}-state",
+                    lateness="10 minutes")
+        assert len(found.progress) == 1
+    assert [r.key for r in jobs.alerts(spark, f"{tmp_path}/events").collect()] == ["lone"]
