@@ -67,12 +67,14 @@ def test_copies_count_once_and_verdicts_need_no_further_batch(spark, tmp_path):
     folder = tmp_path / "in"
     first = deliver(spark, folder, 0, [("lone", 0), ("pair", 0), ("pair", 1)])
     first.where("key = 'lone'").write.parquet(f"{folder}/copy")
-    for name, run in [("events", jobs.run_timeline)]:
+    for name, run in (("events", jobs.run_timeline), ("log", jobs.run_changelog_stream)):
         stream = read_topic_stream(spark, f"{folder}/*/*.parquet", max_files_per_trigger=1)
         run(spark, stream, f"{tmp_path}/{name}", f"{tmp_path}/{name}-state", lateness="10 minutes")
     deliver(spark, folder, 1, [("late", 60)])
-    for name, run in [("events", jobs.run_timeline)]:
+    for name, run in (("events", jobs.run_timeline), ("log", jobs.run_changelog_stream)):
         found = run(spark, read_topic_stream(spark, f"{folder}/*/*.parquet"), f"{tmp_path}/{name}", f"{tmp_path}/{name}-state",
                     lateness="10 minutes")
         assert len(found.progress) == 1
     assert [r.key for r in jobs.alerts(spark, f"{tmp_path}/events").collect()] == ["lone"]
+    assert sorted((r.key, r.n) for r in jobs.read_changelog(spark, f"{tmp_path}/log").collect()) == [
+        ("late", 1), ("lone", 1), ("pair", 1), ("pair", 2)]
