@@ -9,11 +9,11 @@ so a follow-up that arrived late cannot hide an alert.  A key gets one verdict;
 reported as late but change nothing.
 Everything comes out as typed events:
 
-- ``alert`` / ``complete``: the verdict, once, at the deadline;
+- ``alert`` / ``complete``: the verdict, once, at the deadline, with the number of the key's final messages;
 - ``late``: each message after its key's deadline, with its position and the verdict;
 - ``track``: the key's row in the processor's tracking table changed (upsert or delete);
 - ``held``: the state's messages that are not final or belong to an undecided key;
-- ``settled``: the state's decided keys, with the number of their final messages.
+- ``settled``: that number of an earlier decided key changed.  These and the verdicts are the state's decided keys.
 
 A micro-batch writes its events into a folder of its own and reads only those of earlier ones.  So
 a batch that is repeated after a failure replaces itself, and nothing is lost or written twice.
@@ -51,9 +51,9 @@ _MESSAGE = ("key", "ts_us", "partition_id", "record_offset")
 _SETTLED = ("key", "deadline_us", "n_due", "n")
 
 
-def _events(*events: str) -> str:
-    """SQL that gives a row for each of the events that aren't null."""
-    return f"inline(array_compact(array({', '.join(events)})))"
+def _events(rows: DataFrame, *events: str) -> DataFrame:
+    """A row for each event of each of the rows that isn't null."""
+    return rows.selectExpr(f"inline(array({', '.join(events)}))").where("kind IS NOT NULL")
 
 
 def _event(when: str, kind: str, **fields: str) -> str:
@@ -80,7 +80,7 @@ class Timeline:
 
     @property
     def table(self) -> BatchTable:
-        return BatchTable(self.sink, EVENT_SCHEMA, _SETTLED, self._merged, "kind = 'settled'", -1 if self.from_history else 0)
+        return BatchTable(self.sink, EVENT_SCHEMA, _SETTLED, self._merged, "kind IN ('settled', 'alert', 'complete')", -1 if self.from_history else 0)
 
     @cached_property
     def clock(self) -> Clock:
@@ -100,10 +100,9 @@ class Timeline:
 
     def start_from(self, history: DataFrame) -> None:
         """Take over the keys of ``bootstrap.state_of`` before the first micro-batch."""
-        settled = history.selectExpr(_events(_event(
-            "status IS NOT NULL", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final")))
-        held = history.where("status IS NULL").selectExpr("key", "posexplode(held_ts_us) AS (pos, ts_us)").selectExpr(_events(_event(
-            "true", "'held'", ts_us="ts_us", partition_id="-1", record_offset="pos")))
+        settled = _events(history, _event("status IS NOT NULL", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final"))
+        held = _events(history.where("status IS NULL").selectExpr("key", "posexplode(held_ts_us) AS (pos, ts_us)"),
+                       _event("true", "'held'", ts_us="ts_us", partition_id="-1", record_offset="pos"))
         self._write(settled.unionByName(held), -1, 0)
 
     def _write(self, events: DataFrame, batch_id: int, part: int) -> None:
@@ -117,9 +116,9 @@ class Timeline:
         settled = self.table.before(spark, batch_id)
         if self.retention_us is not None and reading.before is not None:
             settled = settled.where(F.col("deadline_us") + self.retention_us >= reading.before)
-        msgs = on_time(msgs, reading).select(*_MESSAGE)
+        msgs = on_time(msgs, reading).select(*_MESSAGE, F.lit(False).alias("waited"))
         if batch_id > self.table.first:
-            msgs = msgs.unionByName(self.events(spark, batch_id - 1, "held").select(*_MESSAGE))
+            msgs = msgs.unionByName(self.events(spark, batch_id - 1, "held").select(*_MESSAGE, F.lit(True).alias("waited")))
         if self.only_alerts:
             msgs = earliest_of_each_key(msgs)
         events = self._place(msgs, settled, watermark, batch_id)
@@ -129,7 +128,7 @@ class Timeline:
         part = 0
         while self.retention_us is not None:
             # Messages after a timeline that the watermark has left behind start another one.
-            rest = self.events(spark, batch_id, "rest", f"/part={part}").select(*_MESSAGE)
+            rest = self.events(spark, batch_id, "rest", f"/part={part}").select(*_MESSAGE, F.lit(True).alias("waited"))
             if not any("/kind=rest/" in file for file in rest.inputFiles()):
                 break
             part += 1
@@ -137,8 +136,8 @@ class Timeline:
 
     def _forgotten(self, settled: DataFrame, watermark: int, batch_id: int) -> DataFrame:
         """Deletes from the tracking table for keys whose retention passed with this micro-batch."""
-        return settled.where(F.col("deadline_us") + self.retention_us < watermark).selectExpr(_events(_event(
-            "true", "'track'", deleted="true", version=f"{batch_id}", born_us=f"deadline_us - {self.timeout_us}")))
+        return _events(settled.where(F.col("deadline_us") + self.retention_us < watermark), _event(
+            "true", "'track'", deleted="true", version=f"{batch_id}", born_us=f"deadline_us - {self.timeout_us}"))
 
     def _place(self, msgs: DataFrame, settled: DataFrame, watermark: int | None, batch_id: int) -> DataFrame:
         """The events of messages, given the decided keys."""
@@ -147,39 +146,48 @@ class Timeline:
         def kept(end: str) -> str:
             return "true" if self.retention_us is None else f"ts_us <= {end} + {self.retention_us}"
 
+        # Two windows over one sort: positions first, then the counts that depend on them.  Copies of a record share a
+        # position and aren't counted.
         timeline = "(PARTITION BY key, old)"
-        in_order = "(PARTITION BY key, old ORDER BY ts_us, partition_id, record_offset)"
+        order = "PARTITION BY key, old ORDER BY ts_us, partition_id, record_offset"
+        whole = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         record = "struct(ts_us, partition_id, record_offset)"
         known = settled.selectExpr("key", "deadline_us AS _deadline", "n_due AS _due", "n AS _n")
         rows = (msgs.join(known, "key", "left")
                 .selectExpr("*", f"_deadline IS NOT NULL AND {kept('_deadline')} AS old")
-                .selectExpr("*", f"lag({record}) OVER {in_order} <=> {record} AS _copy").where("NOT _copy")
-                .selectExpr("*", "IF(old, _n, 0) AS before", f"row_number() OVER {in_order} AS rank",
-                            f"lead(ts_us) OVER {in_order} AS second_us",
-                            f"IF(old, _deadline, min(ts_us) OVER {timeline} + {self.timeout_us}) AS deadline_us")
+                .selectExpr("*", "IF(old, _n, 0) AS before", f"dense_rank() OVER ({order}) AS rank",
+                            f"NOT (lag({record}) OVER ({order}) <=> {record}) AS _new",
+                            f"IF(old, _deadline, min(ts_us) OVER {whole} + {self.timeout_us}) AS deadline_us")
                 .selectExpr("*", f"old OR deadline_us < {now} AS decided")
                 .selectExpr("*", f"decided AND ts_us < {now} AS final")
-                .selectExpr("*", f"IF(old, _due, count_if(ts_us <= deadline_us) OVER {timeline}) AS n_due",
-                            f"before + count_if(final AND {kept('deadline_us')}) OVER {timeline} AS n_final",
-                            f"before + count_if({kept('deadline_us')}) OVER {timeline} AS n_total"))
+                .selectExpr("*", f"min(IF(rank = 2, ts_us, NULL)) OVER {timeline} AS second_us",
+                            f"IF(old, _due, count_if(_new AND ts_us <= deadline_us) OVER {timeline}) AS n_due",
+                            f"before + count_if(_new AND final AND {kept('deadline_us')}) OVER {timeline} AS n_final",
+                            f"before + count_if(_new AND {kept('deadline_us')}) OVER {timeline} AS n_total",
+                            f"_deadline IS NOT NULL OR bool_or(waited) OVER {timeline} AS tracked")
+                .where("_new"))
         first_us = f"deadline_us - {self.timeout_us}"
         verdict = "IF(n_due = 1, 'alert', 'complete')"
         message = {name: name for name in _MESSAGE[1:]}
         events = [
             _event("NOT final", "'held'", deadline_us="deadline_us", first_us=first_us, **message),
-            _event("rank = 1 AND final", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final"),
+            _event("rank = 1 AND final AND " + ("(old OR n_due > 1)" if self.only_alerts else "old"), "'settled'",
+                   deadline_us="deadline_us", n_due="n_due", n="n_final"),
             _event("rank = 1 AND decided AND NOT old" + " AND n_due = 1" * self.only_alerts, verdict, first_us=first_us,
-                   second_us="IF(n_due > 1, second_us, NULL)", deadline_us="deadline_us", n_due="n_due")]
+                   second_us="IF(n_due > 1, second_us, NULL)", deadline_us="deadline_us", n_due="n_due", n="n_final")]
         if not self.only_alerts:
             gone = "decided AND n_due > 1 AND n_total = n_due"
+            # A key that comes and goes within a micro-batch was never in the tracking table.
+            changed = f"rank = 1 AND (tracked OR NOT ({gone}))"
             if self.retention_us is not None:
                 gone += f" OR decided AND deadline_us + {self.retention_us} < {now}"
+                changed = "rank = 1"
             events += [
                 _event(f"final AND {kept('deadline_us')} AND ts_us > deadline_us", "'late'", deadline_us="deadline_us", status=verdict,
                        n="before + rank", **message),
-                _event("rank = 1", "'track'", n_total="n_total", status=f"IF(decided, {verdict}, 'pending')", deleted=gone,
+                _event(changed, "'track'", n_total="n_total", status=f"IF(decided, {verdict}, 'pending')", deleted=gone,
                        first_us=first_us, version=f"{batch_id}", born_us=first_us)]
         if self.retention_us is not None:
             events.append(_event(f"final AND NOT ({kept('deadline_us')})", "'rest'", **message))
-        found = rows.selectExpr(_events(*events))
+        found = _events(rows, *events)
         return found if self.ignore_key is None else found.where((F.col("kind") == "held") | (F.col("key") != self.ignore_key))

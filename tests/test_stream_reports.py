@@ -7,6 +7,7 @@ import pytest
 from pairwatch.sources.topic import TOPIC_RECORD_SCHEMA
 from pairwatch.streaming import jobs, wallclock
 from pairwatch.streaming.source import read_topic_stream
+from pairwatch.streaming.timeline import EVENT_SCHEMA
 
 NOON = dt.datetime(2024, 3, 1, 12)
 
@@ -78,3 +79,16 @@ def test_copies_count_once_and_verdicts_need_no_further_batch(spark, tmp_path):
     assert [r.key for r in jobs.alerts(spark, f"{tmp_path}/events").collect()] == ["lone"]
     assert sorted((r.key, r.n) for r in jobs.read_changelog(spark, f"{tmp_path}/log").collect()) == [
         ("late", 1), ("lone", 1), ("pair", 1), ("pair", 2)]
+
+
+def test_micro_batches_write_only_what_changed(spark, tmp_path):
+    """Made-up records: a pair that comes and goes in one file, one that waits for the next file, and a late message."""
+    folder, sink = tmp_path / "in", str(tmp_path / "events")
+    for number, rows in enumerate([[("pair", 0), ("pair", 1), ("lone", 0), ("waits", 59), ("end", 60)], [("waits", 60), ("lone", 90), ("end", 200)]]):
+        deliver(spark, folder, number, rows)
+        jobs.run_timeline(spark, read_topic_stream(spark, f"{folder}/*/*.parquet"), sink, str(tmp_path / "state"), lateness="10 minutes")
+    found = spark.read.schema(f"{EVENT_SCHEMA}, batch long").parquet(sink).where("kind IN ('track', 'settled')").collect()
+    assert sorted((r.batch, r.key, r.deleted) for r in found if r.kind == "track") == [
+        (0, "end", False), (0, "lone", False), (0, "waits", False), (1, "end", False), (1, "lone", False), (1, "waits", True)]
+    assert [(r.batch, r.key, r.n) for r in found if r.kind == "settled"] == [(1, "lone", 2)]
+    assert sorted((r.key, r.n_total) for r in jobs.tracking_table(spark, sink).collect()) == [("end", 2), ("lone", 2)]
