@@ -30,11 +30,14 @@ reading all of it again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pairwatch.streaming.clock import Clock, on_time
 from pairwatch.streaming.sinks import BatchTable
@@ -63,6 +66,27 @@ def _event(when: str, kind: str, **fields: str) -> str:
     return f"IF({when}, named_struct({typed}), NULL)"
 
 
+def _spells(msgs: DataFrame, length_us: int) -> DataFrame:
+    """Number each key's timelines: one takes the messages up to ``length_us`` after its first, the next one begins another.
+
+    Where a timeline begins depends on the one before, so each task goes through its keys' messages in order."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, begun, spell = None, 0, 0
+        for batch in batches:
+            spells = []
+            for key, ts in zip(batch["key"].cast(pa.binary()).to_pylist(), batch["ts_us"].to_pylist()):
+                if key != current:
+                    current, begun, spell = key, ts, 0
+                elif ts > begun + length_us:
+                    begun, spell = ts, spell + 1
+                spells.append(spell)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spells, pa.int64())], names=[*batch.schema.names, "spell"])
+
+    schema = StructType([*msgs.schema, StructField("spell", LongType())])
+    return msgs.repartition("key").sortWithinPartitions("key", "ts_us").mapInArrow(number, schema)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The verdict rule with its parameters, and the folder of its events.
@@ -125,14 +149,11 @@ class Timeline:
         if self.retention_us is not None and watermark is not None:
             events = events.unionByName(self._forgotten(settled, watermark, batch_id))
         self._write(events, batch_id, 0)
-        part = 0
-        while self.retention_us is not None:
-            # Messages after a timeline that the watermark has left behind start another one.
-            rest = self.events(spark, batch_id, "rest", f"/part={part}").select(*_MESSAGE, F.lit(True).alias("waited"))
-            if not any("/kind=rest/" in file for file in rest.inputFiles()):
-                break
-            part += 1
-            self._write(self._place(rest, settled.limit(0), watermark, batch_id), batch_id, part)
+        if self.retention_us is not None:
+            # Messages after a timeline that the watermark has left behind start others.
+            rest = self.events(spark, batch_id, "rest", "/part=0").select(*_MESSAGE, F.lit(True).alias("waited"))
+            if any("/kind=rest/" in file for file in rest.inputFiles()):
+                self._write(self._place(_spells(rest, self.timeout_us + self.retention_us), settled.limit(0), watermark, batch_id), batch_id, 1)
 
     def _forgotten(self, settled: DataFrame, watermark: int, batch_id: int) -> DataFrame:
         """Deletes from the tracking table for keys whose retention passed with this micro-batch."""
@@ -148,8 +169,9 @@ class Timeline:
 
         # Two windows over one sort: positions first, then the counts that depend on them.  Copies of a record share a
         # position and aren't counted.
-        timeline = "(PARTITION BY key, old)"
-        order = "PARTITION BY key, old ORDER BY ts_us, partition_id, record_offset"
+        keys = "key, old, spell" if "spell" in msgs.columns else "key, old"
+        timeline = f"(PARTITION BY {keys})"
+        order = f"PARTITION BY {keys} ORDER BY ts_us, partition_id, record_offset"
         whole = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         record = "struct(ts_us, partition_id, record_offset)"
         known = settled.selectExpr("key", "deadline_us AS _deadline", "n_due AS _due", "n AS _n")
