@@ -147,7 +147,8 @@ class BatchTable:
         return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
     def write(self, rows: DataFrame, batch_id: int, part: str = "", partition_by: Sequence[str] = ()) -> None:
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}{part}")
+        # Few keys and times repeat within a batch, so dictionaries of them would be built and thrown away.
+        rows.write.mode("overwrite").option("parquet.enable.dictionary", "false").partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}{part}")
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The summary of all batches before this one."""

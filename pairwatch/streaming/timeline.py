@@ -30,6 +30,7 @@ reading all of it again.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -54,16 +55,27 @@ _MESSAGE = ("key", "ts_us", "partition_id", "record_offset")
 _SETTLED = ("key", "deadline_us", "n_due", "n")
 
 
-def _events(rows: DataFrame, *events: str) -> DataFrame:
-    """A row for each event of each of the rows that isn't null."""
-    return rows.selectExpr(f"inline(array({', '.join(events)}))").where("kind IS NOT NULL")
+def _events(rows: DataFrame, *events: tuple[str, dict[str, str]]) -> DataFrame:
+    """A row for each event whose condition holds, for each of the rows.
 
+    Only the numbers of these events are exploded; the fields are then filled in for what is left."""
+    numbers = ", ".join(f"IF({when}, {number}, NULL)" for number, (when, _) in enumerate(events))
+    found = rows.selectExpr("*", f"explode(array({numbers})) AS _event").where("_event IS NOT NULL")
 
-def _event(when: str, kind: str, **fields: str) -> str:
-    """An event with the given fields, all as SQL, where ``when`` holds, else null."""
-    values = {"kind": kind, "key": "key", **fields}
-    typed = ", ".join(f"'{name}', CAST({values.get(name, 'NULL')} AS {type_})" for name, type_ in _FIELDS.items())
-    return f"IF({when}, named_struct({typed}), NULL)"
+    def filled(name: str) -> str:
+        uses = defaultdict(list)
+        for number, (_, values) in enumerate(events):
+            uses[values.get(name, "NULL")].append(str(number))
+        if len(uses) == 1:
+            return next(iter(uses))
+        return f"CASE {' '.join(f'WHEN _event IN ({', '.join(of)}) THEN {value}' for value, of in uses.items() if value != 'NULL')} END"
+
+    return found.selectExpr(*[f"CAST({filled(name)} AS {type_}) AS {name}" for name, type_ in _FIELDS.items()])
+
+
+def _event(when: str, kind: str, **fields: str) -> tuple[str, dict[str, str]]:
+    """An event with the given fields for rows where ``when`` holds, all as SQL."""
+    return when, {"kind": kind, "key": "key", **fields}
 
 
 def _spells(msgs: DataFrame, length_us: int) -> DataFrame:
