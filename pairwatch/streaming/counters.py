@@ -38,6 +38,6 @@ def count_arrivals(msgs: DataFrame, batch_id: int, clock: Clock, ignore_key: str
     counted = (rows.join(seen, "key", "left")
                .selectExpr("*", f"lag({record}) OVER {arrival} <=> {record} AS _copy").where("NOT _copy")
                .selectExpr(*_MESSAGE, f"coalesce(_seen, 0L) + count_if(fresh) OVER {arrival} AS n",
-                           f"array_compact(array(IF(fresh, 'counted', NULL), IF({still_open}, 'recent', NULL))) AS kinds"))
-    table.write(counted.selectExpr("explode(kinds) AS kind", "partition_id", "record_offset", "key", "ts_us", "n"), batch_id,
-                partition_by=["kind"])
+                           f"array(IF(fresh, 'counted', NULL), IF({still_open}, 'recent', NULL)) AS kinds"))
+    events = counted.selectExpr("explode(kinds) AS kind", "partition_id", "record_offset", "key", "ts_us", "n").where("kind IS NOT NULL")
+    table.write(events, batch_id, partition_by=["kind"])
