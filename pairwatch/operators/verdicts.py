@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwatch import DEFAULT_TIMEOUT_SECONDS
@@ -37,8 +37,9 @@ def counted(msgs: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 
 def first_messages(msgs: DataFrame, group_cols: Sequence[str] = ("key",),
-                   timeout_s: float = DEFAULT_TIMEOUT_SECONDS, with_first_record: bool = False) -> DataFrame:
-    """Per group: first time, count, last time and deadline.
+                   timeout_s: float = DEFAULT_TIMEOUT_SECONDS, with_first_record: bool = False,
+                   also: Sequence[Column] = ()) -> DataFrame:
+    """Per group: first time, count, last time and deadline, and the named aggregates ``also``.
 
     Only min/max/count aggregates, which Spark runs as hash aggregates with map-side
     partial results, so the hot keys collapse before the shuffle and no rows are
@@ -47,13 +48,13 @@ def first_messages(msgs: DataFrame, group_cols: Sequence[str] = ("key",),
     that minimum over a struct needs a sort-based aggregate, so it is opt-in.
     """
     aggs = [F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_total"), F.max("ts").alias("last_ts")]
-    cols = [*group_cols, "first_ts", "n_total", "last_ts"]
     if with_first_record:
         aggs.append(F.min(F.struct("ts", "partition_id", "record_offset")).alias("_first"))
-        cols += [F.col("_first.partition_id").alias("first_partition"),
-                 F.col("_first.record_offset").alias("first_offset")]
-    return (msgs.groupBy(*group_cols).agg(*aggs).select(*cols)
-            .withColumn("deadline", plus_seconds(F.col("first_ts"), timeout_s)))
+    first = msgs.groupBy(*group_cols).agg(*aggs, *also)
+    if with_first_record:
+        first = first.withColumns({"first_partition": F.col("_first.partition_id"),
+                                   "first_offset": F.col("_first.record_offset")}).drop("_first")
+    return first.withColumn("deadline", plus_seconds(F.col("first_ts"), timeout_s))
 
 
 def status_col(deadline: Column, n_due: Column, as_of: AsOf) -> Column:
@@ -77,32 +78,28 @@ def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of
     offset) order: ``first_ts`` itself when two messages share the first time, else
     the earliest later time.
 
-    ``msgs`` may hold copies of a record.  Rows are shuffled by group once; dropping
-    copies, the first times, joining them and the final counts all use that partitioning.
-    Heavy groups are never brought together: their copies go in a shuffle over all columns
-    and their few facts are broadcast.
+    ``msgs`` may hold copies of a record, and rows without a group are left out.  Rows are read
+    and shuffled by group once; dropping copies, a window for the first times and the counts all
+    use that partitioning.  Heavy groups are never brought together: their copies go in a shuffle
+    over all columns and their few first times are broadcast.
     """
     group_cols = list(group_cols)
-    m = counted(msgs, as_of).select(*group_cols, "ts", "partition_id", "record_offset")
+    m = counted(msgs, as_of).select(*group_cols, "ts", "partition_id", "record_offset").dropna(subset=group_cols)
     heavy = detect_heavy_groups(m, group_cols) if heavy is None else heavy
-    carried = ["first_ts", "deadline", "n_total", "last_ts"]
-    if with_first_record:
-        carried += ["first_partition", "first_offset"]
-
-    def facts_of(rows: DataFrame, broadcast: bool) -> DataFrame:
-        first = first_messages(rows, group_cols, timeout_s, with_first_record)
-        joined = rows.select(*group_cols, "ts").join(F.broadcast(first) if broadcast else first, group_cols)
-        return joined.groupBy(*group_cols).agg(
-            *[F.any_value(c).alias(c) for c in carried],
-            F.count_if(F.col("ts") <= F.col("deadline")).alias("n_due"),
-            F.count_if(F.col("ts") == F.col("first_ts")).alias("_n_at_first"),
-            F.min(F.when(F.col("ts") > F.col("first_ts"), F.col("ts"))).alias("_after_first"),
-            F.min(F.when(F.col("ts") > F.col("deadline"), F.col("ts"))).alias("first_late_ts"))
+    ts, start = F.col("ts"), F.col("_start")
+    end = plus_seconds(start, timeout_s)
+    since_start = [F.count_if(ts <= end).alias("n_due"), F.count_if(ts == start).alias("_n_at_first"),
+                   F.min(F.when(ts > start, ts)).alias("_after_first"), F.min(F.when(ts > end, ts)).alias("first_late_ts")]
+
+    def facts_of(rows: DataFrame) -> DataFrame:
+        return first_messages(rows, group_cols, timeout_s, with_first_record, since_start)
 
     light, hot = split_heavy(m, group_cols, heavy) if heavy else (m, None)
-    facts = facts_of(light.repartition(*group_cols).distinct(), broadcast=False)
+    light = light.repartition(*group_cols).distinct()
+    facts = facts_of(light.withColumn("_start", F.min("ts").over(Window.partitionBy(*group_cols))))
     if hot is not None:
-        facts = facts.unionByName(facts_of(hot.distinct(), broadcast=True))
+        starts = first_messages(hot, group_cols, timeout_s).select(*group_cols, F.col("first_ts").alias("_start"))
+        facts = facts.unionByName(facts_of(hot.distinct().join(F.broadcast(starts), group_cols)))
     second = F.when(F.col("_n_at_first") >= 2, F.col("first_ts")).otherwise(F.col("_after_first"))
     status = status_col(F.col("deadline"), F.col("n_due"), as_of)
     return (facts

@@ -206,3 +206,28 @@ def test_changelog_dropping_copies_matches_brute_force(spark, table, heavy_rows)
     want = sorted((p, o, key, n) for key, msgs in per_key.items()
                   for n, (_, p, o) in enumerate(sorted(msgs), start=1))
     assert got == want
+
+
+def _without_times(spark):
+    """Messages made up for the test: some have no key or no time, and one comes twice."""
+    return spark.createDataFrame(
+        [("a", None, 0, 1), ("a", T0, 0, 2), ("a", T0, 0, 2), ("a", T0 + 400 * S, 0, 3), ("b", None, 0, 4), (None, T0, 0, 5)],
+        "key string, ts timestamp, partition_id int, record_offset long")
+
+
+@pytest.mark.parametrize("min_rows", [0, 100])
+def test_messages_without_a_time_count_but_are_never_due(spark, min_rows):
+    msgs = _without_times(spark)
+    heavy = detect_heavy_groups(msgs.where("key IS NOT NULL"), ["key"], min_rows=min_rows)
+    assert bool(heavy) == (min_rows == 0)
+    found = {r.key: (r.first_ts, r.n_total, r.n_due, r.first_late_ts, r.status) for r in verdicts.key_facts(msgs, TIMEOUT, heavy=heavy).collect()}
+    assert found == {"a": (T0, 3, 1, T0 + 400 * S, "alert"), "b": (None, 1, 0, None, "complete")}
+
+
+def test_messages_are_read_and_shuffled_once(spark, tmp_path):
+    _without_times(spark).write.parquet(str(tmp_path / "messages"))
+    msgs = spark.read.parquet(str(tmp_path / "messages"))
+    heavy = detect_heavy_groups(msgs, ["key"], min_rows=100)
+    for wanted in (["status"], ["status", "n_total", "second_ts"]):
+        plan = verdicts.key_facts(msgs, TIMEOUT, heavy=heavy).select("key", *wanted)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
