overlapping_launch_alerts: match launches to days without reading the topic

Symptom: The topic was read twice only to find the day of its last message, up to which launches that are still running were listed.
Evidence: On 1,420,649 topic rows the query read 8,524,030 rows; two of its six scans gave a single time each.
Fix: After the last start or stop all days have the same launches, so one day stands for the later ones and the launch table alone gives it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 764 -> 587 s, shuffle 2.77 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 3.07 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 822 -> 570 MB; at 6 GB of input CPU 1825 -> 1260 s, shuffle 9.37 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 41.82 -> 18.40 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 856 -> 537 MB; with hot keys, at 1 GB of input CPU 631 -> 608 s, shuffle 2.77 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 3.07 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 822 -> 570 MB.

@@ -46,13 +46,16 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_LAUNCHES else df
 
 
-def _expand_days(intervals: DataFrame, msgs: DataFrame) -> DataFrame:
-    """One row per interval and UTC day it touches; open intervals run to the last message."""
-    last_ts = msgs.agg(F.max("ts")).scalar()
-    end = F.coalesce(F.col("stopped_at"), last_ts)
-    return intervals.withColumn(
-        "_day", F.explode(F.sequence(_day_number(F.col("started_at")), F.greatest(_day_number(end),
-                                                                                  _day_number(F.col("started_at"))))))
+def _last_day(intervals: DataFrame) -> Column:
+    """The day after the last start or stop.  The same intervals are open on it and on all later
+    days, so it stands for these, and the messages need not be read to find the last of them."""
+    return intervals.agg(F.max(F.greatest(_day_number(F.col("started_at")), _day_number(F.col("stopped_at")))) + 1).scalar()
+
+
+def _expand_days(intervals: DataFrame, last_day: Column) -> DataFrame:
+    """One row per interval and UTC day it touches; open intervals run to ``last_day``."""
+    start, stop = _day_number(F.col("started_at")), _day_number(F.col("stopped_at"))
+    return intervals.withColumn("_day", F.explode(F.sequence(start, F.greatest(F.coalesce(stop, last_day), start))))
 
 
 def _inside(ts: Column) -> Column:
@@ -85,13 +88,14 @@ def mark_covered(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     ``exists``.  When that table is broadcast, messages are neither shuffled nor
     duplicated; above the limit the salted join of ``_day_join`` is used.
     """
-    per_day = (_expand_days(coverage_intervals(launches), msgs)
+    last_day = _last_day(launches)
+    per_day = (_expand_days(coverage_intervals(launches), last_day)
                .groupBy("_day").agg(F.collect_list(F.struct("started_at", "stopped_at")).alias("_spans")))
     n = per_day.count()
     ts = F.col("ts")
     inside = F.exists(F.col("_spans"), lambda sp: (sp["started_at"] < ts)
                       & (sp["stopped_at"].isNull() | (ts <= sp["stopped_at"])))
-    return (_day_join(msgs.withColumn("_day", _day_number(ts)), per_day, n, "left")
+    return (_day_join(msgs.withColumn("_day", F.least(_day_number(ts), last_day)), per_day, n, "left")
             .withColumn("covered", F.coalesce(inside, F.lit(False)))
             .drop("_day", "_spans"))
 
@@ -148,8 +152,9 @@ def launch_messages(msgs: DataFrame, launches: DataFrame) -> DataFrame:
     The broadcast side is the launches expanded to the days they span, so its own
     row count is what is checked against the broadcast limit.
     """
-    expanded = _expand_days(launches.select("launch_id", "started_at", "stopped_at"), msgs)
-    return (_day_join(msgs.withColumn("_day", _day_number(F.col("ts"))), expanded, expanded.count())
+    last_day = _last_day(launches)
+    expanded = _expand_days(launches.select("launch_id", "started_at", "stopped_at"), last_day)
+    return (_day_join(msgs.withColumn("_day", F.least(_day_number(F.col("ts")), last_day)), expanded, expanded.count())
             .filter(_inside(F.col("ts")))
             .drop("_day"))
 

@@ -83,3 +83,22 @@ def test_coverage_matches_brute_force(spark, day_join):
 def test_salted_day_join_matches_sql(spark, odd, monkeypatch, name):
     monkeypatch.setattr(L, "MAX_BROADCAST_LAUNCHES", 0)
     assert_same(getattr(launch_jobs, name)(spark, odd), reference_sql(name), odd)
+
+
+def test_open_launch_reads_messages_of_all_later_days(spark, day_join):
+    """Messages on, right after and years after the day on which the last launch started."""
+    launches = spark.createDataFrame(LAUNCHES, LAUNCH_SCHEMA)
+    times = [D0 + 8 * 24 * H, D0 + 8 * 24 * H + H, D0 + 9 * 24 * H, D0 + 4000 * 24 * H, None]
+    msgs = spark.createDataFrame([(0, i, f"k{i}", ts) for i, ts in enumerate(times)],
+                                 "partition_id int, record_offset long, key string, ts timestamp")
+    assert sorted((r.launch_id, r.key) for r in L.launch_messages(msgs, launches).collect()) == [(5, "k1"), (5, "k2"), (5, "k3")]
+    assert {r.key for r in L.mark_covered(msgs, launches).where("covered").collect()} == {"k1", "k2", "k3"}
+
+
+def test_messages_are_read_once_to_match_launches(spark, tmp_path):
+    launches = spark.createDataFrame(LAUNCHES, LAUNCH_SCHEMA)
+    spark.createDataFrame([(0, 1, "k", D0 + 3 * H)], "partition_id int, record_offset long, key string, ts timestamp").write.parquet(
+        str(tmp_path / "messages"))
+    msgs = spark.read.parquet(str(tmp_path / "messages"))
+    for matched in (L.launch_messages(msgs, launches), L.mark_covered(msgs, launches)):
+        assert matched._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
