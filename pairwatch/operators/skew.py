@@ -4,9 +4,9 @@ A topic can carry a stuck sender that repeats one key all month, so a plain
 ``Window.partitionBy("key")`` or a shuffle join on ``key`` would put that key's rows in
 a single task.  The helpers here split such *heavy* groups off:
 
-- ``detect_heavy_groups`` finds the groups above a row threshold.  A frequent-items
-  sketch proposes a few candidates, and only those are counted, so the other groups are
-  never shuffled.  Counting raw records (before de-duplication) only over-counts, which is
+- ``detect_heavy_groups`` finds the groups above a row threshold.  Rows are counted by a
+  hash of their group, and only groups whose hash has enough rows are counted themselves,
+  so hardly any others are shuffled.  Counting raw records (before de-duplication) only over-counts, which is
   safe: a group wrongly taken as heavy is still computed exactly.
 - ``attach_group_facts`` joins one-row-per-group facts onto rows: light groups through
   an ordinary join, heavy groups through a broadcast of their (bounded) facts, so
@@ -34,6 +34,8 @@ from pairwatch.session import heavy_rows, scratch_path
 _HOT = "_hot_group"
 # The least share of all rows that makes a group heavy, so there are 10,000 of them at most.
 LEAST_SHARE = 1e-4
+# Values of the hash that rows are counted by: more than 1 / LEAST_SHARE, so that small groups don't add up to a heavy one.
+HASHES = 1 << 14
 
 
 class HeavyGroups:
@@ -63,14 +65,14 @@ def detect_heavy_groups(rows: DataFrame, group_cols: Sequence[str], min_rows: in
     min_rows = heavy_rows(rows.sparkSession) if min_rows is None else min_rows
     group_cols = list(group_cols)
     schema = T.StructType([rows.schema[c] for c in group_cols])
-    total = rows.count()
-    if total <= min_rows:
+    hashed = F.pmod(F.xxhash64(*group_cols), F.lit(HASHES))
+    sizes = dict(rows.groupBy(hashed).agg(F.count(F.lit(1))).collect())
+    least = max(min_rows, sum(sizes.values()) * LEAST_SHARE)
+    large = [value for value, size in sizes.items() if size > least]
+    if not large:
         return HeavyGroups(group_cols, schema, [], min_rows)
-    least = max(min_rows, total * LEAST_SHARE)
-    candidates = rows.stat.freqItems(group_cols, least / total).first()
-    for column, values in zip(group_cols, candidates, strict=True):
-        rows = rows.where(F.col(column).isin(list(values)))
-    found = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(least)).collect()
+    groups = rows.where(hashed.isin(large)).dropna(subset=group_cols).groupBy(*group_cols)
+    found = groups.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(least)).collect()
     return HeavyGroups(group_cols, schema, [tuple(r) for r in found], min_rows)
 
 

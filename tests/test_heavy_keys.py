@@ -51,3 +51,28 @@ def test_heavy_rows_at_one_time_or_over_a_month_are_numbered(spark, spread_s):
     hot = sorted((r for r in found if r.key == "hot"), key=lambda r: tuple(r[c] for c in order))
     assert [r.n for r in hot] == list(range(1, 4901)) and {(r.first, r.second) for r in hot} == {(hot[0].ts, hot[1].ts)}
     assert len(found) == n and all((r.n, r.second) == (1, None) for r in found if r.key != "hot")
+
+
+@pytest.mark.parametrize("columns", [["key"], ["launch_id", "key"]])
+def test_heavy_groups_are_those_above_both_limits(spark, columns):
+    """Made-up rows: 20,000 keys with one each, three with 700, 500 and 300, and 900 without a key."""
+    busy = F.when(F.col("id") < 700, "a").when(F.col("id") < 1200, "b").when(F.col("id") < 1500, "c")
+    rows = spark.range(22_400).select(
+        F.lit(7).alias("launch_id"), F.when(F.col("id") >= 2400, F.concat(F.lit("k"), F.col("id"))).otherwise(busy).alias("key"))
+    found = {r[-2:] for r in skew.detect_heavy_groups(rows, columns, min_rows=300).rows}
+    assert found == {("a", 700), ("b", 500)}
+    assert not skew.detect_heavy_groups(rows, columns, min_rows=900)
+    assert not skew.detect_heavy_groups(rows.limit(0), columns, min_rows=0)
+
+
+def test_rows_without_heavy_groups_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(3000).selectExpr("concat('k', id) AS key").mapInArrow(noted, "key string")
+    assert not skew.detect_heavy_groups(rows, ["key"], min_rows=300)
+    assert read.value == 3000
