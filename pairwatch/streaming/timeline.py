@@ -136,10 +136,11 @@ class Timeline:
 
     def start_from(self, history: DataFrame) -> None:
         """Take over the keys of ``bootstrap.state_of`` before the first micro-batch."""
-        settled = _events(history, _event("status IS NOT NULL", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final"))
-        held = _events(history.where("status IS NULL").selectExpr("key", "posexplode(held_ts_us) AS (pos, ts_us)"),
-                       _event("true", "'held'", ts_us="ts_us", partition_id="-1", record_offset="pos"))
-        self._write(settled.unionByName(held), -1, 0)
+        # A settled key holds no times, so it stays one row.
+        keys = history.selectExpr("*", "posexplode_outer(held_ts_us) AS (pos, ts_us)")
+        self._write(_events(
+            keys, _event("status IS NOT NULL", "'settled'", deadline_us="deadline_us", n_due="n_due", n="n_final"),
+            _event("pos IS NOT NULL", "'held'", ts_us="ts_us", partition_id="-1", record_offset="pos")), -1, 0)
 
     def _write(self, events: DataFrame, batch_id: int, part: int) -> None:
         self.table.write(events, batch_id, f"/part={part}", ["kind"])
