@@ -79,9 +79,10 @@ def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of
     the earliest later time.
 
     ``msgs`` may hold copies of a record, and rows without a group are left out.  Rows are read
-    and shuffled by group once; dropping copies, a window for the first times and the counts all
-    use that partitioning.  Heavy groups are never brought together: their copies go in a shuffle
-    over all columns and their few first times are broadcast.
+    and shuffled by group once.  There one sort serves to find the first times and the copies,
+    which follow each other, so no task keeps a table of its records.  Heavy groups are never
+    brought together: their copies go in a shuffle over all columns and their few first times
+    are broadcast.
     """
     group_cols = list(group_cols)
     m = counted(msgs, as_of).select(*group_cols, "ts", "partition_id", "record_offset").dropna(subset=group_cols)
@@ -95,8 +96,11 @@ def key_facts(msgs: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_SECONDS, as_of
         return first_messages(rows, group_cols, timeout_s, with_first_record, since_start)
 
     light, hot = split_heavy(m, group_cols, heavy) if heavy else (m, None)
-    light = light.repartition(*group_cols).distinct()
-    facts = facts_of(light.withColumn("_start", F.min("ts").over(Window.partitionBy(*group_cols))))
+    in_order = Window.partitionBy(*group_cols).orderBy("ts", "partition_id", "record_offset")
+    record = F.struct("ts", "partition_id", "record_offset")
+    light = light.repartition(*group_cols).withColumns({
+        "_start": F.min("ts").over(in_order), "_copy": record.eqNullSafe(F.lag(record).over(in_order))})
+    facts = facts_of(light.where(~F.col("_copy")))
     if hot is not None:
         starts = first_messages(hot, group_cols, timeout_s).select(*group_cols, F.col("first_ts").alias("_start"))
         facts = facts.unionByName(facts_of(hot.distinct().join(F.broadcast(starts), group_cols)))

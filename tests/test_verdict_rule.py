@@ -209,9 +209,9 @@ def test_changelog_dropping_copies_matches_brute_force(spark, table, heavy_rows)
 
 
 def _without_times(spark):
-    """Messages made up for the test: some have no key or no time, and one comes twice."""
+    """Messages made up for the test: some have no key or no time, and two come twice."""
     return spark.createDataFrame(
-        [("a", None, 0, 1), ("a", T0, 0, 2), ("a", T0, 0, 2), ("a", T0 + 400 * S, 0, 3), ("b", None, 0, 4), (None, T0, 0, 5)],
+        [("a", None, 0, 1), ("a", None, 0, 1), ("a", T0, 0, 2), ("a", T0, 0, 2), ("a", T0 + 400 * S, 0, 3), ("b", None, 0, 4), (None, T0, 0, 5)],
         "key string, ts timestamp, partition_id int, record_offset long")
 
 
@@ -231,3 +231,5 @@ def test_messages_are_read_and_shuffled_once(spark, tmp_path):
     for wanted in (["status"], ["status", "n_total", "second_ts"]):
         plan = verdicts.key_facts(msgs, TIMEOUT, heavy=heavy).select("key", *wanted)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+        # Copies are dropped in order, not by a table of all records.
+        assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "record_offset" in line]
